@@ -5,9 +5,14 @@ same logic runs over any source (files, a topic read in batch, a catalog)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fareline import schemas as S
 from fareline import tables
-from fareline.plans import metrics, named, routes
+from fareline.functions import detail
+from fareline.plans import history, metric_rows, metrics, named, routes, store
+from fareline.session import run_folder
+from fareline.sources import results_topic, route_topic, trip_topic
 
 
 def _trips(spark: SparkSession, d: str) -> DataFrame:
@@ -166,3 +171,162 @@ def update_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcome = routes.apply_route_requests(tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir))
     return outcome.written
+
+
+# Histories --------------------------------------------------------------------------------------------------------
+
+
+def total_passengers_per_route_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.total_passengers_per_route_history(_trips(spark, tables_dir), _log(spark, tables_dir))
+
+
+def total_passengers_for_all_trips_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.total_passengers_for_all_trips_history(_trips(spark, tables_dir))
+
+
+def total_seating_capacity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.total_seating_capacity_history(_log(spark, tables_dir))
+
+
+def total_occupancy_percentage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.total_occupancy_percentage_history(_trips(spark, tables_dir), _log(spark, tables_dir))
+
+
+def average_passengers_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.average_passengers_history(_trips(spark, tables_dir))
+
+
+def transport_type_running_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.transport_type_running_passengers(_trips(spark, tables_dir))
+
+
+def least_occupied_route_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.least_occupied_route_history(_trips(spark, tables_dir), _log(spark, tables_dir))
+
+
+def max_occupancy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.max_occupancy_history(_trips(spark, tables_dir))
+
+
+def passenger_leader_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.passenger_leader_history(_trips(spark, tables_dir))
+
+
+def hourly_type_leader_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.hourly_type_leader_history(_trips(spark, tables_dir))
+
+
+def hourly_least_occupied_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.hourly_least_occupied_history(_trips(spark, tables_dir))
+
+
+def metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metric_rows.metric_history(_trips(spark, tables_dir), _log(spark, tables_dir))
+
+
+def all_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metric_rows.all_metrics(_trips(spark, tables_dir), _log(spark, tables_dir))
+
+
+# Wire formats -----------------------------------------------------------------------------------------------------
+
+
+def _messages(spark: SparkSession, d: str, name: str) -> DataFrame:
+    return tables.read(spark, d, name)
+
+
+def decode_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the trip topic; rejected messages go to a quarantine table and
+    the typed trips are written, under a new folder of this run."""
+    messages = _messages(spark, tables_dir, tables.TRIP_MESSAGES)
+    out = run_folder(spark, "decode_trips")
+    trip_topic.rejected_trip_messages(messages).write.parquet(f"{out}/quarantine")
+    trip_topic.decoded_trips(messages).write.parquet(f"{out}/trips")
+    return spark.read.parquet(f"{out}/trips")
+
+
+def decode_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the route topic into the route log, quarantining bad messages."""
+    messages = _messages(spark, tables_dir, tables.ROUTE_MESSAGES)
+    out = run_folder(spark, "decode_routes")
+    route_topic.rejected_route_messages(messages).write.parquet(f"{out}/quarantine")
+    route_topic.decoded_routes(messages).write.parquet(f"{out}/route_log")
+    return spark.read.parquet(f"{out}/route_log")
+
+
+def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    trips_bad = trip_topic.rejected_trip_messages(_messages(spark, tables_dir, tables.TRIP_MESSAGES))
+    routes_bad = route_topic.rejected_route_messages(_messages(spark, tables_dir, tables.ROUTE_MESSAGES))
+    return trips_bad.unionByName(routes_bad)
+
+
+def encode_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_topic.encode_trips(_trips(spark, tables_dir))
+
+
+def encode_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route_topic.encode_routes(_log(spark, tables_dir))
+
+
+def raw_trip_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_topic.raw_trip_fields(_messages(spark, tables_dir, tables.TRIP_MESSAGES))
+
+
+def route_table_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current route table straight from the route topic: quarantine the
+    rejected messages, then keep the latest accepted message per route."""
+    messages = _messages(spark, tables_dir, tables.ROUTE_MESSAGES)
+    out = run_folder(spark, "route_table_from_messages")
+    route_topic.rejected_route_messages(messages).write.parquet(f"{out}/quarantine")
+    routes.current_routes(route_topic.decoded_routes(messages)).write.parquet(f"{out}/routes")
+    return spark.read.parquet(f"{out}/routes")
+
+
+def encode_metric_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results_topic.encode_metric_envelopes(tables.read(spark, tables_dir, tables.METRIC_STORE))
+
+
+def decode_metric_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results_topic.decode_metric_envelopes(_messages(spark, tables_dir, tables.RESULT_MESSAGES))
+
+
+def trip_occupancy_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _trips(spark, tables_dir).select("trip_id", "seq", detail.trip_occupancy_detail().alias("detail"))
+
+
+def route_total_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = routes.trips_with_route_state(_trips(spark, tables_dir), _log(spark, tables_dir), with_total=True)
+    return st.select("route_id", "ts", "seq", detail.route_total_detail(routes.matched()).alias("detail"))
+
+
+# Metric store -----------------------------------------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, d: str) -> DataFrame:
+    return tables.read(spark, d, tables.METRIC_STORE)
+
+
+def list_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.list_metrics(_store(spark, tables_dir))
+
+
+def metric_by_id(spark: SparkSession, tables_dir: str, metric_id: str | None = None) -> DataFrame:
+    """Point lookup; without an id, looks up the smallest stored id written in
+    upper case, which exercises the case-blind match."""
+    s = _store(spark, tables_dir)
+    wanted = metric_id if metric_id is not None else F.upper(s.agg(F.min("metric_id")).scalar())
+    return store.metric_by_id(s, wanted)
+
+
+def metrics_by_type(spark: SparkSession, tables_dir: str, metric_type: str = S.TOTAL_PASSENGERS_PER_ROUTE) -> DataFrame:
+    return store.metrics_by_type(_store(spark, tables_dir), metric_type)
+
+
+def metrics_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{run_folder(spark, 'metrics_table_roundtrip')}/metrics"
+    return store.metrics_table_roundtrip(spark, _store(spark, tables_dir), path)
+
+
+def results_to_metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{run_folder(spark, 'results_to_metrics_table')}/metrics"
+    return store.results_to_metrics_table(spark, _messages(spark, tables_dir, tables.RESULT_MESSAGES), path)

@@ -233,15 +233,14 @@ def most_used_transport_type_last_hour(trips: DataFrame) -> DataFrame:
     )
 
 
-def hourly_occupancy_running_sums(trips: DataFrame) -> DataFrame:
-    """Each typed trip with the running occupancy sum of its (type, hour)."""
+def hourly_occupancy_running_sums(trips: DataFrame, with_step: bool = False) -> DataFrame:
+    """Each typed trip with the running occupancy sum of its (type, hour);
+    ``with_step`` adds the running record count as ``step``."""
     typed = trips.where(F.col("transport_type").isNotNull()).withColumn("window_start", hour_start())
-    return running(
-        typed,
-        keys=["transport_type", "window_start"],
-        order=["ts", "seq"],
-        aggs=[running_sum("occupancy_sum", guarded_occupancy())],
-    )
+    aggs = [running_sum("occupancy_sum", guarded_occupancy())]
+    if with_step:
+        aggs.append(running_sum("step", F.lit(1).cast("long")))
+    return running(typed, keys=["transport_type", "window_start"], order=["ts", "seq"], aggs=aggs)
 
 
 def least_occupied_transport_type_last_hour(trips: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import tempfile
 
+import numpy as np
+
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
@@ -57,8 +60,10 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
@@ -66,12 +71,22 @@ def rows_of(df_rows, columns):
     return sorted((tuple(_norm(r[c]) for c in columns) for r in df_rows), key=repr)
 
 
-def assert_same_rows(spark_df, con, sql: str, float_tol: float = 1e-6):
-    """The Spark result and the SQL result hold the same multiset of rows."""
+def _parse_json(v):
+    if v is None:
+        return None
+    return json.loads(v)
+
+
+def assert_same_rows(spark_df, con, sql: str, float_tol: float = 1e-6, json_columns: tuple[str, ...] = ()):
+    """The Spark result and the SQL result hold the same multiset of rows;
+    ``json_columns`` are compared parsed."""
     got_pdf = spark_df.toPandas()
     cols = list(got_pdf.columns)
     exp_pdf = con.execute(sql).df()
     assert list(exp_pdf.columns) == cols, (list(exp_pdf.columns), cols)
+    for c in json_columns:
+        got_pdf[c] = got_pdf[c].map(_parse_json)
+        exp_pdf[c] = exp_pdf[c].map(_parse_json)
     got = rows_of(got_pdf.astype(object).where(got_pdf.notna(), None).to_dict("records"), cols)
     exp = rows_of(exp_pdf.astype(object).where(exp_pdf.notna(), None).to_dict("records"), cols)
     assert len(got) == len(exp), (len(got), len(exp))
