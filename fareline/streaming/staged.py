@@ -1,0 +1,121 @@
+"""Exact streaming for metrics that depend on event-time order.
+
+Some metrics (the as-of route lookup, peaks of running sums, the route update
+feed) depend on the order of records by time, and late records may arrive
+hours or days after later ones.  Keeping such metrics exact for any split of
+the input needs the records themselves, not a summary.  This module keeps
+them in a staged table instead of in operator state:
+
+* every micro-batch's records are appended to the staged table under their
+  batch id (overwritten on replay, so a replay never doubles them);
+* the keys the batch touched are recomputed with the batch plan over the
+  staged records of those keys only (a semi-join, so partitions of untouched
+  keys are pruned from the shuffle);
+* the recomputed rows, plus a marker row per touched key, go to a changelog.
+
+The batch plans are the skew-safe ones (bucketed scans), so a hot key's
+recomputation is spread over tasks like any batch job.  The written tables in
+the shared checkpoint folder also cut lineage between micro-batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fareline.streaming.sinks import BATCH, PRESENT, batch_folder, latest_sets_per_key, write_batch
+
+KIND = "_kind"
+
+
+class StagedRecompute:
+    """A ``foreachBatch`` function for a merged stream of several record kinds.
+
+    Each kind's records travel in the merged stream's ``payload_<kind>``
+    struct and ``key_of[kind]`` names its key column.  ``compute(staged)``
+    receives the staged records of every kind, restricted to the keys the
+    batch touched, and returns result rows carrying ``keys``.  With no
+    ``keys`` the whole staged input is recomputed into a snapshot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        kinds: list[str],
+        key_of: dict[str, str],
+        keys: list[str],
+        compute: Callable[[dict[str, DataFrame]], DataFrame],
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.kinds = kinds
+        self.key_of = key_of
+        self.keys = keys
+        self.compute = compute
+
+    def stage_path(self, kind: str) -> str:
+        return f"{self.folder}/stage/{kind}"
+
+    @property
+    def changelog_path(self) -> str:
+        return f"{self.folder}/changelog"
+
+    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        for kind in self.kinds:
+            rows = batch_df.where(F.col(KIND) == kind).select(f"payload_{kind}.*")
+            write_batch(rows, self.stage_path(kind), batch_id)
+        if not self.keys:
+            staged = {
+                kind: self.spark.read.parquet(self.stage_path(kind)).where(F.col(BATCH) <= batch_id).drop(BATCH)
+                for kind in self.kinds
+            }
+            write_batch(self.compute(staged), self.changelog_path, batch_id)
+            return
+        touched = None
+        for kind in self.kinds:
+            k = self.spark.read.parquet(batch_folder(self.stage_path(kind), batch_id)).select(
+                F.col(self.key_of[kind]).alias(self.keys[0])
+            )
+            touched = k if touched is None else touched.unionByName(k)
+        touched = touched.where(F.col(self.keys[0]).isNotNull()).distinct()
+        staged = {}
+        for kind in self.kinds:
+            all_rows = self.spark.read.parquet(self.stage_path(kind)).where(F.col(BATCH) <= batch_id).drop(BATCH)
+            key = self.key_of[kind]
+            staged[kind] = all_rows.join(touched.withColumnRenamed(self.keys[0], key), key, "left_semi")
+        result = self.compute(staged).withColumn(PRESENT, F.lit(True))
+        markers = touched
+        for c in result.columns:
+            if c not in self.keys:
+                markers = markers.withColumn(c, F.lit(None).cast(result.schema[c].dataType))
+        markers = markers.withColumn(PRESENT, F.lit(False)).select(*result.columns)
+        write_batch(result.unionByName(markers), self.changelog_path, batch_id)
+
+    def current(self) -> DataFrame | None:
+        """The result now: per touched key its latest rows, or, for a keyless
+        recompute, the latest batch's snapshot."""
+        if self.keys:
+            return latest_sets_per_key(self.spark, self.changelog_path, self.keys)
+        df = self.spark.read.parquet(self.changelog_path)
+        last = df.agg(F.max(BATCH)).scalar()
+        return df.where(F.col(BATCH) == last).drop(BATCH)
+
+
+def merge_kinds(streams: dict[str, DataFrame]) -> DataFrame:
+    """One stream of several record kinds: each row carries its kind and its
+    record as ``payload_<kind>``; other payloads are NULL."""
+    merged = None
+    types = {k: df.select(F.struct(*df.columns).alias("p")).schema["p"].dataType for k, df in streams.items()}
+    for kind, df in streams.items():
+        cols = [F.lit(kind).alias(KIND)]
+        for other in streams:
+            if other == kind:
+                cols.append(F.struct(*[F.col(c) for c in df.columns]).alias(f"payload_{other}"))
+            else:
+                cols.append(F.lit(None).cast(types[other]).alias(f"payload_{other}"))
+        part = df.select(*cols)
+        merged = part if merged is None else merged.unionByName(part)
+    return merged

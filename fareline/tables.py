@@ -53,7 +53,7 @@ def read_stream(
 ) -> DataFrame:
     """Streaming read of one named table: new files of that name become new micro-batches."""
     use_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return bind(reader.parquet(tables_dir), SCHEMAS[name])

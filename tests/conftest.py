@@ -107,3 +107,15 @@ def _close(g, e, tol):
         elif a != b:
             return False
     return True
+
+
+def assert_same_frames(got_df, exp_df, float_tol: float = 1e-6):
+    """Two Spark DataFrames hold the same multiset of rows (columns by name)."""
+    cols = exp_df.columns
+    got_pdf = got_df.select(*cols).toPandas()
+    exp_pdf = exp_df.toPandas()
+    got = rows_of(got_pdf.astype(object).where(got_pdf.notna(), None).to_dict("records"), cols)
+    exp = rows_of(exp_pdf.astype(object).where(exp_pdf.notna(), None).to_dict("records"), cols)
+    assert len(got) == len(exp), (len(got), len(exp))
+    mism = [(g, e) for g, e in zip(got, exp) if not _close(g, e, float_tol)]
+    assert not mism, mism[:5]
