@@ -4,11 +4,13 @@ A plain ``sum().over(partitionBy(key).orderBy(...))`` sends every row of a key
 to one task; with a key holding a third of all trips that task is the whole
 job.  This operator splits each key's rows into time buckets instead:
 
-1. rows are shuffled by (key, bucket) and each bucket is scanned on its own;
+1. rows are shuffled by (key, bucket) and each bucket is scanned on its own,
+   one Window pass giving every row its in-bucket running value and the
+   bucket's total;
 2. every bucket's total is a small row; a window over those rows, partitioned
    by key only, gives each bucket the total of all earlier buckets (its carry);
-3. the carry is joined back on (key, bucket) and combined with the in-bucket
-   running value.
+3. the carry is joined back on (key, bucket), which the scanned rows already
+   are partitioned and sorted by, and combined with the in-bucket value.
 
 Sum, min and max are supported; min and max take any orderable value, structs
 included, which is how arg-min, arg-max and "last row so far" are expressed.
@@ -92,12 +94,18 @@ def running(
     if descending:
         order = [F.col(c).desc() if isinstance(c, str) else c for c in order]
     last = -1 if exclusive else Window.currentRow
-    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-    local = staged
+    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    running_frame = in_bucket.rowsBetween(Window.unboundedPreceding, last)
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One Window pass gives each row its in-bucket running value, the bucket's
+    # total and its position; the first row of each bucket then carries the
+    # total, so no separate (sort-based) aggregation of the input is needed.
+    local = staged.withColumn("_pos", F.row_number().over(in_bucket))
     for a in aggs:
-        local = local.withColumn(f"_l_{a.name}", _AGG[a.kind](f"_v_{a.name}").over(in_bucket))
+        local = local.withColumn(f"_l_{a.name}", _AGG[a.kind](f"_v_{a.name}").over(running_frame))
+        local = local.withColumn(f"_t_{a.name}", _AGG[a.kind](f"_v_{a.name}").over(whole_bucket))
 
-    totals = staged.groupBy(*keys, BUCKET).agg(*[_AGG[a.kind](f"_v_{a.name}").alias(f"_t_{a.name}") for a in aggs])
+    totals = local.where(F.col("_pos") == 1).select(*keys, BUCKET, *[f"_t_{a.name}" for a in aggs])
     bucket_order = F.col(BUCKET).desc() if descending else F.col(BUCKET)
     before = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     if not keys:
@@ -110,5 +118,5 @@ def running(
     out = joined
     for a in aggs:
         out = out.withColumn(a.name, _combine(a.kind, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}")))
-    drop = [BUCKET] + [f"_{p}_{a.name}" for a in aggs for p in ("v", "l", "c")]
+    drop = [BUCKET, "_pos"] + [f"_{p}_{a.name}" for a in aggs for p in ("v", "l", "t", "c")]
     return out.drop(*drop)
