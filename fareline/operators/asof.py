@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.scan import DEFAULT_BUCKET_SECONDS, running, running_max, running_sum
+from fareline.operators.scan import running, running_max, running_sum
 
 KIND = "_asof_kind"
 LOG_KIND = 0
@@ -33,7 +33,7 @@ def asof(
     state_col: str = "state",
     probe_total: tuple[str, Column] | None = None,
     probe_seq: str = "seq",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Every probe row with a non-null key, plus ``state_col``: the struct
     ``(ts, seq, *log_fields)`` of the latest log row of its key with

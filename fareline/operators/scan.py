@@ -29,6 +29,14 @@ from pyspark.sql import Window
 
 BUCKET = "_scan_bucket"
 DEFAULT_BUCKET_SECONDS = 60
+# Session setting that overrides the bucket width for every scan that does not
+# pass one: narrower buckets bound the rows of a hot key in one window group.
+BUCKET_CONF = "spark.fareline.scan.bucketSeconds"
+
+
+def bucket_seconds_for(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BUCKET_CONF, None)
+    return int(value) if value else DEFAULT_BUCKET_SECONDS
 
 
 @dataclass(frozen=True)
@@ -69,7 +77,7 @@ def running(
     order: list[str | Column],
     aggs: list[Running],
     time_col: str = "ts",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
     exclusive: bool = False,
     descending: bool = False,
 ) -> DataFrame:
@@ -86,6 +94,7 @@ def running(
     for a in aggs:
         if a.kind not in _AGG:
             raise ValueError(f"unknown running aggregate kind {a.kind!r}")
+    bucket_seconds = bucket_seconds or bucket_seconds_for(df)
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
     staged = df.withColumn(BUCKET, bucket)
     for a in aggs:

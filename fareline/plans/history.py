@@ -29,10 +29,11 @@ def _neg_order():
     return [(-F.unix_micros("ts")).alias("neg_ts"), (-F.col("seq")).alias("neg_seq")]
 
 
-def total_passengers_per_route_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+def total_passengers_per_route_history(trips: DataFrame, route_log: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """After every matched trip, its route's running passenger total (all
-    trips of the id so far, matched or not) with the matched row's type."""
-    st = trips_with_route_state(trips, route_log, with_total=True)
+    trips of the id so far, matched or not) with the matched row's type.
+    ``state`` may pass in an as-of lookup made with totals, to share it."""
+    st = state if state is not None else trips_with_route_state(trips, route_log, with_total=True)
     return st.where(matched()).select(
         "route_id",
         F.col("route.transport_type").alias("transport_type"),
@@ -122,10 +123,10 @@ def transport_type_running_passengers(trips: DataFrame) -> DataFrame:
     return peak.select("transport_type", "ts", "seq", "running_passengers", "peak_passengers")
 
 
-def least_occupied_route_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+def least_occupied_route_history(trips: DataFrame, route_log: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """After every matched trip with seats and a typed route row, the
     emptiest such trip so far of that route type (earliest on ties)."""
-    st = trips_with_route_state(trips, route_log)
+    st = state if state is not None else trips_with_route_state(trips, route_log)
     part = st.where(matched() & (F.col("capacity") > 0) & F.col("route.transport_type").isNotNull()).select(
         F.col("route.transport_type").alias("transport_type"), "ts", "seq", "route_id", occupancy().alias("occ")
     )

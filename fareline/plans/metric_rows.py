@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fareline import schemas as S
 from fareline.plans import history, metrics
+from fareline.plans.routes import trips_with_route_state
 
 
 def metric_id(*parts: Column) -> Column:
@@ -66,8 +67,9 @@ def metric_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """One metric row per triggering record for all thirteen metrics: the
     table the streaming job fills, rebuilt in batch."""
     live_routes = route_log.where(~F.col("deleted"))
+    state = trips_with_route_state(trips, route_log, with_total=True)
     frames = [
-        metric_rows(history.total_passengers_per_route_history(trips, route_log), S.TOTAL_PASSENGERS_PER_ROUTE,
+        metric_rows(history.total_passengers_per_route_history(trips, route_log, state), S.TOTAL_PASSENGERS_PER_ROUTE,
                     "total_passengers", route_id="route_id", transport_type="transport_type"),
         metric_rows(live_routes, S.AVAILABLE_SEATS_PER_ROUTE, F.coalesce("capacity", F.lit(0)), kind="route",
                     route_id="route_id", transport_type="transport_type"),
@@ -81,7 +83,7 @@ def metric_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
                     transport_type="transport_type"),
         metric_rows(history.transport_type_running_passengers(trips), S.TYPE_WITH_MAX_PASSENGERS, "peak_passengers",
                     transport_type="transport_type"),
-        metric_rows(history.least_occupied_route_history(trips, route_log), S.LEAST_OCCUPIED_ROUTE_PER_TYPE,
+        metric_rows(history.least_occupied_route_history(trips, route_log, state), S.LEAST_OCCUPIED_ROUTE_PER_TYPE,
                     "occupancy_percentage", route_id="route_id", transport_type="transport_type"),
         metric_rows(history.max_occupancy_history(trips), S.OPERATOR_WITH_MAX_OCCUPANCY, "max_occupancy",
                     passenger_name="operator_label"),
