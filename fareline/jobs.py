@@ -295,7 +295,7 @@ def trip_occupancy_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_total_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    st = routes.trips_with_route_state(_trips(spark, tables_dir), _log(spark, tables_dir), with_total=True)
+    st = routes.trips_with_route_state(_trips(spark, tables_dir), _log(spark, tables_dir), with_total=True, trip_columns=[])
     return st.select("route_id", "ts", "seq", detail.route_total_detail(routes.matched()).alias("detail"))
 
 

@@ -33,7 +33,9 @@ def total_passengers_per_route_history(trips: DataFrame, route_log: DataFrame, s
     """After every matched trip, its route's running passenger total (all
     trips of the id so far, matched or not) with the matched row's type.
     ``state`` may pass in an as-of lookup made with totals, to share it."""
-    st = state if state is not None else trips_with_route_state(trips, route_log, with_total=True)
+    st = state if state is not None else trips_with_route_state(
+        trips, route_log, with_total=True, trip_columns=[], route_fields=["transport_type"]
+    )
     return st.where(matched()).select(
         "route_id",
         F.col("route.transport_type").alias("transport_type"),
@@ -45,14 +47,14 @@ def total_passengers_per_route_history(trips: DataFrame, route_log: DataFrame, s
 
 def total_passengers_for_all_trips_history(trips: DataFrame) -> DataFrame:
     """After every trip with a route id, the running passenger total of that id."""
-    keyed = trips.where(F.col("route_id").isNotNull())
+    keyed = trips.where(F.col("route_id").isNotNull()).select("route_id", "ts", "seq", "current_passengers")
     run = running(keyed, ["route_id"], ORDER, [running_sum("total_passengers", F.col("current_passengers").cast("long"))])
     return run.select("route_id", "ts", "seq", "total_passengers")
 
 
 def total_seating_capacity_history(route_log: DataFrame) -> DataFrame:
     """After every non-delete route record, capacity summed over all such records so far."""
-    rows = route_log.where(~F.col("deleted"))
+    rows = route_log.where(~F.col("deleted")).select("ts", "seq", "capacity")
     run = running(rows, [], ORDER, [running_sum("total_capacity", F.coalesce("capacity", F.lit(0)).cast("long"))])
     return run.select("seq", "ts", "total_capacity")
 
@@ -97,7 +99,7 @@ def total_occupancy_percentage_history(trips: DataFrame, route_log: DataFrame) -
 
 def average_passengers_history(trips: DataFrame) -> DataFrame:
     """After every typed trip, the running mean passengers of its type."""
-    typed = trips.where(F.col("transport_type").isNotNull())
+    typed = trips.where(F.col("transport_type").isNotNull()).select("transport_type", "ts", "seq", "current_passengers")
     run = running(
         typed,
         ["transport_type"],
@@ -109,7 +111,7 @@ def average_passengers_history(trips: DataFrame) -> DataFrame:
 
 def transport_type_running_passengers(trips: DataFrame) -> DataFrame:
     """After every typed trip, the type's running passenger sum and its peak so far."""
-    typed = trips.where(F.col("transport_type").isNotNull())
+    typed = trips.where(F.col("transport_type").isNotNull()).select("transport_type", "ts", "seq", "current_passengers")
     run = running(
         typed,
         ["transport_type"],
@@ -126,7 +128,9 @@ def transport_type_running_passengers(trips: DataFrame) -> DataFrame:
 def least_occupied_route_history(trips: DataFrame, route_log: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """After every matched trip with seats and a typed route row, the
     emptiest such trip so far of that route type (earliest on ties)."""
-    st = state if state is not None else trips_with_route_state(trips, route_log)
+    st = state if state is not None else trips_with_route_state(
+        trips, route_log, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"]
+    )
     part = st.where(matched() & (F.col("capacity") > 0) & F.col("route.transport_type").isNotNull()).select(
         F.col("route.transport_type").alias("transport_type"), "ts", "seq", "route_id", occupancy().alias("occ")
     )
@@ -144,7 +148,9 @@ def least_occupied_route_history(trips: DataFrame, route_log: DataFrame, state:
 def max_occupancy_history(trips: DataFrame) -> DataFrame:
     """After every trip with an operator and seats, the highest occupancy so
     far, labelled ``global`` once it exceeds zero (empty and 0.0 before)."""
-    part = trips.where(F.col("operator_name").isNotNull() & (F.col("capacity") > 0))
+    part = trips.where(F.col("operator_name").isNotNull() & (F.col("capacity") > 0)).select(
+        "ts", "seq", "capacity", "current_passengers"
+    )
     run = running(part, [], ORDER, [running_max("m", occupancy())])
     return run.select(
         "ts",
@@ -161,7 +167,7 @@ def passenger_leader_history(trips: DataFrame) -> DataFrame:
     Stage one is each passenger's running count; stage two a keyless running
     max of (count, earliest record first, name).
     """
-    named_trips = trips.where(F.col("passenger_name").isNotNull())
+    named_trips = trips.where(F.col("passenger_name").isNotNull()).select("passenger_name", "ts", "seq")
     counts = running(named_trips, ["passenger_name"], ORDER, [running_sum("n", F.lit(1).cast("long"))])
     lead = F.struct(F.col("n"), *_neg_order(), F.col("passenger_name"))
     run = running(counts.withColumn("step", F.col("n")), [], STEP_ORDER, [running_max("leader", lead)])
@@ -171,7 +177,9 @@ def passenger_leader_history(trips: DataFrame) -> DataFrame:
 def hourly_type_leader_history(trips: DataFrame) -> DataFrame:
     """After every typed trip, the busiest (type, clock hour) so far and its
     count; ties go to the pair that reached the count first."""
-    typed = trips.where(F.col("transport_type").isNotNull()).withColumn("window_start", hour_start())
+    typed = trips.where(F.col("transport_type").isNotNull()).select("transport_type", "ts", "seq").withColumn(
+        "window_start", hour_start()
+    )
     counts = running(typed, ["transport_type", "window_start"], ORDER, [running_sum("n", F.lit(1).cast("long"))])
     lead = F.struct(F.col("n"), *_neg_order(), F.col("transport_type"), F.col("window_start"))
     run = running(counts.withColumn("step", F.col("n")), [], STEP_ORDER, [running_max("leader", lead)])

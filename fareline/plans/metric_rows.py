@@ -67,7 +67,9 @@ def metric_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """One metric row per triggering record for all thirteen metrics: the
     table the streaming job fills, rebuilt in batch."""
     live_routes = route_log.where(~F.col("deleted"))
-    state = trips_with_route_state(trips, route_log, with_total=True)
+    state = trips_with_route_state(
+        trips, route_log, with_total=True, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"]
+    )
     frames = [
         metric_rows(history.total_passengers_per_route_history(trips, route_log, state), S.TOTAL_PASSENGERS_PER_ROUTE,
                     "total_passengers", route_id="route_id", transport_type="transport_type"),

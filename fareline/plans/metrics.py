@@ -29,7 +29,7 @@ def total_passengers_per_route(trips: DataFrame, route_log: DataFrame) -> DataFr
     filtered sum of the route's trips up to L, so no per-row total is needed.
     """
     keyed = trips.where(F.col("route_id").isNotNull())
-    st = trips_with_route_state(keyed, route_log)
+    st = trips_with_route_state(keyed, route_log, trip_columns=[], route_fields=["transport_type"])
     last_match = (
         st.where(matched())
         .groupBy("route_id")
@@ -121,7 +121,7 @@ def average_passengers_per_transport_type(trips: DataFrame) -> DataFrame:
 
 def transport_type_running_sums(trips: DataFrame) -> DataFrame:
     """Each typed trip with its type's running passenger sum (``running_passengers``)."""
-    typed = trips.where(F.col("transport_type").isNotNull())
+    typed = trips.where(F.col("transport_type").isNotNull()).select("transport_type", "ts", "seq", "current_passengers")
     return running(
         typed,
         keys=["transport_type"],
@@ -144,7 +144,7 @@ def least_occupied_route_per_transport_type(trips: DataFrame, route_log: DataFra
     """Per type of the matched route row, the route of the emptiest matched
     trip ever (occupancy from the trip's own capacity), earliest on ties.
     Trips without seats have no occupancy and are left out."""
-    st = trips_with_route_state(trips, route_log)
+    st = trips_with_route_state(trips, route_log, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"])
     part = st.where(matched() & (F.col("capacity") > 0) & F.col("route.transport_type").isNotNull())
     best = F.min(F.struct(occupancy().alias("occ"), "ts", "seq", "route_id")).alias("best")
     return (
@@ -236,7 +236,11 @@ def most_used_transport_type_last_hour(trips: DataFrame) -> DataFrame:
 def hourly_occupancy_running_sums(trips: DataFrame, with_step: bool = False) -> DataFrame:
     """Each typed trip with the running occupancy sum of its (type, hour);
     ``with_step`` adds the running record count as ``step``."""
-    typed = trips.where(F.col("transport_type").isNotNull()).withColumn("window_start", hour_start())
+    typed = (
+        trips.where(F.col("transport_type").isNotNull())
+        .select("transport_type", "ts", "seq", "capacity", "current_passengers")
+        .withColumn("window_start", hour_start())
+    )
     aggs = [running_sum("occupancy_sum", guarded_occupancy())]
     if with_step:
         aggs.append(running_sum("step", F.lit(1).cast("long")))

@@ -30,16 +30,30 @@ def route_capacity(state: str = "route") -> Column:
     return F.coalesce(F.col(f"{state}.capacity"), F.lit(0))
 
 
-def trips_with_route_state(trips: DataFrame, route_log: DataFrame, with_total: bool = False) -> DataFrame:
+def trips_with_route_state(
+    trips: DataFrame,
+    route_log: DataFrame,
+    with_total: bool = False,
+    trip_columns: list[str] | None = None,
+    route_fields: list[str] | None = None,
+) -> DataFrame:
     """Trips with a non-null route id, each with ``route``: the latest route
     row of its id at or before the trip's time, as
     ``struct(ts, seq, deleted, origin, destination, capacity, transport_type, operator_name)``
     (NULL when the route has no row yet).  ``with_total`` adds ``route_total``,
     the running passenger sum of the route id up to and including the trip,
     whether or not the trip matched.
+
+    ``trip_columns`` and ``route_fields`` narrow what the lookup carries
+    through its shuffle to what the caller reads (``deleted`` is always kept).
     """
     total = ("route_total", F.col("current_passengers")) if with_total else None
-    return asof(trips, route_log, key="route_id", log_fields=ROUTE_STATE_FIELDS, state_col="route", probe_total=total)
+    if trip_columns is not None:
+        needed = ["route_id", "ts", "seq"] + (["current_passengers"] if with_total else [])
+        trips = trips.select(*dict.fromkeys(needed + trip_columns))
+    fields = ROUTE_STATE_FIELDS if route_fields is None else ["deleted", *[f for f in route_fields if f != "deleted"]]
+    log = route_log.select("route_id", "ts", "seq", *fields)
+    return asof(trips, log, key="route_id", log_fields=fields, state_col="route", probe_total=total)
 
 
 def latest_per_route(route_log: DataFrame) -> DataFrame:
@@ -118,7 +132,7 @@ def trips_with_route_asof(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """Every trip joined to the route row in force at its time; trips with no
     such row (unknown route, not yet recorded, or deleted) are dropped.
     """
-    st = trips_with_route_state(trips, route_log)
+    st = trips_with_route_state(trips, route_log, trip_columns=["trip_id", "transport_type", "capacity", "current_passengers"])
     return st.where(matched()).select(
         "trip_id",
         "route_id",
@@ -139,7 +153,7 @@ def trips_with_route_asof(trips: DataFrame, route_log: DataFrame) -> DataFrame:
 def route_totals_enriched(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """After every trip, its route id's running passenger total, with the
     route row in force where one exists (left as-of join)."""
-    st = trips_with_route_state(trips, route_log, with_total=True)
+    st = trips_with_route_state(trips, route_log, with_total=True, trip_columns=[], route_fields=["capacity", "transport_type"])
     is_matched = matched()
     return st.select(
         "route_id",
@@ -157,7 +171,7 @@ def unmatched_trips(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     ``unknown_route`` (the id never occurs in the log), ``not_yet`` (all its
     rows are later than the trip) or ``deleted`` (the row in force is a delete).
     """
-    st = trips_with_route_state(trips, route_log).where(~matched() | F.col("route").isNull())
+    st = trips_with_route_state(trips, route_log, trip_columns=["trip_id"], route_fields=[]).where(~matched() | F.col("route").isNull())
     known = route_log.where(F.col("route_id").isNotNull()).select("route_id").distinct().withColumn("_known", F.lit(True))
     reason = (
         F.when(F.col("route").isNotNull(), F.lit("deleted"))
@@ -174,7 +188,7 @@ def trip_route_attribute_drift(trips: DataFrame, route_log: DataFrame) -> DataFr
     """Matched trips whose copied route attributes differ from the route row
     in force at their time; ``differing`` names the columns, in a fixed order.
     """
-    st = trips_with_route_state(trips, route_log).where(matched())
+    st = trips_with_route_state(trips, route_log, trip_columns=["trip_id", *DRIFT_COLUMNS]).where(matched())
     route_value = {c: F.col(f"route.{c}") for c in DRIFT_COLUMNS}
     route_value["capacity"] = route_capacity()
     flags = [F.when(~F.col(c).eqNullSafe(route_value[c]), F.lit(c)) for c in DRIFT_COLUMNS]

@@ -346,7 +346,7 @@ def stream_route_totals(spark: SparkSession, tables_dir: str, folder: str | None
 
 def least_occupied_per_route_and_type(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """Per route and type of its matched route rows, the emptiest matched trip with seats."""
-    st = trips_with_route_state(trips, route_log)
+    st = trips_with_route_state(trips, route_log, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"])
     part = st.where(matched() & (F.col("capacity") > 0) & F.col("route.transport_type").isNotNull())
     best = F.min(F.struct(occupancy().alias("occ"), "ts", "seq", "route_id")).alias("best")
     return part.groupBy("route_id", F.col("route.transport_type").alias("transport_type")).agg(best)
