@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareline import schemas as S
 from fareline import tables
 from fareline.functions import detail
-from fareline.plans import history, metric_rows, metrics, named, routes, store
+from fareline.plans import demand, history, metric_rows, metrics, named, routes, store
 from fareline.session import run_folder
 from fareline.sources import results_topic, route_topic, trip_topic
 
@@ -330,3 +330,14 @@ def metrics_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def results_to_metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'results_to_metrics_table')}/metrics"
     return store.results_to_metrics_table(spark, _messages(spark, tables_dir, tables.RESULT_MESSAGES), path)
+
+
+# Demand against supply --------------------------------------------------------------------------------------------
+
+
+def route_load_factor_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.route_load_factor_by_hour(_trips(spark, tables_dir), _log(spark, tables_dir))
+
+
+def operator_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.operator_summary(_trips(spark, tables_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.sources.json_fields import integer_id, is_object, text_fields, whole_number
+from fareline.sources.kafka import topic_position
 
 WIRE_FIELDS = [
     "tripId",
@@ -77,8 +78,7 @@ def rejected_trip_messages(messages: DataFrame) -> DataFrame:
 def as_trip_records(decoded: DataFrame) -> DataFrame:
     """Decoded trips in the trip-record layout: ``seq`` orders a partition's
     messages and separates partitions (partition in the high bits)."""
-    seq = (F.col("partition").cast("long") * F.lit(1 << 40)) + F.col("offset")
-    return decoded.select(*[c for c in DECODED_COLUMNS if c not in ("partition", "offset")], seq.alias("seq"))
+    return decoded.select(*[c for c in DECODED_COLUMNS if c not in ("partition", "offset")], topic_position().alias("seq"))
 
 
 def encode_trips(trips: DataFrame) -> DataFrame:

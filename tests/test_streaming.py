@@ -8,6 +8,7 @@ import os
 import tempfile
 import time
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -89,7 +90,15 @@ def test_stream_resumes_after_restart(spark, odd_dir, stream_name, batch_name):
 def test_hourly_late_data_within_bounds(spark, split_dir, odd_dir):
     got = stream_jobs.stream_hourly_late_data(spark, split_dir, max_files=1).toPandas()
     full = jobs.hourly_trips_by_type(spark, odd_dir).toPandas()
+    trips = tables.trips(spark, odd_dir).select("ts", "seq", "transport_type").toPandas().sort_values("seq", kind="stable")
+    # lower rule: a trip is dropped when its hour's end plus 23 hours is at or
+    # before the latest time of the trips that arrived before it
+    seen_before = trips["ts"].cummax().shift(1)
+    hour_end = trips["ts"].dt.floor("h") + pd.Timedelta(hours=1)
+    kept = trips[~(hour_end + pd.Timedelta(hours=23) <= seen_before) & trips["transport_type"].notna()]
+    lower = kept.assign(window_start=kept["ts"].dt.floor("h")).groupby(["window_start", "transport_type"]).size().rename("lo")
     merged = full.merge(got, on=["window_start", "transport_type"], how="left", suffixes=("_all", "_kept"))
-    kept = merged["trip_count_kept"].fillna(0)
-    assert (kept <= merged["trip_count_all"]).all()
-    assert len(got) <= len(full)
+    merged = merged.merge(lower.reset_index(), on=["window_start", "transport_type"], how="left")
+    counted = merged["trip_count_kept"].fillna(0)
+    assert (counted <= merged["trip_count_all"]).all()
+    assert (counted >= merged["lo"].fillna(0)).all()

@@ -104,3 +104,16 @@ def test_route_requests_outcome(spark, odd_dir):
     assert set(r.reason for r in outcome.rejected.select("reason").distinct().collect()) <= {
         "missing_id", "unknown_route", "deleted", "unknown_action"}
     assert outcome.current.count() > 0
+
+
+def test_kafka_rows_map_to_messages(spark):
+    from fareline.sources.kafka import record_order, topic_messages
+
+    when = datetime(2024, 1, 1, 8, 0)
+    # made-up trip message for the test
+    raw = spark.createDataFrame([(b"1", b'{"tripId": "t1", "routeId": 1}', when, 2, 7)],
+                                "key binary, value binary, timestamp timestamp, partition int, offset long")
+    msgs = topic_messages(raw)
+    assert msgs.schema == schemas.MESSAGE
+    assert trip_topic.decoded_trips(msgs).first().route_id == 1
+    assert record_order(msgs).first().seq == 2 * (1 << 40) + 7
