@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.operators.scan import running, running_max, running_sum
 
@@ -45,8 +46,12 @@ def asof(
     """
     probe_cols = probe.columns
     probe_struct = F.struct(*[F.col(c) for c in probe_cols])
-    state_type = log.select(log_state(log, log_fields)).schema.fields[0].dataType
-    probe_type = probe.select(probe_struct).schema.fields[0].dataType
+    probe_type = T.StructType([T.StructField(f.name, f.dataType) for f in probe.schema.fields])
+    log_schema = log.schema
+    state_type = T.StructType(
+        [T.StructField("ts", log_schema["ts"].dataType), T.StructField("seq", T.LongType())]
+        + [T.StructField(f, log_schema[f].dataType) for f in log_fields]
+    )
 
     probe_side = probe.where(F.col(key).isNotNull()).select(
         F.col(key).alias("_asof_key"),
@@ -63,7 +68,7 @@ def asof(
         F.lit(LOG_KIND).alias(KIND),
         F.col("seq").cast("long").alias("_asof_seq"),
         F.lit(None).cast(probe_type).alias("_asof_probe"),
-        log_state(log, log_fields).alias("_asof_state"),
+        log_state(log, log_fields).cast(state_type).alias("_asof_state"),
         F.lit(None).cast("long").alias("_asof_value"),
     )
     merged = probe_side.unionByName(log_side)

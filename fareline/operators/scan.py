@@ -71,6 +71,10 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
+def keys_not_in(keys: list[str], columns: list[str]) -> list[str]:
+    return [k for k in keys if k not in columns]
+
+
 def running(
     df: DataFrame,
     keys: list[str],
@@ -96,9 +100,8 @@ def running(
             raise ValueError(f"unknown running aggregate kind {a.kind!r}")
     bucket_seconds = bucket_seconds or bucket_seconds_for(df)
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    staged = df.withColumn(BUCKET, bucket)
-    for a in aggs:
-        staged = staged.withColumn(f"_v_{a.name}", a.value)
+    columns = df.columns
+    staged = df.select("*", bucket.alias(BUCKET), *[a.value.alias(f"_v_{a.name}") for a in aggs])
 
     if descending:
         order = [F.col(c).desc() if isinstance(c, str) else c for c in order]
@@ -109,23 +112,25 @@ def running(
     # One Window pass gives each row its in-bucket running value, the bucket's
     # total and its position; the first row of each bucket then carries the
     # total, so no separate (sort-based) aggregation of the input is needed.
-    local = staged.withColumn("_pos", F.row_number().over(in_bucket))
-    for a in aggs:
-        local = local.withColumn(f"_l_{a.name}", _AGG[a.kind](f"_v_{a.name}").over(running_frame))
-        local = local.withColumn(f"_t_{a.name}", _AGG[a.kind](f"_v_{a.name}").over(whole_bucket))
+    local = staged.select(
+        *columns,
+        *keys_not_in(keys, columns),
+        BUCKET,
+        F.row_number().over(in_bucket).alias("_pos"),
+        *[_AGG[a.kind](f"_v_{a.name}").over(running_frame).alias(f"_l_{a.name}") for a in aggs],
+        *[_AGG[a.kind](f"_v_{a.name}").over(whole_bucket).alias(f"_t_{a.name}") for a in aggs],
+    )
 
-    totals = local.where(F.col("_pos") == 1).select(*keys, BUCKET, *[f"_t_{a.name}" for a in aggs])
     bucket_order = F.col(BUCKET).desc() if descending else F.col(BUCKET)
     before = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     if not keys:
         before = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
+    carry = local.where(F.col("_pos") == 1).select(
         *keys, BUCKET, *[_AGG[a.kind](f"_t_{a.name}").over(before).alias(f"_c_{a.name}") for a in aggs]
     )
 
     joined = local.join(carry, on=[*keys, BUCKET], how="left")
-    out = joined
-    for a in aggs:
-        out = out.withColumn(a.name, _combine(a.kind, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}")))
-    drop = [BUCKET, "_pos"] + [f"_{p}_{a.name}" for a in aggs for p in ("v", "l", "t", "c")]
-    return out.drop(*drop)
+    return joined.select(
+        *columns,
+        *[_combine(a.kind, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name) for a in aggs],
+    )
