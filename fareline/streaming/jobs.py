@@ -13,11 +13,13 @@ running.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fareline import schemas as S
 from fareline import tables
 from fareline.functions import occupancy
 from fareline.plans import metric_rows, metrics, routes
@@ -377,14 +379,75 @@ def stream_route_update_feed(spark: SparkSession, tables_dir: str, folder: str |
     return _or_empty(spark, out, schema).select("seq", "route_id", "origin", "destination", "capacity", "transport_type", "operator_name", "ts")
 
 
-def stream_all_metrics(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
-    """All thirteen metrics over both streams: each micro-batch stages its
-    records and refreshes the snapshot of final values in the metric layout."""
-    cols = [f.name for f in tables.SCHEMAS[tables.TRIPS].fields]
+def stream_input_times(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+    """The latest record time seen on the trip and route streams: the moment a
+    snapshot of the streaming metrics stands for."""
+    trips_ts = _trips(spark, tables_dir, max_files).select("ts")
+    routes_ts = _routes(spark, tables_dir, max_files).select("ts")
+    latest = trips_ts.unionByName(routes_ts).agg(F.max("ts").alias("as_of"))
+    return _keyed(spark, "stream_input_times", folder, latest, [], trigger, wait, "as_of timestamp")
+
+
+# The thirteen streaming metrics, the input clock, and how each becomes metric rows.
+METRIC_STREAMS = {
+    "input_times": stream_input_times,
+    S.TOTAL_PASSENGERS_PER_ROUTE: stream_route_totals,
+    S.AVAILABLE_SEATS_PER_ROUTE: stream_available_seats,
+    S.OCCUPANCY_PERCENTAGE_PER_TRIP: stream_occupancy_per_trip,
+    S.TOTAL_PASSENGERS_FOR_ALL_TRIPS: stream_total_passengers_for_all_trips,
+    S.TOTAL_SEATING_CAPACITY: stream_total_seating_capacity,
+    S.TOTAL_OCCUPANCY_PERCENTAGE: stream_total_occupancy_percentage,
+    S.AVERAGE_PASSENGERS_PER_TYPE: stream_average_passengers,
+    S.TYPE_WITH_MAX_PASSENGERS: stream_transport_type_passengers,
+    S.LEAST_OCCUPIED_ROUTE_PER_TYPE: stream_least_occupied_route,
+    S.OPERATOR_WITH_MAX_OCCUPANCY: stream_max_occupancy,
+    S.PASSENGER_WITH_MOST_TRIPS: stream_passenger_with_most_trips,
+    S.MOST_USED_TYPE_LAST_HOUR: stream_most_used_transport_type,
+    S.LEAST_OCCUPIED_TYPE_LAST_HOUR: stream_least_occupied_transport_type,
+}
+
+METRIC_VALUES = {
+    S.TOTAL_PASSENGERS_PER_ROUTE: ("total_passengers", {"route_id": "route_id", "transport_type": "transport_type"}),
+    S.AVAILABLE_SEATS_PER_ROUTE: ("capacity", {"route_id": "route_id", "transport_type": "transport_type"}),
+    S.OCCUPANCY_PERCENTAGE_PER_TRIP: ("occupancy_percentage", {"route_id": "route_id", "transport_type": "transport_type"}),
+    S.TOTAL_PASSENGERS_FOR_ALL_TRIPS: ("total_passengers", {}),
+    S.TOTAL_SEATING_CAPACITY: ("total_capacity", {}),
+    S.TOTAL_OCCUPANCY_PERCENTAGE: ("occupancy_percentage", {}),
+    S.AVERAGE_PASSENGERS_PER_TYPE: ("average_passengers", {"transport_type": "transport_type"}),
+    S.TYPE_WITH_MAX_PASSENGERS: ("peak_passengers", {"transport_type": "transport_type"}),
+    S.LEAST_OCCUPIED_ROUTE_PER_TYPE: ("occupancy_percentage", {"route_id": "route_id", "transport_type": "transport_type"}),
+    S.OPERATOR_WITH_MAX_OCCUPANCY: ("max_occupancy", {"passenger_name": "operator_label"}),
+    S.PASSENGER_WITH_MOST_TRIPS: ("trip_count", {"passenger_name": "passenger_name"}),
+    S.MOST_USED_TYPE_LAST_HOUR: ("trip_count", {"transport_type": "transport_type"}),
+    S.LEAST_OCCUPIED_TYPE_LAST_HOUR: ("occupancy_sum", {"transport_type": "transport_type"}),
+}
 
-    def compute(staged):
-        return metric_rows.all_metrics(staged["trips"], staged["routes"])
 
-    out = _staged(spark, tables_dir, "stream_all_metrics", folder, [], compute, trigger, wait, max_files, trip_cols=cols)
-    return _or_empty(spark, out, "metric_id string, metric_type string, value double, ts timestamp, route_id bigint, "
-                                 "transport_type string, operator_name string, passenger_name string")
+def stream_all_metrics(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+    """All thirteen metrics as continuous queries over the trip and route
+    streams, run side by side (one thread each, each with its own checkpoint
+    under ``folder``), their current states united in the metric layout.
+    Rows are stamped with the latest record time seen; per-trip occupancy
+    rows keep their trip's time.  Running again with the same ``folder``
+    resumes every query from its checkpoint."""
+    folder = _folder(spark, "stream_all_metrics", folder)
+
+    def run(item):
+        key, job = item
+        return key, job(spark, tables_dir, folder=f"{folder}/{job.__name__}", trigger=trigger, wait=wait, max_files=max_files)
+
+    with ThreadPoolExecutor(max_workers=len(METRIC_STREAMS)) as pool:
+        states = dict(pool.map(run, METRIC_STREAMS.items()))
+    as_of = states.pop("input_times").agg(F.max("as_of")).scalar()
+    frames = []
+    for metric_type, df in states.items():
+        value, dims = METRIC_VALUES[metric_type]
+        per_trip = metric_type == S.OCCUPANCY_PERCENTAGE_PER_TRIP
+        # the per-route-id sums publish no route, so the route only separates their row ids
+        seq = "seq" if per_trip else F.col("route_id") if metric_type == S.TOTAL_PASSENGERS_FOR_ALL_TRIPS else F.lit(0)
+        frames.append(
+            metric_rows.metric_rows(
+                df, metric_type, value, kind="trip" if per_trip else "stream", ts="ts" if per_trip else as_of, seq=seq, **dims
+            )
+        )
+    return metric_rows.union_all(frames)

@@ -102,3 +102,17 @@ def test_hourly_late_data_within_bounds(spark, split_dir, odd_dir):
     counted = merged["trip_count_kept"].fillna(0)
     assert (counted <= merged["trip_count_all"]).all()
     assert (counted >= merged["lo"].fillna(0)).all()
+
+
+def test_all_metrics_stream_agrees_with_batch(spark, split_dir, odd_dir):
+    from pyspark.sql import functions as F
+
+    from fareline import schemas as S
+
+    # the two hourly metrics may drop trips more than 23 hours late, so only the others must agree exactly
+    late_tolerant = [S.MOST_USED_TYPE_LAST_HOUR, S.LEAST_OCCUPIED_TYPE_LAST_HOUR]
+    cols = ["metric_type", "value", "route_id", "transport_type", "operator_name", "passenger_name"]
+    got = stream_jobs.stream_all_metrics(spark, split_dir, max_files=1)
+    assert got.select("metric_type").distinct().count() == 13
+    exact = ~F.col("metric_type").isin(late_tolerant)
+    assert_same_frames(got.where(exact).select(*cols), jobs.all_metrics(spark, odd_dir).where(exact).select(*cols))
