@@ -20,16 +20,17 @@ from fareline.operators.scan import running, running_sum
 from fareline.plans.routes import latest_per_route, matched, trips_with_route_state
 
 
-def total_passengers_per_route(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+def total_passengers_per_route(trips: DataFrame, route_log: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Per route: the running passenger total at its last trip that found the
     route, with that route row's type.  Trips before the route existed count;
     trips after the last match do not; routes never matched give no row.
 
     The last match L is found from the as-of lookup; the total is then a plain
     filtered sum of the route's trips up to L, so no per-row total is needed.
+    ``state`` may pass in an as-of lookup (with the route type) to share it.
     """
     keyed = trips.where(F.col("route_id").isNotNull())
-    st = trips_with_route_state(keyed, route_log, trip_columns=[], route_fields=["transport_type"])
+    st = state if state is not None else trips_with_route_state(keyed, route_log, trip_columns=[], route_fields=["transport_type"])
     last_match = (
         st.where(matched())
         .groupBy("route_id")
@@ -140,11 +141,13 @@ def transport_type_with_max_passengers(trips: DataFrame) -> DataFrame:
     )
 
 
-def least_occupied_route_per_transport_type(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+def least_occupied_route_per_transport_type(trips: DataFrame, route_log: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Per type of the matched route row, the route of the emptiest matched
     trip ever (occupancy from the trip's own capacity), earliest on ties.
     Trips without seats have no occupancy and are left out."""
-    st = trips_with_route_state(trips, route_log, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"])
+    st = state if state is not None else trips_with_route_state(
+        trips, route_log, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"]
+    )
     part = st.where(matched() & (F.col("capacity") > 0) & F.col("route.transport_type").isNotNull())
     best = F.min(F.struct(occupancy().alias("occ"), "ts", "seq", "route_id")).alias("best")
     return (

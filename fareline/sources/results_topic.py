@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.sources.json_fields import is_object
 
 # Declared envelope fields and their sink types, in payload order.
 ENVELOPE_FIELDS = [
@@ -41,7 +40,7 @@ PAYLOAD = T.StructType(
         T.StructField("unit", T.StringType()),
     ]
 )
-ENVELOPE = T.StructType([T.StructField("schema", T.StringType()), T.StructField("payload", T.StringType())])
+ENVELOPE = T.StructType([T.StructField("payload", PAYLOAD)])
 
 
 def _schema_literal():
@@ -76,14 +75,11 @@ def encode_metric_envelopes(metrics: DataFrame) -> DataFrame:
 
 def decode_metric_envelopes(messages: DataFrame) -> DataFrame:
     """Typed metric rows from the envelopes of a mixed results topic, one per
-    accepted message (redelivered copies included), with partition and offset."""
-    env = messages.withColumn(
-        "_env", F.when(F.coalesce(is_object(F.col("value")), F.lit(False)), F.from_json(F.col("value"), ENVELOPE))
-    )
-    payload_text = F.col("_env.payload")
-    p = env.withColumn(
-        "_p", F.when(F.coalesce(is_object(payload_text), F.lit(False)), F.from_json(payload_text, PAYLOAD))
-    )
+    accepted message (redelivered copies included), with partition and offset.
+
+    One parse binds ``payload`` straight to the typed payload schema; raw
+    numbers, arrays, other objects and truncated text leave it NULL."""
+    p = messages.withColumn("_p", F.from_json(F.col("value"), ENVELOPE)["payload"])
     ts_text = F.col("_p.timestamp")
     ok = (
         F.col("_p").isNotNull()
