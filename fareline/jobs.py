@@ -163,13 +163,32 @@ def add_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.add_routes(tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir))
 
 
-def update_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decided = routes.update_routes(tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir))
+def update_routes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Decide every update request; accepted updates are appended to the route
+    log (as new rows only, under ``out``/route_log_additions) and rejected ones
+    are kept apart with their reason (``out``/rejected).  Returns the decisions."""
+    requests, log = tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir)
+    out = out or run_folder(spark, "update_routes")
+    decided = routes.update_routes(requests, log)
+    accepted = decided.where(F.col("accepted")).select("request_id", "route_id", *S.ROUTE_ATTRIBUTES, "ts")
+    routes.append_to_log(log, accepted).write.mode("append").parquet(f"{out}/route_log_additions")
+    decided.where(~F.col("accepted")).write.mode("append").parquet(f"{out}/rejected")
     return decided.drop("reason")
 
 
-def apply_route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_route_requests(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The route service over a set of requests: appends the written routes to
+    the log, publishes each written route keyed by its id, publishes the
+    updates that change a route to the update feed, keeps rejected requests
+    apart with their reason, and writes the route table of the new log, each
+    under ``out``.  Returns the written route rows."""
     outcome = routes.apply_route_requests(tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir))
+    out = out or run_folder(spark, "apply_route_requests")
+    outcome.new_log_rows.write.mode("append").parquet(f"{out}/route_log_additions")
+    route_topic.encode_routes(outcome.new_log_rows).write.mode("append").parquet(f"{out}/published_routes")
+    outcome.update_feed.write.mode("append").parquet(f"{out}/update_feed")
+    outcome.rejected.write.mode("append").parquet(f"{out}/rejected")
+    outcome.current.write.mode("overwrite").parquet(f"{out}/route_table")
     return outcome.written
 
 

@@ -117,3 +117,21 @@ def test_kafka_rows_map_to_messages(spark):
     assert msgs.schema == schemas.MESSAGE
     assert trip_topic.decoded_trips(msgs).first().route_id == 1
     assert record_order(msgs).first().seq == 2 * (1 << 40) + 7
+
+
+def test_route_request_jobs_write_their_outputs(spark, odd_dir):
+    from fareline import jobs
+
+    out = tempfile.mkdtemp(prefix="fareline-requests-")
+    written = jobs.apply_route_requests(spark, odd_dir, out=out)
+    n = written.count()
+    assert spark.read.parquet(f"{out}/route_log_additions").count() == n
+    assert spark.read.parquet(f"{out}/published_routes").where(F.col("value").isNull()).count() == 0
+    assert spark.read.parquet(f"{out}/rejected").count() + n == tables.read(spark, odd_dir, tables.ROUTE_REQUESTS).count()
+    feed = spark.read.parquet(f"{out}/update_feed")
+    assert feed.join(spark.read.parquet(f"{out}/route_log_additions"), "seq", "left_anti").count() == 0
+    assert spark.read.parquet(f"{out}/route_table").count() > 0
+    out2 = tempfile.mkdtemp(prefix="fareline-updates-")
+    decided = jobs.update_routes(spark, odd_dir, out=out2)
+    assert spark.read.parquet(f"{out2}/route_log_additions").count() == decided.where("accepted").count()
+    assert spark.read.parquet(f"{out2}/rejected").count() == decided.where("not accepted").count()
