@@ -37,10 +37,10 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every batch's rows with their ``batch_id``; None before the first batch."""
     try:
-        reader = spark.read
-        return reader.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
