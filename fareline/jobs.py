@@ -169,7 +169,8 @@ def update_routes(spark: SparkSession, tables_dir: str, out: str | None = None)
     are kept apart with their reason (``out``/rejected).  Returns the decisions."""
     requests, log = tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir)
     out = out or run_folder(spark, "update_routes")
-    decided = routes.update_routes(requests, log)
+    routes.update_routes(requests, log).write.mode("overwrite").parquet(f"{out}/decisions")
+    decided = spark.read.parquet(f"{out}/decisions")
     accepted = decided.where(F.col("accepted")).select("request_id", "route_id", *S.ROUTE_ATTRIBUTES, "ts")
     routes.append_to_log(log, accepted).write.mode("append").parquet(f"{out}/route_log_additions")
     decided.where(~F.col("accepted")).write.mode("append").parquet(f"{out}/rejected")
@@ -181,15 +182,19 @@ def apply_route_requests(spark: SparkSession, tables_dir: str, out: str | None =
     the log, publishes each written route keyed by its id, publishes the
     updates that change a route to the update feed, keeps rejected requests
     apart with their reason, and writes the route table of the new log, each
-    under ``out``.  Returns the written route rows."""
-    outcome = routes.apply_route_requests(tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir))
+    under ``out``.  The appended rows are written first and everything else
+    is derived from that written table.  Returns the written route rows."""
+    requests, log = tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir)
     out = out or run_folder(spark, "apply_route_requests")
-    outcome.new_log_rows.write.mode("append").parquet(f"{out}/route_log_additions")
-    route_topic.encode_routes(outcome.new_log_rows).write.mode("append").parquet(f"{out}/published_routes")
+    planned = routes.apply_route_requests(requests, log)
+    planned.new_log_rows.write.mode("append").parquet(f"{out}/route_log_additions")
+    planned.rejected.write.mode("append").parquet(f"{out}/rejected")
+    added = spark.read.parquet(f"{out}/route_log_additions")
+    outcome = routes.outcome_of(log, added, planned.written, spark.read.parquet(f"{out}/rejected"))
+    route_topic.encode_routes(added).write.mode("append").parquet(f"{out}/published_routes")
     outcome.update_feed.write.mode("append").parquet(f"{out}/update_feed")
-    outcome.rejected.write.mode("append").parquet(f"{out}/rejected")
     outcome.current.write.mode("overwrite").parquet(f"{out}/route_table")
-    return outcome.written
+    return added.select("request_id", "route_id", *S.ROUTE_ATTRIBUTES, "ts", "change")
 
 
 # Histories --------------------------------------------------------------------------------------------------------

@@ -252,13 +252,14 @@ def append_to_log(route_log: DataFrame, rows: DataFrame) -> DataFrame:
     """New log rows for written routes: seq continues after the log's largest
     seq in request order; the result is the log with those rows appended."""
     largest = route_log.agg(F.max("seq")).scalar()
+    carried = [c for c in ("request_id", "change") if c in rows.columns]
     new_rows = _position(rows, "_k").select(
         "route_id",
         *ROUTE_ATTRIBUTES,
         "ts",
         (F.coalesce(largest, F.lit(0).cast("long")) + F.col("_k")).alias("seq"),
         F.lit(False).alias("deleted"),
-        "request_id",
+        *carried,
     )
     return new_rows
 
@@ -294,9 +295,17 @@ def apply_route_requests(requests: DataFrame, route_log: DataFrame) -> RouteRequ
         )
     )
     new_rows = append_to_log(route_log, written)
-    log = route_log.unionByName(new_rows.drop("request_id"))
-    new_seqs = new_rows.select("seq")
-    feed = route_update_feed(log).join(new_seqs, "seq", "left_semi")
+    return outcome_of(route_log, new_rows, written, rejected)
+
+
+def outcome_of(route_log: DataFrame, new_rows: DataFrame, written: DataFrame, rejected: DataFrame) -> RouteRequestOutcome:
+    """Everything that follows from the rows appended to the log.  The update
+    feed is derived only for the routes the new rows touch."""
+    log_cols = route_log.columns
+    log = route_log.unionByName(new_rows.select(*log_cols))
+    touched = new_rows.select("route_id").distinct()
+    touched_log = route_log.join(touched, "route_id", "left_semi").unionByName(new_rows.select(*log_cols))
+    feed = route_update_feed(touched_log).join(new_rows.select("seq"), "seq", "left_semi")
     return RouteRequestOutcome(
         written=written,
         rejected=rejected,
