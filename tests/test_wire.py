@@ -135,3 +135,21 @@ def test_route_request_jobs_write_their_outputs(spark, odd_dir):
     decided = jobs.update_routes(spark, odd_dir, out=out2)
     assert spark.read.parquet(f"{out2}/route_log_additions").count() == decided.where("accepted").count()
     assert spark.read.parquet(f"{out2}/rejected").count() == decided.where("not accepted").count()
+
+
+def test_decode_jobs_quarantine_what_they_reject(spark, odd_dir):
+    from fareline import jobs
+    from fareline.session import checkpoint_root
+
+    decoded = jobs.decode_trips(spark, odd_dir)
+    messages = tables.read(spark, odd_dir, tables.TRIP_MESSAGES)
+    runs = spark.read.parquet(f"{checkpoint_root(spark)}/fareline/decode_trips/*/quarantine")
+    assert runs.count() >= messages.count() - decoded.count()
+    rejected = trip_topic.rejected_trip_messages(messages)
+    assert decoded.count() + rejected.count() == messages.count()
+    for row in rejected.select("value").collect():
+        try:
+            parsed = json.loads(row.value)
+        except (TypeError, ValueError):
+            continue
+        assert not isinstance(parsed, dict), row.value
