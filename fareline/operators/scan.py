@@ -71,10 +71,6 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def keys_not_in(keys: list[str], columns: list[str]) -> list[str]:
-    return [k for k in keys if k not in columns]
-
-
 def running(
     df: DataFrame,
     keys: list[str],
@@ -114,7 +110,6 @@ def running(
     # total, so no separate (sort-based) aggregation of the input is needed.
     local = staged.select(
         *columns,
-        *keys_not_in(keys, columns),
         BUCKET,
         F.row_number().over(in_bucket).alias("_pos"),
         *[_AGG[a.kind](f"_v_{a.name}").over(running_frame).alias(f"_l_{a.name}") for a in aggs],
