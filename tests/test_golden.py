@@ -132,3 +132,11 @@ def test_same_trip_twice_counts_twice(spark):
     assert rows(metrics.total_passengers_for_all_trips(t)) == [(1, 10)]
     assert sorted(x.total_passengers for x in history.total_passengers_for_all_trips_history(t).collect()) == [5, 10]
     assert sorted(x.trip_count for x in history.passenger_leader_history(t).collect()) == [1, 2]
+
+
+def test_unchanged_resend_counts_in_capacity_but_not_in_feed(spark):
+    from fareline.plans import routes
+
+    r = route_log(spark, [(1, at(8, 0), 1, 10, "Bus"), (2, at(9, 0), 1, 10, "Bus"), (3, at(10, 0), 1, 12, "Bus")])
+    assert rows(metrics.total_seating_capacity(r)) == [(32,)]
+    assert [x.seq for x in routes.route_update_feed(r).collect()] == [3]

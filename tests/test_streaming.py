@@ -116,3 +116,35 @@ def test_all_metrics_stream_agrees_with_batch(spark, split_dir, odd_dir):
     assert got.select("metric_type").distinct().count() == 13
     exact = ~F.col("metric_type").isin(late_tolerant)
     assert_same_frames(got.where(exact).select(*cols), jobs.all_metrics(spark, odd_dir).where(exact).select(*cols))
+
+
+def test_late_trips_against_stream_time(spark):
+    """Stream time reaches 01-02 08:30; then trips of 01-01 08:20 and 09:05
+    arrive.  The 09:05 hour is still open and must be counted; the 08:20 hour
+    ended more than 23 hours before and may be dropped (Spark filters late
+    rows with the previous batch's watermark, so here it is still counted)."""
+    import pyarrow as pa
+
+    from fareline import schemas
+
+    target = tempfile.mkdtemp(prefix="fareline-late-")
+    rows = [
+        [("a", 1, None, None, "Bus", "Op", 10, 1, "P", pd.Timestamp("2024-01-02 08:30", tz="UTC"), 1)],
+        [("b", 1, None, None, "Bus", "Op", 10, 1, "P", pd.Timestamp("2024-01-01 08:20", tz="UTC"), 2),
+         ("c", 1, None, None, "Bus", "Op", 10, 1, "P", pd.Timestamp("2024-01-01 09:05", tz="UTC"), 3)],
+    ]
+    names = [f.name for f in schemas.TRIP.fields]
+    for i, part in enumerate(rows):
+        table = pa.Table.from_pandas(pd.DataFrame(part, columns=names), preserve_index=False)
+        table = table.cast(pa.schema([
+            ("trip_id", pa.string()), ("route_id", pa.int64()), ("origin", pa.string()), ("destination", pa.string()),
+            ("transport_type", pa.string()), ("operator_name", pa.string()), ("capacity", pa.int32()),
+            ("current_passengers", pa.int32()), ("passenger_name", pa.string()), ("ts", pa.timestamp("us", tz="UTC")),
+            ("seq", pa.int64())]))
+        path = os.path.join(target, f"{tables.TRIPS}-{i:03d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (time.time() + i, time.time() + i))
+    got = stream_jobs.stream_hourly_late_data(spark, target, max_files=1).orderBy("window_start").collect()
+    counted = {(r.window_start.day, r.window_start.hour): r.trip_count for r in got}
+    assert counted[(1, 9)] == 1 and counted[(2, 8)] == 1
+    assert counted.get((1, 8), 0) <= 1
