@@ -2,13 +2,12 @@
 
 Every job in this package works in UTC and keeps its durable files (stream
 checkpoints, stream sinks, lineage cuts) under the folder the cluster names in
-``spark.checkpoint.dir``.  Only a local session without that setting gets a
-fresh temporary folder of its own.
+``spark.checkpoint.dir``.  A session without that setting gets it from
+``build_session(checkpoint_dir=...)``; there is no machine-local fallback.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,8 +19,13 @@ def build_session(
     app_name: str = "fareline",
     master: str | None = None,
     shuffle_partitions: int | None = None,
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, UI off."""
+    """A session configured the way the jobs expect: UTC, AQE on, UI off.
+
+    ``checkpoint_dir`` is a folder that the driver and all executors share.  It
+    is used only where the cluster does not already set ``spark.checkpoint.dir``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -37,6 +41,8 @@ def build_session(
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     use_utc(spark)
+    if checkpoint_dir and not shared_folder(spark):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
@@ -46,28 +52,21 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for durable job files.
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder named by ``spark.checkpoint.dir``, or else the one set on the running context."""
+    return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder).  A local session without one gets a new temporary folder, which is
-    then registered as its checkpoint folder; a cluster session without one is
-    an error, because a machine-local folder would not survive a lost executor.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for durable job files; a session without one is an error,
+    because files in a machine's own folder do not survive a lost executor."""
+    root = shared_folder(spark)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
         raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a shared folder; jobs keep stream state and lineage cuts there"
+            f"set {CHECKPOINT_CONF}, or pass checkpoint_dir to build_session: jobs keep stream state and "
+            "intermediate tables in a folder that all machines share"
         )
-    root = tempfile.mkdtemp(prefix="fareline-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -26,12 +26,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    s = build_session(app_name="fareline-tests", master="local[4]", shuffle_partitions=4)
+    s = build_session(app_name="fareline-tests", master="local[4]", shuffle_partitions=4,
+        checkpoint_dir=tempfile.mkdtemp(prefix="fareline-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="fareline-tests-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
     return s
 
 
