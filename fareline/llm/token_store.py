@@ -21,7 +21,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +35,13 @@ from tokenizers import Tokenizer
 from fareline.llm.common import saved
 from fareline.session import run_folder
 
-STATES = 512
-BLOCK_IDS = 1 << 18
-CHECKPOINT_STEPS = 256
+STATES = 2048
+BLOCK_IDS = 1 << 19
+CHECKPOINT_STEPS = 128
 SLOT_BITS = 20
-#: Words whose ids a Python worker remembers.
+#: Marks that a tokenizer's splitter parts from the letters before them.
+MARKS = ".,;:!?%$&#*"
+#: Words whose ids a Python worker remembers at most.
 REMEMBERED_WORDS = 1_000_000
 
 _LOWEST = np.uint64(1 << 31)
@@ -48,14 +52,13 @@ class RangeCoder:
     """Codes ids by a table of slots: ``slots[i]`` of the 2**20 slots belong to ``tokens[i]``."""
 
     def __init__(self, tokens: np.ndarray, slots: np.ndarray):
-        self.tokens = tokens.astype(np.uint32)
-        self.slots = slots.astype(np.uint64)
-        self.starts = np.concatenate([[0], np.cumsum(slots)[:-1]]).astype(np.uint64)
-        self.symbol_of_slot = np.repeat(np.arange(len(tokens), dtype=np.uint32), slots)
+        self.slots = np.zeros(tokens.max(initial=0) + 1, np.uint64)
+        self.slots[tokens] = slots
+        self.starts = np.cumsum(self.slots) - self.slots
+        self.token_of_slot = np.repeat(np.arange(len(self.slots), dtype=np.uint32), self.slots.astype(np.int64))
 
     def encode(self, ids: np.ndarray) -> bytes:
-        symbols = np.searchsorted(self.tokens, ids)
-        slots, starts = self.slots[symbols], self.starts[symbols]
+        slots, starts = self.slots[ids], self.starts[ids]
         limits = slots << np.uint64(63 - SLOT_BITS)
         states = np.full(STATES, _LOWEST, np.uint64)
         words, written, checkpoints = [], 0, []
@@ -83,17 +86,17 @@ class RangeCoder:
         at = total - int(left)
         first = checkpoint * CHECKPOINT_STEPS * width
         stop = n if checkpoints is None else min(n, first + checkpoints * CHECKPOINT_STEPS * width)
-        symbols = np.empty(max(stop - first, 0), np.uint32)
-        for k in range(0, len(symbols), width):
-            x = states[: min(width, len(symbols) - k)]
+        ids = np.empty(max(stop - first, 0), np.uint32)
+        for k in range(0, len(ids), width):
+            x = states[: min(width, len(ids) - k)]
             slot = x & np.uint64((1 << SLOT_BITS) - 1)
-            found = self.symbol_of_slot[slot]
-            symbols[k : k + len(x)] = found
+            found = self.token_of_slot[slot]
+            ids[k : k + len(x)] = found
             x[:] = self.slots[found] * (x >> np.uint64(SLOT_BITS)) + slot - self.starts[found]
             low = np.flatnonzero(x < _LOWEST)
             x[low] = (x[low] << _WORD_BITS) | words[at : at + len(low)]
             at += len(low)
-        return self.tokens[symbols]
+        return ids
 
 
 def slot_table(counts: np.ndarray) -> np.ndarray:
@@ -106,54 +109,85 @@ def slot_table(counts: np.ndarray) -> np.ndarray:
     return slots
 
 
-_workers: dict[int, tuple[Tokenizer, dict[bytes, bytes]]] = {}
+def letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
+    """Latin letters as the tokenizer's model sees them, after its normaliser and splitter.
+
+    Empty unless both treat a run of letters letter by letter and part it from the
+    marks that follow.
+    """
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [(text, None)]
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha() and len(normal(c)) == 1 and normal(c).isalpha()]
+    forms = {ord(c): "".join(piece for piece, _ in split(normal(c))) for c in letters}
+    run = split(normal("".join(letters) + MARKS))
+    return forms if run and run[0][0] == "".join(forms.values()) else {}
 
 
-def word_ids(texts: list[bytes | None], definition: str) -> list[bytes]:
-    """Ids of whole texts as little-endian 32-bit numbers.
+class WordIds(dict):
+    """The ids of words, found on first use, as packed numbers of type ``dtype``.
 
-    No token of the tokenizers meant here spans white space, so texts are split at
-    ASCII white space, and each distinct word is encoded once and remembered.
+    The tokenizers meant here never join what white space separates, so a word can
+    be encoded by itself.  One of Latin letters, with or without marks after it,
+    goes to the model alone, which saves the slow normaliser and splitter.
     """
-    key = hash(definition)
-    if key not in _workers:
-        _workers[key] = Tokenizer.from_str(definition), {}
-    tokenizer, known = _workers[key]
-    split = [(t or b"").split() for t in texts]
-    new = list(set().union(*split).difference(known))
-    if len(known) + len(new) > REMEMBERED_WORDS:
-        known.clear()
-        new = list(set().union(*split))
-    for k in range(0, len(new), 10_000):
-        part = new[k : k + 10_000]
-        found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-    return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
-def tokenize(docs: DataFrame, definition: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, ids)``: each text's ids and ``end_id``, as little-endian 32-bit numbers."""
-    end = np.array([end_id], "<u4").tobytes()
+
+    def __init__(self, definition: str, dtype: str):
+        self.dtype = dtype
+        self.whole = Tokenizer.from_str(definition)
+        self.model = Tokenizer(self.whole.model)
+        self.forms = letter_forms(self.whole)
+        self.letters = re.compile(f"[{''.join(map(chr, self.forms)) or 'a^'}]+")
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        text = word.decode()
+        stem = text.rstrip(MARKS)
+        if self.forms and self.letters.fullmatch(stem):
+            ids = self.model.encode(stem.translate(self.forms), add_special_tokens=False).ids
+        else:
+            stem, ids = text, self.whole.encode(text, add_special_tokens=False).ids
+        packed = array(self.dtype, ids).tobytes()
+        if len(stem) < len(text):
+            packed += self[text[len(stem) :].encode()]
+        self[word] = packed
+        return packed
+
+
+def id_type(vocabulary: int) -> str:
+    """The type code of numbers that hold all ids of a vocabulary: 16 bits if they suffice, else 32."""
+    return "H" if vocabulary <= 1 << 16 else "I"
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str, dtype: str) -> WordIds:
+    """One memory of words for all tasks of a Python worker."""
+    return WordIds(definition, dtype)
+
+
+def tokenize(docs: DataFrame, definition: str, dtype: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, ids)``: each text's ids and ``end_id``, packed as numbers of type ``dtype``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = word_ids(definition, dtype)
+        end = array(dtype, [end_id]).tobytes()
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                ids = [x + end for x in word_ids(part.column(1).cast(pa.binary()).to_pylist(), definition)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            texts = batch.column(1).cast(pa.binary())
+            ids = [b"".join(map(known.__getitem__, (t.as_py() or b"").split())) + end for t in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, ids binary")
 
 
-def token_counts(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def token_counts(tokens: DataFrame, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     """The different ids and how often each occurs, counted over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                new = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(seen))
+                new = np.bincount(np.frombuffer(ids.as_buffer(), dtype), minlength=len(seen))
                 new[: len(seen)] += seen
                 seen = new
         at = np.flatnonzero(seen)
@@ -180,25 +214,28 @@ def write_store(
     not read; an empty table gives an empty store.
     """
     spark = docs.sparkSession
-    if not re.search(r"\\s", definition):
-        raise ValueError("the tokenizer has to split texts at white space")
-    tokens = saved(tokenize(docs, definition, end_id, id_col, text_col), "tokens")
-    names, counts = token_counts(tokens)
+    tokenizer = Tokenizer.from_str(definition)
+    one, two, both = (tokenizer.encode(t, add_special_tokens=False).ids for t in ("one", "two", "one\n two"))
+    if one + two != both:
+        raise ValueError("the tokenizer has to drop white space and split texts there")
+    dtype = id_type(max(tokenizer.get_vocab_size(), end_id + 1))
+    tokens = saved(tokenize(docs, definition, dtype, end_id, id_col, text_col), "tokens")
+    names, counts = token_counts(tokens, dtype)
     slots = slot_table(counts) if len(counts) else counts
     table = spark.createDataFrame(list(zip(names.tolist(), slots.tolist())), "token long, slots long")
     table.coalesce(1).write.parquet(f"{folder}/frequencies")
-    coder = spark.sparkContext.broadcast((names, slots))
+    coder, width = spark.sparkContext.broadcast((names, slots)), np.dtype(dtype).itemsize
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, rc = TaskContext.get().partitionId(), RangeCoder(*coder.value)
         block, first, held, doc_ids = 0, 0, [], []
 
         def packed() -> pa.RecordBatch:
-            ids = b"".join(held)
+            ids = np.frombuffer(b"".join(held), dtype)
             row = {
                 "shard": shard, "block": block, "first": first, "doc_ids": doc_ids,
-                "lengths": [len(x) // 4 for x in held], "checksum": zlib.crc32(ids),
-                "payload": rc.encode(np.frombuffer(ids, "<u4")),
+                "lengths": [len(x) // width for x in held], "checksum": zlib.crc32(ids.astype("<u4")),
+                "payload": rc.encode(ids),
             }
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
@@ -208,7 +245,7 @@ def write_store(
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 held.append(ids)
                 doc_ids.append(doc_id)
-                size += len(ids) // 4
+                size += len(ids) // width
                 if size >= BLOCK_IDS:
                     yield packed()
                     block, first, size, held, doc_ids = block + 1, first + size, 0, [], []
