@@ -103,7 +103,7 @@ RULES: tuple[Rule, ...] = (
     Rule("repeated_words", lambda s: s["n_repeat_words"] * 100 > s["n_words"] * 50),
     Rule("symbols", lambda s: s["n_symbols"] * 10 > s["n_words"]),
     Rule("shouting", lambda s: s["n_exclamations"] * 4 > s["n_words"]),
-    Rule("copied_lines", lambda s: s["n_dup_lines"] * 10 > s["n_lines"] * 3),
+    Rule("copied_lines", lambda s: s["n_dup_lines"] * 2 > s["n_lines"]),
     Rule("word_length", lambda s: (s["word_chars"] < s["n_words"] * 2) | (s["word_chars"] > s["n_words"] * 20)),
 )
 
