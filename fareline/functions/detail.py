@@ -36,7 +36,7 @@ def route_total_detail(matched: Column, state: str = "route", total: str = "rout
     a route row is in force."""
     known = F.to_json(
         F.struct(
-            F.col("route_id").cast("string").alias("routeID"),
+            F.col("route_id").alias("routeID"),
             F.col(f"{state}.origin").alias("origin"),
             F.col(f"{state}.destination").alias("destination"),
             F.col(f"{state}.capacity").alias("capacity"),

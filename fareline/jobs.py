@@ -4,6 +4,8 @@ same logic runs over any source (files, a topic read in batch, a catalog)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from fareline.functions import detail
 from fareline.plans import demand, history, metric_rows, metrics, named, routes, store
 from fareline.session import run_folder
 from fareline.sources import results_topic, route_topic, trip_topic
+from fareline.streaming.sinks import batch_folder, read_batches, write_batch
 
 
 def _trips(spark: SparkSession, d: str) -> DataFrame:
@@ -163,16 +166,22 @@ def add_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.add_routes(tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir))
 
 
+def _log_with_additions(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """The route log and what earlier runs with the same ``out`` added to it."""
+    log, added = _log(spark, tables_dir), read_batches(spark, f"{out}/route_log_additions")
+    return log if added is None else log.unionByName(added.select(*log.columns))
+
+
 def update_routes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Decide every update request; accepted updates are appended to the route
     log (as new rows only, under ``out``/route_log_additions) and rejected ones
     are kept apart with their reason (``out``/rejected).  Returns the decisions."""
-    requests, log = tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir)
-    out = out or run_folder(spark, "update_routes")
-    routes.update_routes(requests, log).write.mode("overwrite").parquet(f"{out}/decisions")
-    decided = spark.read.parquet(f"{out}/decisions")
+    out, run = out or run_folder(spark, "update_routes"), uuid.uuid4().hex
+    requests, log = tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log_with_additions(spark, tables_dir, out)
+    write_batch(routes.update_routes(requests, log), f"{out}/decisions", run)
+    decided = spark.read.parquet(batch_folder(f"{out}/decisions", run))
     accepted = decided.where(F.col("accepted")).select("request_id", "route_id", *S.ROUTE_ATTRIBUTES, "ts")
-    routes.append_to_log(log, accepted).write.mode("append").parquet(f"{out}/route_log_additions")
+    write_batch(routes.append_to_log(log, accepted), f"{out}/route_log_additions", run)
     decided.where(~F.col("accepted")).write.mode("append").parquet(f"{out}/rejected")
     return decided.drop("reason")
 
@@ -183,13 +192,14 @@ def apply_route_requests(spark: SparkSession, tables_dir: str, out: str | None =
     updates that change a route to the update feed, keeps rejected requests
     apart with their reason, and writes the route table of the new log, each
     under ``out``.  The appended rows are written first and everything else
-    is derived from that written table.  Returns the written route rows."""
-    requests, log = tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log(spark, tables_dir)
-    out = out or run_folder(spark, "apply_route_requests")
+    is derived from that written table.  A later run with the same ``out`` sees
+    the routes that this one added.  Returns the route rows of this run."""
+    out, run = out or run_folder(spark, "apply_route_requests"), uuid.uuid4().hex
+    requests, log = tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log_with_additions(spark, tables_dir, out)
     planned = routes.apply_route_requests(requests, log)
-    planned.new_log_rows.write.mode("append").parquet(f"{out}/route_log_additions")
+    write_batch(planned.new_log_rows, f"{out}/route_log_additions", run)
     planned.rejected.write.mode("append").parquet(f"{out}/rejected")
-    added = spark.read.parquet(f"{out}/route_log_additions")
+    added = spark.read.parquet(batch_folder(f"{out}/route_log_additions", run))
     outcome = routes.outcome_of(log, added, planned.written, spark.read.parquet(f"{out}/rejected"))
     route_topic.encode_routes(added).write.mode("append").parquet(f"{out}/published_routes")
     outcome.update_feed.write.mode("append").parquet(f"{out}/update_feed")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareline.schemas import METRIC_COLUMNS
 from fareline.sources.metrics_table import MetricsTable
-from fareline.sources.results_topic import decode_metric_envelopes, first_delivery
+from fareline.sources.results_topic import declared_fields, decode_metric_envelopes
 
 UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 
@@ -41,7 +41,6 @@ def metrics_table_roundtrip(spark: SparkSession, rows: DataFrame, table_path: st
 def results_to_metrics_table(spark: SparkSession, messages: DataFrame, table_path: str) -> DataFrame:
     """The sink job: unwrap envelopes, keep the first delivery of every
     metric id, append what the table lacks, and return the table."""
-    rows = first_delivery(decode_metric_envelopes(messages))
     table = MetricsTable(spark, table_path)
-    table.append(rows)
+    table.append(decode_metric_envelopes(messages, declared_fields(messages)))
     return table.read()

@@ -6,13 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+STRICT = {"allowSingleQuotes": "false"}
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def is_object(value: Column) -> Column:
-    """True when the text is one JSON object (not an array, scalar, JSON null,
-    empty or truncated text)."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the text is one JSON object and nothing else (not an array,
+    scalar, JSON null, empty or truncated text, and no text after the object).
+
+    The text is read as the only element of an array, because the parser would
+    otherwise stop after the first value."""
+    element = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", STRICT)
+    return (F.size(element) == 1) & F.get(element, F.lit(0)).isNotNull() & value.rlike(r"\}\s*$")
 
 
 def text_fields(value: Column, names: list[str]) -> Column:

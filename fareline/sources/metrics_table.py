@@ -1,18 +1,23 @@
 """The metrics table: an append-only Parquet table of metric rows.
 
-Rows are partitioned by ``metric_type``, so a lookup by type reads one folder.
-Appends are idempotent per metric id: rows whose id is already stored are
-dropped by an anti-join against the stored ids (only the id and type columns
-are read, and the type lets the join prune partitions).  A newly declared
-field becomes a new column; reads merge the file schemas.
+Every batch of appended rows has a folder of its own, named by the batch.  A
+batch that is written again replaces its folder, so a replay adds nothing, and
+no append has to look at what is stored.  Rows keep the partition and offset of
+their message; reading keeps, for each metric id, the copy with the lowest.  A
+newly declared field becomes a new column; reads merge the file schemas.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.schemas import METRIC_COLUMNS
+from fareline.streaming.sinks import read_batches, write_batch
+
+DELIVERY = ["partition", "offset"]
 
 
 class MetricsTable:
@@ -20,25 +25,20 @@ class MetricsTable:
         self.spark = spark
         self.path = path
 
-    def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except AnalysisException:
-            return False
-
-    def read(self) -> DataFrame:
-        """The stored rows, the base columns first, then any added columns."""
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.path)
-        extra = [c for c in df.columns if c not in METRIC_COLUMNS]
-        return df.select(*METRIC_COLUMNS, *extra)
-
-    def append(self, rows: DataFrame) -> None:
-        """Append rows whose metric id is not stored yet; creates the table if absent.
-
-        ``rows`` must hold one row per metric id.
-        """
-        if self.exists():
-            stored = self.spark.read.parquet(self.path).select("metric_type", "metric_id")
-            rows = rows.join(stored, ["metric_type", "metric_id"], "left_anti")
-        rows.write.mode("append").partitionBy("metric_type").parquet(self.path)
+    def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
+        """Append rows under the name ``batch``, replacing an earlier attempt of the
+        same batch; without a name they are always added.  Rows without a
+        partition and offset count as delivered before all others."""
+        missing = {c: F.lit(None).cast("bigint") for c in DELIVERY if c not in rows.columns}
+        write_batch(rows.withColumns(missing) if missing else rows, self.path, batch if batch is not None else uuid.uuid4().hex)
+
+    def read(self) -> DataFrame | None:
+        """One row per metric id, the base columns first, then any added ones; None before the first append."""
+        stored = read_batches(self.spark, self.path, merge_schema=True)
+        if stored is None:
+            return None
+        extra = [c for c in stored.columns if c not in (*METRIC_COLUMNS, *DELIVERY, "batch_id")]
+        values = [c for c in (*METRIC_COLUMNS, *extra) if c != "metric_id"]
+        first = F.min(F.struct(*DELIVERY, *values)).alias("first")
+        rows = stored.groupBy("metric_id").agg(first).select("metric_id", *[F.col("first")[c].alias(c) for c in values])
+        return rows.select(*METRIC_COLUMNS, *extra)

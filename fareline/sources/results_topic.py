@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.sources.json_fields import is_object
 
 # Declared envelope fields and their sink types, in payload order.
 ENVELOPE_FIELDS = [
@@ -29,18 +30,39 @@ TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 PAYLOAD = T.StructType(
     [
-        T.StructField("metricid", T.StringType()),
-        T.StructField("metrictype", T.StringType()),
+        T.StructField("metricid", T.VariantType()),
+        T.StructField("metrictype", T.VariantType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("timestamp", T.StringType()),
         T.StructField("routeid", T.LongType()),
         T.StructField("transporttype", T.StringType()),
         T.StructField("operatorname", T.StringType()),
         T.StructField("passengername", T.StringType()),
-        T.StructField("unit", T.StringType()),
     ]
 )
-ENVELOPE = T.StructType([T.StructField("payload", PAYLOAD)])
+
+#: Spark types of the types that envelopes declare; any other is kept as text.
+DECLARED_TYPES = {
+    "boolean": "boolean", "int8": "int", "int16": "int", "int32": "int", "int64": "bigint", "float": "double", "double": "double",
+}
+#: Fields beyond the base ones that every metrics table has.
+KNOWN_EXTRA = {"unit": "string"}
+
+
+def declared_fields(messages: DataFrame) -> dict[str, str]:
+    """Fields beyond the base ones that the envelopes' schemas declare, with their Spark types."""
+    declared = F.from_json("value", "schema struct<fields:array<struct<field:string,type:string>>>")["schema"]["fields"]
+    rows = (
+        messages.select(F.explode(declared).alias("f"))
+        .where(F.col("f.field").isNotNull() & ~F.col("f.field").isin([name for name, _ in ENVELOPE_FIELDS]))
+        .groupBy("f.field").agg(F.min("f.type").alias("type"))
+    )
+    return KNOWN_EXTRA | {r["field"]: DECLARED_TYPES.get(r["type"], "string") for r in rows.collect()}
+
+
+def _text(value):
+    """The text of a JSON value that is a text, else NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def _schema_literal():
@@ -73,18 +95,22 @@ def encode_metric_envelopes(metrics: DataFrame) -> DataFrame:
     return metrics.select("metric_id", F.lit(None).cast("string").alias("key"), value.alias("value"))
 
 
-def decode_metric_envelopes(messages: DataFrame) -> DataFrame:
+def decode_metric_envelopes(messages: DataFrame, extra: dict[str, str] = KNOWN_EXTRA) -> DataFrame:
     """Typed metric rows from the envelopes of a mixed results topic, one per
     accepted message (redelivered copies included), with partition and offset.
+    ``extra`` names further payload fields to read, with their types.
 
     One parse binds ``payload`` straight to the typed payload schema; raw
     numbers, arrays, other objects and truncated text leave it NULL."""
-    p = messages.withColumn("_p", F.from_json(F.col("value"), ENVELOPE)["payload"])
+    payload = T.StructType([*PAYLOAD.fields, *[T.StructField(name, T.StringType()) for name in extra]])
+    envelope = T.StructType([T.StructField("payload", payload)])
+    p = messages.where(is_object(F.col("value"))).withColumn("_p", F.from_json("value", envelope)["payload"])
+    p = p.withColumns({"_id": _text(F.col("_p.metricid")), "_type": _text(F.col("_p.metrictype"))})
     ts_text = F.col("_p.timestamp")
     ok = (
         F.col("_p").isNotNull()
-        & F.col("_p.metricid").isNotNull()
-        & F.col("_p.metrictype").isNotNull()
+        & F.col("_id").isNotNull()
+        & F.col("_type").isNotNull()
         & F.col("_p.value").isNotNull()
         & F.coalesce(ts_text.rlike(TIME_TEXT), F.lit(False))
     )
@@ -92,24 +118,17 @@ def decode_metric_envelopes(messages: DataFrame) -> DataFrame:
     return (
         p.where(ok)
         .select(
-            F.col("_p.metricid").alias("metric_id"),
-            F.col("_p.metrictype").alias("metric_type"),
+            F.col("_id").alias("metric_id"),
+            F.col("_type").alias("metric_type"),
             F.col("_p.value").alias("value"),
             ts.alias("ts"),
             F.col("_p.routeid").alias("route_id"),
             F.col("_p.transporttype").alias("transport_type"),
             F.col("_p.operatorname").alias("operator_name"),
             F.col("_p.passengername").alias("passenger_name"),
-            F.col("_p.unit").alias("unit"),
+            *[F.col("_p")[name].try_cast(kind).alias(name) for name, kind in extra.items()],
             "partition",
             "offset",
         )
         .where(F.col("ts").isNotNull())
     )
-
-
-def first_delivery(decoded: DataFrame) -> DataFrame:
-    """One row per metric id: the copy with the lowest (partition, offset)."""
-    cols = [c for c in decoded.columns if c not in ("metric_id", "partition", "offset")]
-    first = F.min(F.struct("partition", "offset", *cols)).alias("first")
-    return decoded.groupBy("metric_id").agg(first).select("metric_id", *[F.col(f"first.{c}").alias(c) for c in cols])

@@ -7,7 +7,8 @@ job again with the same ``folder`` resumes from the checkpoint: input already
 committed is not read again, and a batch replayed after a failure overwrites
 its own output.  The default trigger processes what is available and stops;
 pass ``trigger={"processingTime": "1 second"}`` and ``wait=False`` to keep it
-running.
+running.  The result is then what its sink holds so far, empty at first; the
+running queries, named by their folders, are in ``spark.streams.active``.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from fareline.plans.routes import matched, trips_with_route_state
 from fareline.session import run_folder
 from fareline.sources import route_topic, trip_topic
 from fareline.sources.metrics_table import MetricsTable
-from fareline.sources.results_topic import decode_metric_envelopes, first_delivery
+from fareline.sources.results_topic import declared_fields, decode_metric_envelopes
 from fareline.streaming import queries as Q
 from fareline.streaming.sinks import BATCH, changelog_writer, latest_per_key, read_batches, write_batch
 from fareline.streaming.staged import StagedRecompute, merge_kinds
@@ -41,7 +42,7 @@ def _start(df: DataFrame, folder: str, mode: str, sink: Callable | str, trigger:
         writer = writer.foreachBatch(sink)
     else:
         writer = writer.format("parquet").option("path", sink)
-    query = writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    query = writer.queryName(folder.rstrip("/")).trigger(**(trigger or DEFAULT_TRIGGER)).start()
     if wait:
         query.awaitTermination()
     return query
@@ -51,6 +52,10 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFra
     return df if df is not None else spark.createDataFrame([], schema)
 
 
+def _no_rows(spark: SparkSession, table: str) -> DataFrame:
+    return spark.createDataFrame([], tables.SCHEMAS[table])
+
+
 def _folder(spark: SparkSession, name: str, folder: str | None) -> str:
     return folder or run_folder(spark, name)
 
@@ -270,7 +275,8 @@ def stream_occupancy_per_trip(spark: SparkSession, tables_dir: str, folder: str
     """Occupancy of each trip as it arrives, appended exactly once by the file sink."""
     folder = _folder(spark, "stream_occupancy_per_trip", folder)
     _start(Q.occupancy_per_trip(_trips(spark, tables_dir, max_files)), folder, "append", f"{folder}/out", trigger, wait)
-    return spark.read.parquet(f"{folder}/out")
+    schema = Q.occupancy_per_trip(_no_rows(spark, tables.TRIPS)).schema
+    return _or_empty(spark, read_batches(spark, f"{folder}/out"), schema)
 
 
 def _decode_writer(folder: str, decode: Callable, reject: Callable):
@@ -286,7 +292,8 @@ def stream_decode_trips(spark: SparkSession, tables_dir: str, folder: str | None
     folder = _folder(spark, "stream_decode_trips", folder)
     messages = tables.read_stream(spark, tables_dir, tables.TRIP_MESSAGES, max_files)
     _start(messages, folder, "append", _decode_writer(folder, trip_topic.decoded_trips, trip_topic.rejected_trip_messages), trigger, wait)
-    return spark.read.parquet(f"{folder}/decoded").drop(BATCH)
+    schema = trip_topic.decoded_trips(_no_rows(spark, tables.TRIP_MESSAGES)).schema
+    return _or_empty(spark, read_batches(spark, f"{folder}/decoded"), schema).drop(BATCH)
 
 
 def stream_decode_routes(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
@@ -294,7 +301,8 @@ def stream_decode_routes(spark: SparkSession, tables_dir: str, folder: str | Non
     folder = _folder(spark, "stream_decode_routes", folder)
     messages = tables.read_stream(spark, tables_dir, tables.ROUTE_MESSAGES, max_files)
     _start(messages, folder, "append", _decode_writer(folder, route_topic.decoded_routes, route_topic.rejected_route_messages), trigger, wait)
-    return spark.read.parquet(f"{folder}/decoded").drop(BATCH)
+    schema = route_topic.decoded_routes(_no_rows(spark, tables.ROUTE_MESSAGES)).schema
+    return _or_empty(spark, read_batches(spark, f"{folder}/decoded"), schema).drop(BATCH)
 
 
 def stream_metrics_table_sink(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
@@ -303,14 +311,12 @@ def stream_metrics_table_sink(spark: SparkSession, tables_dir: str, folder: str
     table = MetricsTable(spark, f"{folder}/metrics")
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        table.append(first_delivery(decode_metric_envelopes(batch_df)))
+        table.append(decode_metric_envelopes(batch_df, declared_fields(batch_df)), batch_id)
 
     messages = tables.read_stream(spark, tables_dir, tables.RESULT_MESSAGES, max_files)
     _start(messages, folder, "append", write, trigger, wait)
-    if not table.exists():
-        return spark.createDataFrame([], "metric_id string, metric_type string, value double, ts timestamp, route_id bigint, "
-                                         "transport_type string, operator_name string, passenger_name string, unit string")
-    return table.read()
+    return _or_empty(spark, table.read(), "metric_id string, metric_type string, value double, ts timestamp, route_id bigint, "
+                                          "transport_type string, operator_name string, passenger_name string, unit string")
 
 
 # Order-dependent values recomputed per touched key ------------------------------------------------------------------

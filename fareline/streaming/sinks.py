@@ -19,11 +19,11 @@ BATCH = "batch_id"
 PRESENT = "_present"
 
 
-def batch_folder(path: str, batch_id: int) -> str:
+def batch_folder(path: str, batch_id: int | str) -> str:
     return f"{path}/{BATCH}={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int | str) -> None:
     """Write one micro-batch's rows, replacing any earlier attempt of the same batch."""
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
@@ -37,12 +37,14 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
     """Every batch's rows with their ``batch_id``; None before the first batch."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.option("mergeSchema", merge_schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND" or "Unable to infer schema" in str(error):
+            return None  # no folder yet, or one without files
+        raise
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:

@@ -22,6 +22,9 @@ RESULT_MESSAGES = "result_messages"
 METRIC_STORE = "metric_store"
 ROUTE_REQUESTS = "route_requests"
 
+#: Files that a micro-batch reads at most unless the caller says otherwise.
+MAX_FILES_PER_TRIGGER = 1000
+
 SCHEMAS = {
     TRIPS: schemas.TRIP,
     ROUTES: schemas.ROUTE,
@@ -51,12 +54,16 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of one named table: new files of that name become new micro-batches."""
+    """Streaming read of one named table: new files become new micro-batches.
+
+    The table may be one file, a folder of part files (both ``<name>.parquet``) or
+    several of either (``<name>-*.parquet``).  A micro-batch takes at most
+    ``max_files_per_trigger`` files, so a backlog is worked off in bounded steps.
+    """
     use_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return bind(reader.parquet(tables_dir), SCHEMAS[name])
+    files = str(max_files_per_trigger or MAX_FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files)
+    return bind(reader.parquet(f"{tables_dir.rstrip('/')}/{{{name},{name}-*}}.parquet"), SCHEMAS[name])
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def test_metrics_table_appends_each_id_once(spark, odd_dir):
     assert_same_frames(first, rows)
     again = store.metrics_table_roundtrip(spark, rows, path)
     assert again.count() == rows.count()
-    assert MetricsTable(spark, path).exists()
+    assert MetricsTable(spark, f"{path}-none").read() is None
 
 
 def test_results_sink_is_idempotent(spark, odd_dir):
