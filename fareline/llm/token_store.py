@@ -136,8 +136,13 @@ class WordIds(dict):
         self.whole = Tokenizer.from_str(definition)
         self.model = Tokenizer(self.whole.model)
         self.forms = letter_forms(self.whole)
+        self.ignores_case = self.forms.get(ord("A"), "A") == self.forms.get(ord("a"))
         self.letters = re.compile(f"[{''.join(map(chr, self.forms)) or 'a^'}]+")
 
+    def of(self, text: bytes) -> bytes:
+        """The ids of a whole text."""
+        return b"".join(map(self.__getitem__, (text.lower() if self.ignores_case else text).split()))
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
@@ -173,7 +178,7 @@ def tokenize(docs: DataFrame, definition: str, dtype: str, end_id: int, id_col:
         end = array(dtype, [end_id]).tobytes()
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
-            ids = [b"".join(map(known.__getitem__, (t.as_py() or b"").split())) + end for t in texts]
+            ids = [known.of(t.as_py() or b"") + end for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
