@@ -39,6 +39,11 @@ def bucket_seconds_for(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BUCKET_SECONDS
 
 
+def time_bucket(ts: Column, seconds: int) -> Column:
+    """The number of the ``seconds`` wide bucket, counted from the epoch, that holds ``ts``."""
+    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: output column, kind (sum, min or max) and input."""
@@ -95,7 +100,7 @@ def running(
         if a.kind not in _AGG:
             raise ValueError(f"unknown running aggregate kind {a.kind!r}")
     bucket_seconds = bucket_seconds or bucket_seconds_for(df)
-    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    bucket = time_bucket(F.col(time_col), bucket_seconds)
     columns = df.columns
     staged = df.select("*", bucket.alias(BUCKET), *[a.value.alias(f"_v_{a.name}") for a in aggs])
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fareline import schemas as S
 from fareline.plans import history, metrics
 from fareline.plans.routes import trips_with_route_state
+from fareline.plans.segments import route_events, route_segments
 
 
 def metric_id(*parts: Column) -> Column:
@@ -106,15 +107,13 @@ def all_metrics(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     trips_as_of = trips.agg(F.max("ts")).scalar()
     routes_as_of = route_log.agg(F.max("ts")).scalar()
     both_as_of = F.greatest(trips_as_of, routes_as_of)
-    state = trips_with_route_state(
-        trips, route_log, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"]
-    )
+    segments = route_segments(route_events(trips, route_log))
 
     def rows(df, metric_type, value, as_of, seq=F.lit(0), **dims):
         return metric_rows(df, metric_type, value, kind="final", ts=as_of, seq=seq, **dims)
 
     frames = [
-        rows(metrics.total_passengers_per_route(trips, route_log, state), S.TOTAL_PASSENGERS_PER_ROUTE, "total_passengers",
+        rows(metrics.total_passengers_per_route(trips, route_log, segments), S.TOTAL_PASSENGERS_PER_ROUTE, "total_passengers",
              both_as_of, route_id="route_id", transport_type="transport_type"),
         rows(metrics.available_seats_per_route(route_log), S.AVAILABLE_SEATS_PER_ROUTE, "capacity", routes_as_of,
              route_id="route_id", transport_type="transport_type"),
@@ -129,7 +128,7 @@ def all_metrics(trips: DataFrame, route_log: DataFrame) -> DataFrame:
              trips_as_of, transport_type="transport_type"),
         rows(metrics.transport_type_with_max_passengers(trips), S.TYPE_WITH_MAX_PASSENGERS, "peak_passengers",
              trips_as_of, transport_type="transport_type"),
-        rows(metrics.least_occupied_route_per_transport_type(trips, route_log, state), S.LEAST_OCCUPIED_ROUTE_PER_TYPE,
+        rows(metrics.least_occupied_route_per_transport_type(trips, route_log, segments), S.LEAST_OCCUPIED_ROUTE_PER_TYPE,
              "occupancy_percentage", both_as_of, route_id="route_id", transport_type="transport_type"),
         rows(metrics.operator_with_max_occupancy(trips), S.OPERATOR_WITH_MAX_OCCUPANCY, "max_occupancy", trips_as_of,
              passenger_name="operator_label"),

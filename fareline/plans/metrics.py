@@ -12,39 +12,28 @@ struct orderings inside ``min``/``max`` instead of sorts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions import guarded_occupancy, hour_start, occupancy, rounded_occupancy
-from fareline.operators.scan import running, running_sum
-from fareline.plans.routes import latest_per_route, matched, trips_with_route_state
+from fareline.operators.scan import bucket_seconds_for, running, running_sum, time_bucket
+from fareline.plans.routes import latest_per_route
+from fareline.plans.segments import BUCKET, matched_segments, route_events, route_segments
 
 
-def total_passengers_per_route(trips: DataFrame, route_log: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """Per route: the running passenger total at its last trip that found the
+def total_passengers_per_route(trips: DataFrame, route_log: DataFrame, segments: DataFrame | None = None) -> DataFrame:
+    """Per route: the passenger total up to its last trip that found the
     route, with that route row's type.  Trips before the route existed count;
     trips after the last match do not; routes never matched give no row.
 
-    The last match L is found from the as-of lookup; the total is then a plain
-    filtered sum of the route's trips up to L, so no per-row total is needed.
-    ``state`` may pass in an as-of lookup (with the route type) to share it.
+    The last match is the last trip of its segment, so the running total over
+    whole segments is the answer.  ``segments`` may pass in ``route_segments``
+    of the same input to share it.
     """
-    keyed = trips.where(F.col("route_id").isNotNull())
-    st = state if state is not None else trips_with_route_state(keyed, route_log, trip_columns=[], route_fields=["transport_type"])
-    last_match = (
-        st.where(matched())
-        .groupBy("route_id")
-        .agg(F.max(F.struct("ts", "seq", F.col("route.transport_type").alias("transport_type"))).alias("last"))
-    )
-    return (
-        keyed.select("route_id", "ts", "seq", "current_passengers")
-        .join(last_match, "route_id")
-        .where(F.struct("ts", "seq") <= F.struct(F.col("last.ts"), F.col("last.seq")))
-        .groupBy("route_id")
-        .agg(
-            F.first(F.col("last.transport_type")).alias("transport_type"),
-            F.sum("current_passengers").cast("long").alias("total_passengers"),
-        )
+    st = matched_segments(segments if segments is not None else route_segments(route_events(trips, route_log)))
+    last = F.max(F.struct(BUCKET, "route", "total_passengers")).alias("last")
+    return st.groupBy("route_id").agg(last).select(
+        "route_id", F.col("last.route.transport_type").alias("transport_type"), F.col("last.total_passengers").alias("total_passengers")
     )
 
 
@@ -131,28 +120,49 @@ def transport_type_running_sums(trips: DataFrame) -> DataFrame:
     )
 
 
-def transport_type_with_max_passengers(trips: DataFrame) -> DataFrame:
-    """For each type, the peak of its running passenger sum.  Types are not
-    compared with each other: the metric keys its second stage by type."""
+def type_buckets(trips: DataFrame, seconds: int | None = None) -> DataFrame:
+    """Per trip type and time bucket: the passengers, and the peak of their running sum in the bucket."""
+    bucket = time_bucket(F.col("ts"), seconds or bucket_seconds_for(trips))
+    typed = trips.where(F.col("transport_type").isNotNull()).select(
+        "transport_type", bucket.alias(BUCKET), "ts", "seq", F.col("current_passengers").cast("long").alias("p")
+    )
+    so_far = Window.partitionBy("transport_type", BUCKET).orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        typed.withColumn("running", F.sum("p").over(so_far))
+        .groupBy("transport_type", BUCKET)
+        .agg(F.sum("p").alias("passengers"), F.max("running").alias("peak"))
+    )
+
+
+def peak_per_type(buckets: DataFrame) -> DataFrame:
+    """The peak of each type's running passenger sum, from its ``type_buckets`` chained in time order."""
+    before = Window.partitionBy("transport_type").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.coalesce(F.sum("passengers").over(before), F.lit(0).cast("long"))
     return (
-        transport_type_running_sums(trips)
+        buckets.select("transport_type", (carry + F.col("peak")).alias("peak"))
         .groupBy("transport_type")
-        .agg(F.max("running_passengers").alias("peak_passengers"))
+        .agg(F.max("peak").alias("peak_passengers"))
     )
 
 
-def least_occupied_route_per_transport_type(trips: DataFrame, route_log: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def transport_type_with_max_passengers(trips: DataFrame) -> DataFrame:
+    """For each type, the peak of its running passenger sum.  Types are not
+    compared with each other: the metric keys its second stage by type."""
+    return peak_per_type(type_buckets(trips))
+
+
+def least_occupied_route_per_transport_type(
+    trips: DataFrame, route_log: DataFrame, segments: DataFrame | None = None
+) -> DataFrame:
     """Per type of the matched route row, the route of the emptiest matched
     trip ever (occupancy from the trip's own capacity), earliest on ties.
-    Trips without seats have no occupancy and are left out."""
-    st = state if state is not None else trips_with_route_state(
-        trips, route_log, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"]
-    )
-    part = st.where(matched() & (F.col("capacity") > 0) & F.col("route.transport_type").isNotNull())
-    best = F.min(F.struct(occupancy().alias("occ"), "ts", "seq", "route_id")).alias("best")
+    Trips without seats have no occupancy and are left out.  ``segments`` may
+    pass in ``route_segments`` of the same input to share it."""
+    st = matched_segments(segments if segments is not None else route_segments(route_events(trips, route_log)))
     return (
-        part.groupBy(F.col("route.transport_type").alias("transport_type"))
-        .agg(best)
+        st.where(F.col("emptiest").isNotNull() & F.col("route.transport_type").isNotNull())
+        .groupBy(F.col("route.transport_type").alias("transport_type"))
+        .agg(F.min("emptiest").alias("best"))
         .select("transport_type", F.col("best.route_id").alias("route_id"), F.col("best.occ").alias("occupancy_percentage"))
     )
 
@@ -250,12 +260,25 @@ def hourly_occupancy_running_sums(trips: DataFrame, with_step: bool = False) ->
     return running(typed, keys=["transport_type", "window_start"], order=["ts", "seq"], aggs=aggs)
 
 
+def lowest_occupancy_sums(trips: DataFrame) -> DataFrame:
+    """Per trip type and clock hour, the lowest running occupancy sum and the first trip that reached it."""
+    low = F.min(F.struct("occupancy_sum", "ts", "seq", "transport_type", "window_start")).alias("low")
+    return hourly_occupancy_running_sums(trips).groupBy("transport_type", "window_start").agg(low)
+
+
+def lowest_of_all(lows: DataFrame) -> DataFrame:
+    """The lowest of ``lowest_occupancy_sums``, earliest on ties; no row without input."""
+    return (
+        lows.agg(F.min("low").alias("best"))
+        .where(F.col("best").isNotNull())
+        .select("best.transport_type", "best.window_start", "best.occupancy_sum")
+    )
+
+
 def least_occupied_transport_type_last_hour(trips: DataFrame) -> DataFrame:
     """The lowest running occupancy sum reached by any (type, clock hour) at
     any step, earliest on ties.  Percentages are added, not averaged."""
-    sums = hourly_occupancy_running_sums(trips)
-    best = F.min(F.struct("occupancy_sum", "ts", "seq", "transport_type", "window_start")).alias("best")
-    return sums.agg(best).where(F.col("best").isNotNull()).select("best.transport_type", "best.window_start", "best.occupancy_sum")
+    return lowest_of_all(lowest_occupancy_sums(trips))
 
 
 def max_occupancy_per_operator(trips: DataFrame) -> DataFrame:
