@@ -113,7 +113,7 @@ def all_metrics(trips: DataFrame, route_log: DataFrame) -> DataFrame:
         return metric_rows(df, metric_type, value, kind="final", ts=as_of, seq=seq, **dims)
 
     frames = [
-        rows(metrics.total_passengers_per_route(trips, route_log, segments), S.TOTAL_PASSENGERS_PER_ROUTE, "total_passengers",
+        rows(metrics.route_totals(segments), S.TOTAL_PASSENGERS_PER_ROUTE, "total_passengers",
              both_as_of, route_id="route_id", transport_type="transport_type"),
         rows(metrics.available_seats_per_route(route_log), S.AVAILABLE_SEATS_PER_ROUTE, "capacity", routes_as_of,
              route_id="route_id", transport_type="transport_type"),
@@ -128,7 +128,7 @@ def all_metrics(trips: DataFrame, route_log: DataFrame) -> DataFrame:
              trips_as_of, transport_type="transport_type"),
         rows(metrics.transport_type_with_max_passengers(trips), S.TYPE_WITH_MAX_PASSENGERS, "peak_passengers",
              trips_as_of, transport_type="transport_type"),
-        rows(metrics.least_occupied_route_per_transport_type(trips, route_log, segments), S.LEAST_OCCUPIED_ROUTE_PER_TYPE,
+        rows(metrics.least_occupied_routes(segments), S.LEAST_OCCUPIED_ROUTE_PER_TYPE,
              "occupancy_percentage", both_as_of, route_id="route_id", transport_type="transport_type"),
         rows(metrics.operator_with_max_occupancy(trips), S.OPERATOR_WITH_MAX_OCCUPANCY, "max_occupancy", trips_as_of,
              passenger_name="operator_label"),

@@ -21,18 +21,19 @@ from fareline.plans.routes import latest_per_route
 from fareline.plans.segments import BUCKET, matched_segments, route_events, route_segments
 
 
-def total_passengers_per_route(trips: DataFrame, route_log: DataFrame, segments: DataFrame | None = None) -> DataFrame:
+def total_passengers_per_route(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """Per route: the passenger total up to its last trip that found the
     route, with that route row's type.  Trips before the route existed count;
     trips after the last match do not; routes never matched give no row.
-
-    The last match is the last trip of its segment, so the running total over
-    whole segments is the answer.  ``segments`` may pass in ``route_segments``
-    of the same input to share it.
     """
-    st = matched_segments(segments if segments is not None else route_segments(route_events(trips, route_log)))
+    return route_totals(route_segments(route_events(trips, route_log)))
+
+
+def route_totals(segments: DataFrame) -> DataFrame:
+    """``total_passengers_per_route`` from ``route_segments``: the last match is the
+    last trip of its segment, so the running total over whole segments is the answer."""
     last = F.max(F.struct(BUCKET, "route", "total_passengers")).alias("last")
-    return st.groupBy("route_id").agg(last).select(
+    return matched_segments(segments).groupBy("route_id").agg(last).select(
         "route_id", F.col("last.route.transport_type").alias("transport_type"), F.col("last.total_passengers").alias("total_passengers")
     )
 
@@ -151,16 +152,18 @@ def transport_type_with_max_passengers(trips: DataFrame) -> DataFrame:
     return peak_per_type(type_buckets(trips))
 
 
-def least_occupied_route_per_transport_type(
-    trips: DataFrame, route_log: DataFrame, segments: DataFrame | None = None
-) -> DataFrame:
+def least_occupied_route_per_transport_type(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """Per type of the matched route row, the route of the emptiest matched
     trip ever (occupancy from the trip's own capacity), earliest on ties.
-    Trips without seats have no occupancy and are left out.  ``segments`` may
-    pass in ``route_segments`` of the same input to share it."""
-    st = matched_segments(segments if segments is not None else route_segments(route_events(trips, route_log)))
+    Trips without seats have no occupancy and are left out."""
+    return least_occupied_routes(route_segments(route_events(trips, route_log)))
+
+
+def least_occupied_routes(segments: DataFrame) -> DataFrame:
+    """``least_occupied_route_per_transport_type`` from ``route_segments``."""
     return (
-        st.where(F.col("emptiest").isNotNull() & F.col("route.transport_type").isNotNull())
+        matched_segments(segments)
+        .where(F.col("emptiest").isNotNull() & F.col("route.transport_type").isNotNull())
         .groupBy(F.col("route.transport_type").alias("transport_type"))
         .agg(F.min("emptiest").alias("best"))
         .select("transport_type", F.col("best.route_id").alias("route_id"), F.col("best.occ").alias("occupancy_percentage"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.operators.asof import asof
@@ -128,6 +128,18 @@ def route_update_feed(route_log: DataFrame) -> DataFrame:
     )
 
 
+def route_changes(route_log: DataFrame, keys: list[str]) -> DataFrame:
+    """The log without rows that repeat the row before them within the same ``keys``.
+
+    ``route_update_feed`` of the rest is that of the whole log.
+    """
+    before = Window.partitionBy(*keys).orderBy("ts", "seq")
+    same = F.lit(True)
+    for c in ("deleted", *ROUTE_ATTRIBUTES):
+        same = same & F.lag(c).over(before).eqNullSafe(F.col(c))
+    return route_log.withColumn("_repeats", same & (F.row_number().over(before) > 1)).where(~F.col("_repeats")).drop("_repeats")
+
+
 def trips_with_route_asof(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """Every trip joined to the route row in force at its time; trips with no
     such row (unknown route, not yet recorded, or deleted) are dropped.

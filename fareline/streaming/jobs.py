@@ -17,24 +17,28 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fareline import schemas as S
 from fareline import tables
-from fareline.functions import occupancy
+from fareline.operators.scan import time_bucket
 from fareline.plans import metric_rows, metrics, routes
-from fareline.plans.routes import matched, trips_with_route_state
+from fareline.plans.segments import BUCKET, route_events, route_segments
 from fareline.session import run_folder
 from fareline.sources import route_topic, trip_topic
 from fareline.sources.metrics_table import MetricsTable
-from fareline.sources.results_topic import declared_fields, decode_metric_envelopes
+from fareline.sources.results_topic import declared_fields, decode_metric_envelopes, encode_metric_envelopes
 from fareline.streaming import queries as Q
-from fareline.streaming.sinks import BATCH, changelog_writer, latest_per_key, read_batches, write_batch
-from fareline.streaming.staged import StagedRecompute, merge_kinds
+from fareline.streaming.hourly import HOUR_SECONDS, HourlySummary
+from fareline.streaming.sinks import BATCH, batch_folder, changelog_writer, latest_per_key, read_batches, write_batch
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
+METRICS_TABLE = (
+    "metric_id string, metric_type string, value double, ts timestamp, route_id bigint, "
+    "transport_type string, operator_name string, passenger_name string, unit string"
+)
+
 
 def _start(df: DataFrame, folder: str, mode: str, sink: Callable | str, trigger: dict | None, wait: bool):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
@@ -73,7 +77,7 @@ def _routes(spark, tables_dir, max_files):
 
 def _latest_routes(spark, tables_dir, name, folder, trigger, wait, max_files) -> DataFrame | None:
     folder = _folder(spark, name, folder)
-    _start(Q.latest_route_rows(_routes(spark, tables_dir, max_files)), folder, "update", changelog_writer(f"{folder}/changelog"), trigger, wait)
+    _start(Q.latest_route_rows(_routes(spark, tables_dir, max_files)), folder, "update", changelog_writer(spark, f"{folder}/changelog", ["route_id"]), trigger, wait)
     return latest_per_key(spark, f"{folder}/changelog", ["route_id"])
 
 
@@ -106,7 +110,7 @@ def stream_current_routes(spark: SparkSession, tables_dir: str, folder: str | No
 
 def _keyed(spark, name, folder, stream_df, keys, trigger, wait, schema):
     folder = _folder(spark, name, folder)
-    _start(stream_df, folder, "update", changelog_writer(f"{folder}/changelog"), trigger, wait)
+    _start(stream_df, folder, "update", changelog_writer(spark, f"{folder}/changelog", keys), trigger, wait)
     return _or_empty(spark, latest_per_key(spark, f"{folder}/changelog", keys), schema)
 
 
@@ -172,12 +176,8 @@ def leader_writer(spark: SparkSession, folder: str, rank: Callable[[DataFrame],
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         cols = batch_df.columns
-        stored = read_batches(spark, leader_path)
-        candidates = batch_df
-        if stored is not None:
-            last = stored.where(F.col(BATCH) < batch_id)
-            prev = last.where(F.col(BATCH) == last.agg(F.max(BATCH)).scalar()).select(*cols)
-            candidates = candidates.unionByName(prev)
+        stored = read_batches(spark, batch_folder(leader_path, batch_id - 1))
+        candidates = batch_df if stored is None else batch_df.unionByName(stored.select(*cols))
         ranked = F.struct(rank(candidates).alias("k"), F.struct(*[F.col(c) for c in cols]).alias("row"))
         best = candidates.agg(F.min(ranked).alias("best")).where(F.col("best").isNotNull())
         write_batch(best.select("best.row.*"), leader_path, batch_id)
@@ -218,56 +218,6 @@ def stream_most_used_transport_type(spark: SparkSession, tables_dir: str, folder
     return _or_empty(spark, _leader(spark, folder), schema).select("transport_type", "window_start", "trip_count")
 
 
-# Order-dependent values from per-bucket items -----------------------------------------------------------------------
-
-
-def _sorted_items(items: str = "items") -> F.Column:
-    return F.array_sort(F.col(items))
-
-
-def stream_transport_type_passengers(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
-    """Peak of each type's running passenger sum in record order, exact for
-    any arrival order: state holds each (type, hour bucket)'s items; reading
-    chains the buckets in time order."""
-    buckets = _keyed(spark, "stream_transport_type_passengers", folder, Q.type_bucket_items(_trips(spark, tables_dir, max_files)),
-                     ["transport_type", "bucket"], trigger, wait,
-                     "transport_type string, bucket bigint, items array<struct<ts:timestamp,seq:bigint,v:bigint>>")
-    init = F.struct(F.lit(0).cast("long").alias("s"), F.lit(None).cast("long").alias("peak"))
-    local = buckets.select(
-        "transport_type",
-        "bucket",
-        F.aggregate(
-            _sorted_items(),
-            init,
-            lambda acc, x: F.struct((acc["s"] + x["v"]).alias("s"), F.greatest(acc["peak"], acc["s"] + x["v"]).alias("peak")),
-        ).alias("b"),
-    )
-    before = Window.partitionBy("transport_type").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    chained = local.withColumn("carry", F.coalesce(F.sum("b.s").over(before), F.lit(0).cast("long")))
-    return chained.groupBy("transport_type").agg(F.max(F.col("carry") + F.col("b.peak")).alias("peak_passengers"))
-
-
-def stream_least_occupied_transport_type(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
-    """Lowest running occupancy sum of any (type, clock hour), earliest on
-    ties; an hour's items are kept until stream time passes it by 23 hours."""
-    pairs = _keyed(spark, "stream_least_occupied_transport_type", folder, Q.hourly_occupancy_items(_trips(spark, tables_dir, max_files)),
-                   ["window_start", "transport_type"], trigger, wait,
-                   "window_start timestamp, transport_type string, items array<struct<ts:timestamp,seq:bigint,v:double>>")
-    low_t = "struct<s:double,ts:timestamp,seq:bigint>"
-    init = F.struct(F.lit(0.0).alias("s"), F.lit(None).cast(low_t).alias("low"))
-
-    def step(acc, x):
-        s = acc["s"] + x["v"]
-        cand = F.struct(s.alias("s"), x["ts"].alias("ts"), x["seq"].alias("seq"))
-        return F.struct(s.alias("s"), F.when(acc["low"].isNull() | (s < acc["low"]["s"]), cand).otherwise(acc["low"]).alias("low"))
-
-    lows = pairs.select("window_start", "transport_type", F.aggregate(_sorted_items(), init, step)["low"].alias("low"))
-    best = F.min(F.struct(F.col("low.s").alias("s"), F.col("low.ts").alias("ts"), F.col("low.seq").alias("seq"), "transport_type", "window_start"))
-    return lows.agg(best.alias("best")).where(F.col("best").isNotNull()).select(
-        "best.transport_type", "best.window_start", F.col("best.s").alias("occupancy_sum")
-    )
-
-
 # Stateless streams ------------------------------------------------------------------------------------------------
 
 
@@ -315,74 +265,97 @@ def stream_metrics_table_sink(spark: SparkSession, tables_dir: str, folder: str
 
     messages = tables.read_stream(spark, tables_dir, tables.RESULT_MESSAGES, max_files)
     _start(messages, folder, "append", write, trigger, wait)
-    return _or_empty(spark, table.read(), "metric_id string, metric_type string, value double, ts timestamp, route_id bigint, "
-                                          "transport_type string, operator_name string, passenger_name string, unit string")
+    return _or_empty(spark, table.read(), METRICS_TABLE)
 
 
-# Order-dependent values recomputed per touched key ------------------------------------------------------------------
+def stream_messages_to_metrics_table(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+    """The live path in one query: trip and route messages are decoded, summed up, and
+    published as envelopes on the results topic, from which the metrics table is filled.
 
-TRIP_STAGE = ["trip_id", "route_id", "ts", "seq", "current_passengers", "capacity"]
+    The table gets a row for every total that a micro-batch changed: passengers per
+    route id, mean passengers per trip type, and the capacity of all route records.
+    The topic is the folder ``results``, its offsets start anew with every batch id.
+    """
+    folder = _folder(spark, "stream_messages_to_metrics_table", folder)
+    table = MetricsTable(spark, f"{folder}/metrics")
 
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        write_batch(batch_df, f"{folder}/totals", batch_id)  # the state is read once
+        totals = read_batches(spark, batch_folder(f"{folder}/totals", batch_id))
+        is_mean = F.col("metric_type") == S.AVERAGE_PASSENGERS_PER_TYPE
+        value = F.when(is_mean, F.col("total") / F.col("n")).otherwise(F.col("total"))
+        rows = metric_rows.union_all([
+            metric_rows.metric_rows(totals.where(F.col("metric_type") == kind), kind, value, kind="stream", seq=F.lit(batch_id),
+                                    route_id="route_id", transport_type="transport_type")
+            for kind in (S.TOTAL_PASSENGERS_FOR_ALL_TRIPS, S.AVERAGE_PASSENGERS_PER_TYPE, S.TOTAL_SEATING_CAPACITY)
+        ])
+        messages = encode_metric_envelopes(rows).select(
+            "key", "value", F.lit(batch_id).alias("partition"), F.monotonically_increasing_id().alias("offset")
+        )
+        write_batch(messages, f"{folder}/results", batch_id)
+        table.append(decode_metric_envelopes(read_batches(spark, batch_folder(f"{folder}/results", batch_id))), batch_id)
 
-def _staged(spark, tables_dir, name, folder, keys, compute, trigger, wait, max_files, trip_cols=TRIP_STAGE, with_trips=True):
-    folder = _folder(spark, name, folder)
-    streams = {}
-    if with_trips:
-        streams["trips"] = _trips(spark, tables_dir, max_files).select(*trip_cols)
-    streams["routes"] = _routes(spark, tables_dir, max_files)
-    job = StagedRecompute(spark, folder, list(streams), {k: "route_id" for k in streams}, keys, compute)
-    _start(merge_kinds(streams), folder, "append", job, trigger, wait)
-    return job.current()
+    trips = trip_topic.as_trip_records(trip_topic.decoded_trips(tables.read_stream(spark, tables_dir, tables.TRIP_MESSAGES, max_files)))
+    log = route_topic.decoded_routes(tables.read_stream(spark, tables_dir, tables.ROUTE_MESSAGES, max_files))
+    _start(Q.running_totals(trips, log), folder, "update", write, trigger, wait)
+    return _or_empty(spark, table.read(), METRICS_TABLE)
 
 
-def _empty_trips(spark):
-    return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [
-        ("trip_id", "string"), ("route_id", "bigint"), ("ts", "timestamp"), ("seq", "bigint"),
-        ("current_passengers", "int"), ("capacity", "int")]))
+# Order-dependent values from hourly summaries -----------------------------------------------------------------------
 
 
-def stream_route_totals(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
-    """Live per-route totals joined to the route version in force, exact
-    whatever the arrival order of trips and route records."""
+def _hourly(spark, name, folder, stream, summarise, trigger, wait) -> DataFrame:
+    job = HourlySummary(spark, _folder(spark, name, folder), summarise)
+    _start(stream, job.folder, "append", job, trigger, wait)
+    current = job.current()
+    return current if current is not None else summarise(spark.createDataFrame([], stream.schema))
 
-    def compute(staged):
-        return metrics.total_passengers_per_route(staged["trips"], staged["routes"])
 
-    out = _staged(spark, tables_dir, "stream_route_totals", folder, ["route_id"], compute, trigger, wait, max_files)
-    return _or_empty(spark, out, "route_id bigint, transport_type string, total_passengers bigint")
+def _route_segments(spark, tables_dir, name, folder, trigger, wait, max_files) -> DataFrame:
+    events = route_events(_trips(spark, tables_dir, max_files), _routes(spark, tables_dir, max_files))
+    return _hourly(spark, name, folder, events, lambda e: route_segments(e, HOUR_SECONDS), trigger, wait)
 
 
-def least_occupied_per_route_and_type(trips: DataFrame, route_log: DataFrame) -> DataFrame:
-    """Per route and type of its matched route rows, the emptiest matched trip with seats."""
-    st = trips_with_route_state(trips, route_log, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"])
-    part = st.where(matched() & (F.col("capacity") > 0) & F.col("route.transport_type").isNotNull())
-    best = F.min(F.struct(occupancy().alias("occ"), "ts", "seq", "route_id")).alias("best")
-    return part.groupBy("route_id", F.col("route.transport_type").alias("transport_type")).agg(best)
+def stream_transport_type_passengers(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+    """Peak of each type's running passenger sum in record order, exact for any arrival order."""
+    trips = _trips(spark, tables_dir, max_files).select("transport_type", "ts", "seq", "current_passengers")
+    hours = _hourly(spark, "stream_transport_type_passengers", folder, trips, lambda t: metrics.type_buckets(t, HOUR_SECONDS), trigger, wait)
+    return metrics.peak_per_type(hours)
 
 
-def stream_least_occupied_route(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
-    """Emptiest matched trip's route per route type while routes keep changing."""
+def stream_least_occupied_transport_type(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+    """Lowest running occupancy sum of any (type, clock hour), earliest on ties; late trips count."""
+    trips = _trips(spark, tables_dir, max_files).select("transport_type", "ts", "seq", "capacity", "current_passengers")
+
+    def lows(records):
+        return metrics.lowest_occupancy_sums(records).withColumn(BUCKET, time_bucket(F.col("window_start"), HOUR_SECONDS))
+
+    return metrics.lowest_of_all(_hourly(spark, "stream_least_occupied_transport_type", folder, trips, lows, trigger, wait))
 
-    def compute(staged):
-        return least_occupied_per_route_and_type(staged["trips"], staged["routes"])
 
-    per_route = _staged(spark, tables_dir, "stream_least_occupied_route", folder, ["route_id"], compute, trigger, wait, max_files)
-    if per_route is None:
-        return spark.createDataFrame([], "transport_type string, route_id bigint, occupancy_percentage double")
-    return per_route.groupBy("transport_type").agg(F.min("best").alias("best")).select(
-        "transport_type", F.col("best.route_id").alias("route_id"), F.col("best.occ").alias("occupancy_percentage")
+def stream_route_totals(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+    """Live per-route totals joined to the route version in force, exact
+    whatever the arrival order of trips and route records."""
+    return metrics.route_totals(
+        _route_segments(spark, tables_dir, "stream_route_totals", folder, trigger, wait, max_files)
+    )
+
+
+def stream_least_occupied_route(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+    """Emptiest matched trip's route per route type while routes keep changing."""
+    return metrics.least_occupied_routes(
+        _route_segments(spark, tables_dir, "stream_least_occupied_route", folder, trigger, wait, max_files)
     )
 
 
 def stream_route_update_feed(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
-    """Route records that really change their route, re-derived per touched route."""
+    """Route records that really change their route, found among each hour's changes."""
 
-    def compute(staged):
-        return routes.route_update_feed(staged["routes"])
+    def changes(log):
+        return routes.route_changes(log.withColumn(BUCKET, time_bucket(F.col("ts"), HOUR_SECONDS)), ["route_id", BUCKET])
 
-    out = _staged(spark, tables_dir, "stream_route_update_feed", folder, ["route_id"], compute, trigger, wait, max_files, with_trips=False)
-    schema = "route_id bigint, seq bigint, origin string, destination string, capacity int, transport_type string, operator_name string, ts timestamp"
-    return _or_empty(spark, out, schema).select("seq", "route_id", "origin", "destination", "capacity", "transport_type", "operator_name", "ts")
+    log = _routes(spark, tables_dir, max_files).where(F.col("route_id").isNotNull())
+    return routes.route_update_feed(_hourly(spark, "stream_route_update_feed", folder, log, changes, trigger, wait).drop(BUCKET))
 
 
 def stream_input_times(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions import guarded_occupancy, occupancy, rounded_occupancy
+from fareline import schemas as S
+from fareline.functions import occupancy, rounded_occupancy
 from fareline.plans.routes import ROUTE_STATE_FIELDS
 
 LATE_DATA_DELAY = "23 hours"
-BUCKET_SECONDS = 3600
 
 
 def latest_route_rows(route_stream: DataFrame) -> DataFrame:
@@ -95,31 +95,29 @@ def hourly_counts(trip_stream: DataFrame, with_reached: bool = False) -> DataFra
     )
 
 
-def hourly_occupancy_items(trip_stream: DataFrame) -> DataFrame:
-    """Per (clock hour, type) the trips' (ts, seq, occupancy), so the lowest
-    running sum can be found in record order whatever the arrival order."""
-    return (
-        trip_stream.where(F.col("transport_type").isNotNull())
-        .withWatermark("ts", LATE_DATA_DELAY)
-        .groupBy(F.window("ts", "1 hour").alias("w"), "transport_type")
-        .agg(F.collect_list(F.struct("ts", "seq", guarded_occupancy().alias("v"))).alias("items"))
-        .select(F.col("w.start").alias("window_start"), "transport_type", "items")
+def occupancy_per_trip(trip_stream: DataFrame) -> DataFrame:
+    return trip_stream.select(
+        "trip_id", "route_id", "transport_type", "ts", "seq", rounded_occupancy().alias("occupancy_percentage")
     )
 
 
-def type_bucket_items(trip_stream: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Per (type, time bucket) the trips' (ts, seq, passengers).  A bucket's
-    items fix its sum and its local peak in record order; buckets are then
-    chained in time order when the state is read."""
-    bucket = F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    return (
-        trip_stream.where(F.col("transport_type").isNotNull())
-        .groupBy("transport_type", bucket.alias("bucket"))
-        .agg(F.collect_list(F.struct("ts", "seq", F.col("current_passengers").cast("long").alias("v"))).alias("items"))
-    )
+def running_totals(trip_stream: DataFrame, route_stream: DataFrame) -> DataFrame:
+    """Sum, count and latest record time behind the metrics that only add up, in one streaming
+    aggregate: passengers per route id, passengers per trip type, and capacity of all route records."""
 
+    def part(df, metric_type, value, route_id=F.lit(None), transport_type=F.lit(None)):
+        return df.select(
+            F.lit(metric_type).alias("metric_type"), route_id.cast("long").alias("route_id"),
+            transport_type.cast("string").alias("transport_type"), value.cast("long").alias("value"), "ts",
+        )
 
-def occupancy_per_trip(trip_stream: DataFrame) -> DataFrame:
-    return trip_stream.select(
-        "trip_id", "route_id", "transport_type", "ts", "seq", rounded_occupancy().alias("occupancy_percentage")
+    passengers = F.col("current_passengers")
+    route_id, transport_type = F.col("route_id"), F.col("transport_type")
+    parts = (
+        part(trip_stream.where(route_id.isNotNull()), S.TOTAL_PASSENGERS_FOR_ALL_TRIPS, passengers, route_id=route_id)
+        .unionByName(part(trip_stream.where(transport_type.isNotNull()), S.AVERAGE_PASSENGERS_PER_TYPE, passengers, transport_type=transport_type))
+        .unionByName(part(route_stream.where(~F.col("deleted")), S.TOTAL_SEATING_CAPACITY, F.coalesce("capacity", F.lit(0))))
+    )
+    return parts.groupBy("metric_type", "route_id", "transport_type").agg(
+        F.coalesce(F.sum("value"), F.lit(0)).alias("total"), F.count("value").alias("n"), F.max("ts").alias("ts")
     )

@@ -5,6 +5,9 @@ overwriting that folder, so a replayed batch (after a failure between the
 write and the checkpoint commit) replaces its own output instead of adding
 to it.  The current state is read back as, per key, the rows of the latest
 batch that wrote the key.
+
+Every ``FOLD_EVERY`` batches the current state is also written as one folded
+table, so that readers need it and the batches after it only.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
-PRESENT = "_present"
+FOLD_EVERY = 50
 
 
 def batch_folder(path: str, batch_id: int | str) -> str:
@@ -28,15 +31,40 @@ def write_batch(df: DataFrame, path: str, batch_id: int | str) -> None:
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+def append_to_log(df: DataFrame, path: str, batch_id: int, current: Callable[[], DataFrame | None]) -> None:
+    """Write one micro-batch's rows to a changelog; from time to time fold the log to its ``current`` rows."""
+    write_batch(df, path, batch_id)
+    if (batch_id + 1) % FOLD_EVERY == 0:
+        state = current()
+        if state is not None:
+            write_batch(state, f"{path}-folded", batch_id)
+
+
+def changelog_writer(spark: SparkSession, path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's updated rows."""
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        write_batch(batch_df, path, batch_id)
+        append_to_log(batch_df, path, batch_id, lambda: latest_per_key(spark, path, keys))
 
     return write
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """A changelog's rows with their ``batch_id``: the last folded table and the batches after it.
+
+    A folded table counts only once a later batch exists: its own batch has ended
+    by then, so the table is whole.
+    """
+    log, folded = read_batches(spark, path), read_batches(spark, f"{path}-folded")
+    if log is None or folded is None:
+        return log
+    for (at,) in folded.select(BATCH).distinct().orderBy(F.desc(BATCH)).limit(2).collect():
+        later = log.where(F.col(BATCH) > at)
+        if not later.isEmpty():
+            return folded.where(F.col(BATCH) == at).unionByName(later)
+    return log
+
+
 def read_batches(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
     """Every batch's rows with their ``batch_id``; None before the first batch."""
     try:
@@ -50,22 +78,10 @@ def read_batches(spark: SparkSession, path: str, merge_schema: bool = False) ->
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
     """Per key, the row written by the latest batch (update-mode aggregates
     write one row per changed key per batch)."""
-    df = read_batches(spark, path)
+    df = read_log(spark, path)
     if df is None:
         return None
     values = [c for c in df.columns if c not in keys and c != BATCH]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest")
     grouped = df.groupBy(*keys).agg(latest) if keys else df.agg(latest)
     return grouped.where(F.col("_latest").isNotNull()).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
-
-
-def latest_sets_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """Per key, the set of rows written by the latest batch that touched the
-    key; a batch marks a key it touched with a row whose ``_present`` is false,
-    so a key whose result became empty disappears."""
-    df = read_batches(spark, path)
-    if df is None:
-        return None
-    last = df.groupBy(*keys).agg(F.max(BATCH).alias("_last"))
-    rows = df.join(last, keys).where((F.col(BATCH) == F.col("_last")) & F.col(PRESENT))
-    return rows.drop(BATCH, "_last", PRESENT)

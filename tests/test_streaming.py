@@ -13,7 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from fareline import jobs, tables
+from fareline import schemas as S
+from fareline.plans import metrics
 from fareline.streaming import jobs as stream_jobs
+from fareline.streaming import sinks
 
 from conftest import assert_same_frames
 
@@ -53,6 +56,7 @@ SAME_AS_BATCH = [
     ("stream_max_occupancy", "operator_with_max_occupancy"),
     ("stream_passenger_with_most_trips", "passenger_with_most_trips"),
     ("stream_transport_type_passengers", "transport_type_with_max_passengers"),
+    ("stream_least_occupied_transport_type", "least_occupied_transport_type_last_hour"),
     ("stream_occupancy_per_trip", "occupancy_percentage_per_trip"),
     ("stream_route_totals", "total_passengers_per_route"),
     ("stream_least_occupied_route", "least_occupied_route_per_transport_type"),
@@ -74,6 +78,8 @@ def test_stream_equals_batch(spark, split_dir, odd_dir, stream_name, batch_name)
     ("stream_passenger_with_most_trips", "passenger_with_most_trips"),
     ("stream_average_passengers", "average_passengers_per_transport_type"),
     ("stream_transport_type_passengers", "transport_type_with_max_passengers"),
+    ("stream_least_occupied_route", "least_occupied_route_per_transport_type"),
+    ("stream_route_update_feed", "route_update_feed"),
 ])
 def test_stream_resumes_after_restart(spark, odd_dir, stream_name, batch_name):
     target = tempfile.mkdtemp(prefix="fareline-restart-")
@@ -87,6 +93,44 @@ def test_stream_resumes_after_restart(spark, odd_dir, stream_name, batch_name):
     assert_same_frames(got, getattr(jobs, batch_name)(spark, odd_dir))
 
 
+def test_busiest_type_and_hour_without_late_trips(spark, odd_dir):
+    target = tempfile.mkdtemp(prefix="fareline-in-time-")
+    trips = pq.read_table(tables.table_path(odd_dir, tables.TRIPS)).sort_by([("ts", "ascending")])
+    for i in range(PARTS):
+        path = os.path.join(target, f"{tables.TRIPS}-{i:03d}.parquet")
+        pq.write_table(trips.slice(i * len(trips) // PARTS, (i + 1) * len(trips) // PARTS - i * len(trips) // PARTS), path)
+        os.utime(path, (time.time() + i, time.time() + i))
+    got = stream_jobs.stream_most_used_transport_type(spark, target, max_files=1)
+    assert_same_frames(got, jobs.most_used_transport_type_last_hour(spark, odd_dir))
+
+
+def test_folded_log_reads_like_the_whole_log(spark, split_dir, odd_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
+    for stream, batch in [
+        (stream_jobs.stream_average_passengers, jobs.average_passengers_per_transport_type),
+        (stream_jobs.stream_route_totals, jobs.total_passengers_per_route),
+    ]:
+        folder = tempfile.mkdtemp(prefix="fareline-folded-")
+        got = stream(spark, split_dir, folder=folder, max_files=1)
+        assert any("-folded" in name for name in os.listdir(folder))
+        assert_same_frames(got, batch(spark, odd_dir))
+
+
+def test_messages_reach_the_metrics_table(spark, split_dir, odd_dir):
+    stored = stream_jobs.stream_messages_to_metrics_table(spark, split_dir, max_files=1).toPandas()
+    trips, log = jobs.decode_trips(spark, odd_dir), jobs.decode_routes(spark, odd_dir)
+    mean = stored[stored.metric_type == S.AVERAGE_PASSENGERS_PER_TYPE]
+    # a row for each change; the last one seen of each type is the mean over all messages
+    for row in metrics.average_passengers_per_transport_type(trips).collect():
+        values = mean[mean.transport_type == row.transport_type].value
+        assert row.average_passengers is None or any(abs(values - row.average_passengers) < 1e-9)
+    totals = stored[stored.metric_type == S.TOTAL_PASSENGERS_FOR_ALL_TRIPS]
+    for row in metrics.total_passengers_for_all_trips(trips).collect():
+        assert (row.total_passengers or 0) in set(totals[totals.route_id == row.route_id].value)
+    capacity = stored[stored.metric_type == S.TOTAL_SEATING_CAPACITY].value
+    assert capacity.max() == metrics.total_seating_capacity(log).first().total_capacity
+
+
 def test_hourly_late_data_within_bounds(spark, split_dir, odd_dir):
     got = stream_jobs.stream_hourly_late_data(spark, split_dir, max_files=1).toPandas()
     full = jobs.hourly_trips_by_type(spark, odd_dir).toPandas()
@@ -107,10 +151,8 @@ def test_hourly_late_data_within_bounds(spark, split_dir, odd_dir):
 def test_all_metrics_stream_agrees_with_batch(spark, split_dir, odd_dir):
     from pyspark.sql import functions as F
 
-    from fareline import schemas as S
-
-    # the two hourly metrics may drop trips more than 23 hours late, so only the others must agree exactly
-    late_tolerant = [S.MOST_USED_TYPE_LAST_HOUR, S.LEAST_OCCUPIED_TYPE_LAST_HOUR]
+    # the busiest hour may drop trips more than 23 hours late, so only the others must agree exactly
+    late_tolerant = [S.MOST_USED_TYPE_LAST_HOUR]
     cols = ["metric_type", "value", "route_id", "transport_type", "operator_name", "passenger_name"]
     got = stream_jobs.stream_all_metrics(spark, split_dir, max_files=1)
     assert got.select("metric_type").distinct().count() == 13
