@@ -3,7 +3,7 @@
 Order-free metrics are Structured Streaming aggregations kept in Spark's state
 store and written in ``update`` mode: each micro-batch emits the keys it
 changed.  Two-level metrics (a leader over an aggregate) keep the first level
-in state and merge the leader per batch (``leader_merge``), since Spark does
+in state and merge the leader per batch, since Spark does
 not run an aggregate over an aggregate in update mode.
 """
 
