@@ -10,12 +10,11 @@ and whose trailing fields are the payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions import hour_start, occupancy
+from fareline.functions import guarded_occupancy, hour_start, occupancy
 from fareline.operators.scan import running, running_max, running_min, running_sum
-from fareline.plans.metrics import hourly_occupancy_running_sums
 from fareline.plans.routes import matched, trips_with_route_state
 
 ORDER = ["ts", "seq"]
@@ -29,13 +28,10 @@ def _neg_order():
     return [(-F.unix_micros("ts")).alias("neg_ts"), (-F.col("seq")).alias("neg_seq")]
 
 
-def total_passengers_per_route_history(trips: DataFrame, route_log: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def total_passengers_per_route_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """After every matched trip, its route's running passenger total (all
-    trips of the id so far, matched or not) with the matched row's type.
-    ``state`` may pass in an as-of lookup made with totals, to share it."""
-    st = state if state is not None else trips_with_route_state(
-        trips, route_log, with_total=True, trip_columns=[], route_fields=["transport_type"]
-    )
+    trips of the id so far, matched or not) with the matched row's type."""
+    st = trips_with_route_state(trips, route_log, with_total=True, trip_columns=[], route_fields=["transport_type"])
     return st.where(matched()).select(
         "route_id",
         F.col("route.transport_type").alias("transport_type"),
@@ -45,6 +41,25 @@ def total_passengers_per_route_history(trips: DataFrame, route_log: DataFrame, s
     )
 
 
+def per_route(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+    """Every trip with a route id: its route's running total, whether a route
+    row is in force (``matched``) and that row's type.  Where it has a type and
+    the trip has seats (``ranked``), ``best`` is the emptiest such trip so far."""
+    st = trips_with_route_state(
+        trips, route_log, with_total=True, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"]
+    )
+    rows = st.select(
+        "route_id", "ts", "seq", "route_total", "capacity", "current_passengers", matched().alias("matched"),
+        F.when(matched(), F.col("route.transport_type")).alias("transport_type"),
+    )
+    rows = rows.withColumns({
+        "ranked": (F.col("capacity") > 0) & F.col("transport_type").isNotNull(),
+        "type_key": F.coalesce("transport_type", F.lit("")),
+    })
+    best = F.when(F.col("ranked"), F.struct(occupancy().alias("occ"), "ts", "seq", "route_id"))
+    return running(rows, ["type_key"], ORDER, [running_min("best", best)])
+
+
 def total_passengers_for_all_trips_history(trips: DataFrame) -> DataFrame:
     """After every trip with a route id, the running passenger total of that id."""
     keyed = trips.where(F.col("route_id").isNotNull()).select("route_id", "ts", "seq", "current_passengers")
@@ -59,41 +74,47 @@ def total_seating_capacity_history(route_log: DataFrame) -> DataFrame:
     return run.select("seq", "ts", "total_capacity")
 
 
-def total_occupancy_percentage_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
-    """After every trip or non-delete route record (route first at equal
-    time), passengers so far over capacity records so far, as a percentage,
-    from the first point where both kinds have been seen."""
-    merged = trips.select(
-        F.lit("trip").alias("kind"),
-        F.lit(1).alias("rank"),
-        "ts",
-        "seq",
-        F.col("current_passengers").cast("long").alias("p"),
-        F.lit(0).cast("long").alias("c"),
-    ).unionByName(
+def has_operator_and_seats() -> Column:
+    """True for the trips that the highest occupancy is taken over."""
+    return (F.col("kind") == "trip") & F.col("operator_name").isNotNull() & (F.col("capacity") > 0)
+
+
+def over_all_records(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+    """Every trip and non-delete route record (route first at equal time) with
+    passengers, seats and records of both kinds so far, and the highest occupancy."""
+    of_record = ["ts", "seq", "route_id", "transport_type", "operator_name", "capacity"]
+    merged = trips.select(F.lit("trip").alias("kind"), F.lit(1).alias("rank"), *of_record, "current_passengers").unionByName(
         route_log.where(~F.col("deleted")).select(
-            F.lit("route").alias("kind"),
-            F.lit(0).alias("rank"),
-            "ts",
-            "seq",
-            F.lit(0).cast("long").alias("p"),
-            F.coalesce("capacity", F.lit(0)).cast("long").alias("c"),
+            F.lit("route").alias("kind"), F.lit(0).alias("rank"), *of_record, F.lit(0).alias("current_passengers")
         )
     )
-    run = running(
+    merged = merged.withColumn("seats", F.when(F.col("rank") == 0, F.coalesce("capacity", F.lit(0))).otherwise(0).cast("long"))
+    return running(
         merged,
         [],
         ["ts", "rank", "seq"],
         [
-            running_sum("s", F.col("p")),
-            running_sum("cap", F.col("c")),
+            running_sum("total_passengers", F.col("current_passengers").cast("long")),
+            running_sum("total_capacity", F.col("seats")),
             running_sum("n_trips", F.col("rank").cast("long")),
             running_sum("n_routes", (1 - F.col("rank")).cast("long")),
+            running_max("max_occupancy", F.when(has_operator_and_seats(), occupancy())),
         ],
     )
-    pct = F.when(F.col("cap") > 0, F.lit(100.0) * F.col("s") / F.col("cap")).otherwise(F.lit(0.0))
+
+
+def share_of_seats() -> Column:
+    """Passengers so far over capacity records so far, as a percentage."""
+    filled = F.lit(100.0) * F.col("total_passengers") / F.col("total_capacity")
+    return F.when(F.col("total_capacity") > 0, filled).otherwise(F.lit(0.0))
+
+
+def total_occupancy_percentage_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+    """After every trip or non-delete route record, the share of seats filled,
+    from the first point where both kinds have been seen."""
+    run = over_all_records(trips, route_log)
     return run.where((F.col("n_trips") > 0) & (F.col("n_routes") > 0)).select(
-        "kind", "ts", "seq", pct.alias("occupancy_percentage")
+        "kind", "ts", "seq", share_of_seats().alias("occupancy_percentage")
     )
 
 
@@ -109,8 +130,9 @@ def average_passengers_history(trips: DataFrame) -> DataFrame:
     return run.select("transport_type", "ts", "seq", (F.col("_s") / F.col("_n")).alias("average_passengers"))
 
 
-def transport_type_running_passengers(trips: DataFrame) -> DataFrame:
-    """After every typed trip, the type's running passenger sum and its peak so far."""
+def per_transport_type(trips: DataFrame) -> DataFrame:
+    """Every typed trip with its type's running passenger sum, the peak of that
+    sum so far, and the number of trips so far as ``step``."""
     typed = trips.where(F.col("transport_type").isNotNull()).select("transport_type", "ts", "seq", "current_passengers")
     run = running(
         typed,
@@ -121,14 +143,18 @@ def transport_type_running_passengers(trips: DataFrame) -> DataFrame:
             running_sum("step", F.lit(1).cast("long")),
         ],
     )
-    peak = running(run, ["transport_type"], STEP_ORDER, [running_max("peak_passengers", F.col("running_passengers"))])
-    return peak.select("transport_type", "ts", "seq", "running_passengers", "peak_passengers")
+    return running(run, ["transport_type"], STEP_ORDER, [running_max("peak_passengers", F.col("running_passengers"))])
+
+
+def transport_type_running_passengers(trips: DataFrame) -> DataFrame:
+    """After every typed trip, the type's running passenger sum and its peak so far."""
+    return per_transport_type(trips).select("transport_type", "ts", "seq", "running_passengers", "peak_passengers")
 
 
-def least_occupied_route_history(trips: DataFrame, route_log: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def least_occupied_route_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """After every matched trip with seats and a typed route row, the
     emptiest such trip so far of that route type (earliest on ties)."""
-    st = state if state is not None else trips_with_route_state(
+    st = trips_with_route_state(
         trips, route_log, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"]
     )
     part = st.where(matched() & (F.col("capacity") > 0) & F.col("route.transport_type").isNotNull()).select(
@@ -174,35 +200,33 @@ def passenger_leader_history(trips: DataFrame) -> DataFrame:
     return run.select("ts", "seq", F.col("leader.passenger_name").alias("passenger_name"), F.col("leader.n").alias("trip_count"))
 
 
+def per_type_and_hour(trips: DataFrame) -> DataFrame:
+    """Every typed trip with the (type, clock hour) that has had the most trips
+    so far (``leader``) and the one that has had the lowest running occupancy
+    sum (``low``); ties go to the pair that got there first."""
+    typed = trips.where(F.col("transport_type").isNotNull()).select(
+        "transport_type", "ts", "seq", "capacity", "current_passengers", hour_start().alias("window_start")
+    )
+    sums = running(
+        typed,
+        ["transport_type", "window_start"],
+        ORDER,
+        [running_sum("step", F.lit(1).cast("long")), running_sum("occupancy_sum", guarded_occupancy())],
+    )
+    lead = F.struct(F.col("step").alias("n"), *_neg_order(), F.col("transport_type"), F.col("window_start"))
+    low = F.struct("occupancy_sum", "ts", "seq", "transport_type", "window_start")
+    return running(sums, [], STEP_ORDER, [running_max("leader", lead), running_min("low", low)])
+
+
 def hourly_type_leader_history(trips: DataFrame) -> DataFrame:
     """After every typed trip, the busiest (type, clock hour) so far and its
     count; ties go to the pair that reached the count first."""
-    typed = trips.where(F.col("transport_type").isNotNull()).select("transport_type", "ts", "seq").withColumn(
-        "window_start", hour_start()
-    )
-    counts = running(typed, ["transport_type", "window_start"], ORDER, [running_sum("n", F.lit(1).cast("long"))])
-    lead = F.struct(F.col("n"), *_neg_order(), F.col("transport_type"), F.col("window_start"))
-    run = running(counts.withColumn("step", F.col("n")), [], STEP_ORDER, [running_max("leader", lead)])
-    return run.select(
-        "ts",
-        "seq",
-        F.col("leader.transport_type").alias("transport_type"),
-        F.col("leader.window_start").alias("window_start"),
-        F.col("leader.n").alias("trip_count"),
+    return per_type_and_hour(trips).select(
+        "ts", "seq", "leader.transport_type", "leader.window_start", F.col("leader.n").alias("trip_count")
     )
 
 
 def hourly_least_occupied_history(trips: DataFrame) -> DataFrame:
     """After every typed trip, the lowest running occupancy sum reached so far
     by any (type, clock hour), earliest on ties."""
-    sums = hourly_occupancy_running_sums(trips, with_step=True)
-    low = F.struct("occupancy_sum", "ts", "seq", "transport_type", "window_start")
-    run = running(sums, [], STEP_ORDER, [running_min("low", low)])
-    return run.select(
-        "ts",
-        "seq",
-        F.col("low.transport_type").alias("transport_type"),
-        F.col("low.window_start").alias("window_start"),
-        F.col("low.occupancy_sum").alias("occupancy_sum"),
-    )
-
+    return per_type_and_hour(trips).select("ts", "seq", "low.transport_type", "low.window_start", "low.occupancy_sum")

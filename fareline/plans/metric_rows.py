@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline import schemas as S
+from fareline.functions import rounded_occupancy
 from fareline.plans import history, metrics
-from fareline.plans.routes import trips_with_route_state
 from fareline.plans.segments import route_events, route_segments
 
 
@@ -26,8 +26,7 @@ def metric_id(*parts: Column) -> Column:
     return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4), h.substr(21, 12))
 
 
-def metric_rows(
-    df: DataFrame,
+def metric_row(
     metric_type: str,
     value: str | Column,
     kind: str | Column = "trip",
@@ -36,8 +35,8 @@ def metric_rows(
     route_id: str | Column | None = None,
     transport_type: str | Column | None = None,
     passenger_name: str | Column | None = None,
-) -> DataFrame:
-    """Fit any result to the eight-column metric row."""
+) -> Column:
+    """A result fitted to the metric layout, as a struct; ``with_ids`` completes it."""
 
     def c(x):
         return F.col(x) if isinstance(x, str) else x
@@ -45,59 +44,80 @@ def metric_rows(
     route = F.coalesce(c(route_id).cast("long"), F.lit(0).cast("long")) if route_id is not None else F.lit(0).cast("long")
     ttype = F.coalesce(c(transport_type), F.lit("")) if transport_type is not None else F.lit("")
     pname = F.coalesce(c(passenger_name), F.lit("")) if passenger_name is not None else F.lit("")
-    v = c(value).cast("double")
-    kind_col = F.lit(kind) if isinstance(kind, str) else kind
-    rid = metric_id(F.lit(metric_type), kind_col, F.unix_micros(c(ts)), c(seq), route, ttype, pname, v)
-    return df.select(
-        rid.alias("metric_id"),
+    return F.struct(
         F.lit(metric_type).alias("metric_type"),
-        v.alias("value"),
+        c(value).cast("double").alias("value"),
+        (F.lit(kind) if isinstance(kind, str) else kind).alias("kind"),
         c(ts).alias("ts"),
+        c(seq).cast("long").alias("seq"),
         route.alias("route_id"),
         ttype.alias("transport_type"),
-        F.lit("").alias("operator_name"),
         pname.alias("passenger_name"),
     )
 
 
+def with_ids(rows: DataFrame) -> DataFrame:
+    """The eight-column metric rows, each with its id."""
+    named = ("metric_type", "kind", F.unix_micros("ts"), "seq", "route_id", "transport_type", "passenger_name", "value")
+    return rows.select(
+        metric_id(*[F.col(c) if isinstance(c, str) else c for c in named]).alias("metric_id"),
+        "metric_type", "value", "ts", "route_id", "transport_type", F.lit("").alias("operator_name"), "passenger_name",
+    )
+
+
+def metric_rows(df: DataFrame, metric_type: str, value: str | Column, **fields) -> DataFrame:
+    """One metric row for each row of ``df``; ``fields`` are those of :func:`metric_row`."""
+    return with_ids(df.select(metric_row(metric_type, value, **fields).alias("row")).select("row.*"))
+
+
+def each_of(df: DataFrame, *rows: Column) -> DataFrame:
+    """Several metric rows for each row of ``df``, which is computed once; null ones are left out."""
+    rows = df.select(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return with_ids(rows.where(F.col("metric_type").isNotNull()))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def metric_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """One metric row per triggering record for all thirteen metrics: the
-    table the streaming job fills, rebuilt in batch."""
-    live_routes = route_log.where(~F.col("deleted"))
-    state = trips_with_route_state(
-        trips, route_log, with_total=True, trip_columns=["capacity", "current_passengers"], route_fields=["transport_type"]
+    table the streaming job fills, rebuilt in batch.
+
+    Metrics that run over the same key share one scan."""
+    by_route = each_of(
+        history.per_route(trips, route_log),
+        F.when(F.col("matched"), metric_row(S.TOTAL_PASSENGERS_PER_ROUTE, "route_total", route_id="route_id",
+                                            transport_type="transport_type")),
+        metric_row(S.TOTAL_PASSENGERS_FOR_ALL_TRIPS, "route_total"),
+        F.when(F.col("ranked"), metric_row(S.LEAST_OCCUPIED_ROUTE_PER_TYPE, "best.occ", route_id="best.route_id",
+                                          transport_type="transport_type")),
     )
-    frames = [
-        metric_rows(history.total_passengers_per_route_history(trips, route_log, state), S.TOTAL_PASSENGERS_PER_ROUTE,
-                    "total_passengers", route_id="route_id", transport_type="transport_type"),
-        metric_rows(live_routes, S.AVAILABLE_SEATS_PER_ROUTE, F.coalesce("capacity", F.lit(0)), kind="route",
-                    route_id="route_id", transport_type="transport_type"),
-        metric_rows(metrics.occupancy_percentage_per_trip(trips), S.OCCUPANCY_PERCENTAGE_PER_TRIP, "occupancy_percentage",
-                    route_id="route_id", transport_type="transport_type"),
-        metric_rows(history.total_passengers_for_all_trips_history(trips), S.TOTAL_PASSENGERS_FOR_ALL_TRIPS, "total_passengers"),
-        metric_rows(history.total_seating_capacity_history(route_log), S.TOTAL_SEATING_CAPACITY, "total_capacity", kind="route"),
-        metric_rows(history.total_occupancy_percentage_history(trips, route_log), S.TOTAL_OCCUPANCY_PERCENTAGE,
-                    "occupancy_percentage", kind=F.col("kind")),
-        metric_rows(history.average_passengers_history(trips), S.AVERAGE_PASSENGERS_PER_TYPE, "average_passengers",
-                    transport_type="transport_type"),
-        metric_rows(history.transport_type_running_passengers(trips), S.TYPE_WITH_MAX_PASSENGERS, "peak_passengers",
-                    transport_type="transport_type"),
-        metric_rows(history.least_occupied_route_history(trips, route_log, state), S.LEAST_OCCUPIED_ROUTE_PER_TYPE,
-                    "occupancy_percentage", route_id="route_id", transport_type="transport_type"),
-        metric_rows(history.max_occupancy_history(trips), S.OPERATOR_WITH_MAX_OCCUPANCY, "max_occupancy",
-                    passenger_name="operator_label"),
-        metric_rows(history.passenger_leader_history(trips), S.PASSENGER_WITH_MOST_TRIPS, "trip_count",
-                    passenger_name="passenger_name"),
-        metric_rows(history.hourly_type_leader_history(trips), S.MOST_USED_TYPE_LAST_HOUR, "trip_count",
-                    transport_type="transport_type"),
-        metric_rows(history.hourly_least_occupied_history(trips), S.LEAST_OCCUPIED_TYPE_LAST_HOUR, "occupancy_sum",
-                    transport_type="transport_type"),
-    ]
-    return union_all(frames)
+    by_type = each_of(
+        history.per_transport_type(trips),
+        metric_row(S.AVERAGE_PASSENGERS_PER_TYPE, F.col("running_passengers") / F.col("step"), transport_type="transport_type"),
+        metric_row(S.TYPE_WITH_MAX_PASSENGERS, "peak_passengers", transport_type="transport_type"),
+    )
+    by_hour = each_of(
+        history.per_type_and_hour(trips),
+        metric_row(S.MOST_USED_TYPE_LAST_HOUR, "leader.n", transport_type="leader.transport_type"),
+        metric_row(S.LEAST_OCCUPIED_TYPE_LAST_HOUR, "low.occupancy_sum", transport_type="low.transport_type"),
+    )
+    is_trip, both_seen = F.col("kind") == "trip", (F.col("n_trips") > 0) & (F.col("n_routes") > 0)
+    of_record = {"route_id": "route_id", "transport_type": "transport_type"}
+    overall = each_of(
+        history.over_all_records(trips, route_log),
+        F.when(~is_trip, metric_row(S.AVAILABLE_SEATS_PER_ROUTE, "seats", kind="route", **of_record)),
+        F.when(~is_trip, metric_row(S.TOTAL_SEATING_CAPACITY, "total_capacity", kind="route")),
+        F.when(is_trip, metric_row(S.OCCUPANCY_PERCENTAGE_PER_TRIP, rounded_occupancy(), **of_record)),
+        F.when(both_seen, metric_row(S.TOTAL_OCCUPANCY_PERCENTAGE, history.share_of_seats(), kind=F.col("kind"))),
+        F.when(history.has_operator_and_seats(), metric_row(
+            S.OPERATOR_WITH_MAX_OCCUPANCY, F.greatest("max_occupancy", F.lit(0.0)),
+            passenger_name=F.when(F.col("max_occupancy") > 0, "global"))),
+    )
+    leaders = metric_rows(history.passenger_leader_history(trips), S.PASSENGER_WITH_MOST_TRIPS, "trip_count",
+                          passenger_name="passenger_name")
+    return union_all([by_route, by_type, by_hour, overall, leaders])
 
 
 def all_metrics(trips: DataFrame, route_log: DataFrame) -> DataFrame:

@@ -249,18 +249,15 @@ def most_used_transport_type_last_hour(trips: DataFrame) -> DataFrame:
     )
 
 
-def hourly_occupancy_running_sums(trips: DataFrame, with_step: bool = False) -> DataFrame:
-    """Each typed trip with the running occupancy sum of its (type, hour);
-    ``with_step`` adds the running record count as ``step``."""
+def hourly_occupancy_running_sums(trips: DataFrame) -> DataFrame:
+    """Each typed trip with the running occupancy sum of its (type, hour)."""
     typed = (
         trips.where(F.col("transport_type").isNotNull())
         .select("transport_type", "ts", "seq", "capacity", "current_passengers")
         .withColumn("window_start", hour_start())
     )
-    aggs = [running_sum("occupancy_sum", guarded_occupancy())]
-    if with_step:
-        aggs.append(running_sum("step", F.lit(1).cast("long")))
-    return running(typed, keys=["transport_type", "window_start"], order=["ts", "seq"], aggs=aggs)
+    total = running_sum("occupancy_sum", guarded_occupancy())
+    return running(typed, keys=["transport_type", "window_start"], order=["ts", "seq"], aggs=[total])
 
 
 def lowest_occupancy_sums(trips: DataFrame) -> DataFrame:
