@@ -10,6 +10,7 @@ did not see, turns its outputs into honest probabilities.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from fareline.llm.common import with_result
 FEATURES = 1 << 15
 UNKNOWN = "und"
 
-_LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_LETTERS = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
 
 
 def gram_counts(text: str | None) -> np.ndarray | None:
@@ -34,7 +35,7 @@ def gram_counts(text: str | None) -> np.ndarray | None:
     Case is ignored; what stands between letters counts as one blank.
     """
     codes = np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32)
-    letter = np.where(codes < len(_LETTERS), _LETTERS[np.minimum(codes, len(_LETTERS) - 1)], True)
+    letter = _LETTERS[codes]
     if not letter.any():
         return None
     codes = np.where(letter, codes, np.uint32(32))
