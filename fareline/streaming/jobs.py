@@ -28,9 +28,10 @@ from fareline.session import run_folder
 from fareline.sources import route_topic, trip_topic
 from fareline.sources.metrics_table import MetricsTable
 from fareline.sources.results_topic import declared_fields, decode_metric_envelopes, encode_metric_envelopes
+from fareline.streaming import live
 from fareline.streaming import queries as Q
 from fareline.streaming.hourly import HOUR_SECONDS, HourlySummary
-from fareline.streaming.sinks import BATCH, batch_folder, changelog_writer, latest_per_key, read_batches, write_batch
+from fareline.streaming.sinks import BATCH, batch_folder, changelog_writer, latest_per_key, leader_writer, read_batches, write_batch
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -167,24 +168,6 @@ def stream_max_occupancy(spark: SparkSession, tables_dir: str, folder: str | Non
 # Leaders over an aggregate ------------------------------------------------------------------------------------------
 
 
-def leader_writer(spark: SparkSession, folder: str, rank: Callable[[DataFrame], F.Column]):
-    """``foreachBatch`` function: keeps the changed first-level rows and a
-    durable leader versioned by batch id.  The new leader is the best of the
-    stored one and the batch's changed rows, which is exact when first-level
-    values only grow (counts)."""
-    leader_path = f"{folder}/leader"
-
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        cols = batch_df.columns
-        stored = read_batches(spark, batch_folder(leader_path, batch_id - 1))
-        candidates = batch_df if stored is None else batch_df.unionByName(stored.select(*cols))
-        ranked = F.struct(rank(candidates).alias("k"), F.struct(*[F.col(c) for c in cols]).alias("row"))
-        best = candidates.agg(F.min(ranked).alias("best")).where(F.col("best").isNotNull())
-        write_batch(best.select("best.row.*"), leader_path, batch_id)
-
-    return write
-
-
 def _leader(spark, folder):
     stored = read_batches(spark, f"{folder}/leader")
     if stored is None:
@@ -269,35 +252,39 @@ def stream_metrics_table_sink(spark: SparkSession, tables_dir: str, folder: str
 
 
 def stream_messages_to_metrics_table(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
-    """The live path in one query: trip and route messages are decoded, summed up, and
-    published as envelopes on the results topic, from which the metrics table is filled.
-
-    The table gets a row for every total that a micro-batch changed: passengers per
-    route id, mean passengers per trip type, and the capacity of all route records.
-    The topic is the folder ``results``, its offsets start anew with every batch id.
+    """The live path: trip and route messages are decoded, all thirteen metrics kept up to date,
+    and their changes published as envelopes on the results topic, from which the metrics table is filled.
+
+    Two queries share the work: one for the metrics that need no record order, one for
+    occupancy per trip and the metrics that depend on order.  The table gets a row for
+    every total that a micro-batch updated, for every trip, and for every leader, peak,
+    per-route total or lowest value that changed.  The topic is the folder ``results``;
+    each micro-batch is a partition of its own.
     """
     folder = _folder(spark, "stream_messages_to_metrics_table", folder)
     table = MetricsTable(spark, f"{folder}/metrics")
 
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        write_batch(batch_df, f"{folder}/totals", batch_id)  # the state is read once
-        totals = read_batches(spark, batch_folder(f"{folder}/totals", batch_id))
-        is_mean = F.col("metric_type") == S.AVERAGE_PASSENGERS_PER_TYPE
-        value = F.when(is_mean, F.col("total") / F.col("n")).otherwise(F.col("total"))
-        rows = metric_rows.union_all([
-            metric_rows.metric_rows(totals.where(F.col("metric_type") == kind), kind, value, kind="stream", seq=F.lit(batch_id),
-                                    route_id="route_id", transport_type="transport_type")
-            for kind in (S.TOTAL_PASSENGERS_FOR_ALL_TRIPS, S.AVERAGE_PASSENGERS_PER_TYPE, S.TOTAL_SEATING_CAPACITY)
-        ])
-        messages = encode_metric_envelopes(rows).select(
-            "key", "value", F.lit(batch_id).alias("partition"), F.monotonically_increasing_id().alias("offset")
-        )
-        write_batch(messages, f"{folder}/results", batch_id)
-        table.append(decode_metric_envelopes(read_batches(spark, batch_folder(f"{folder}/results", batch_id))), batch_id)
+    def publisher(query: int, name: str) -> Callable[[DataFrame, int], None]:
+        def publish(rows: DataFrame, batch_id: int) -> None:
+            batch = f"{name}-{batch_id}"
+            messages = encode_metric_envelopes(rows).select(
+                "key", "value", F.lit(2 * batch_id + query).alias("partition"), F.monotonically_increasing_id().alias("offset")
+            )
+            write_batch(messages, f"{folder}/results", batch)
+            table.append(decode_metric_envelopes(read_batches(spark, batch_folder(f"{folder}/results", batch))), batch)
+
+        return publish
 
     trips = trip_topic.as_trip_records(trip_topic.decoded_trips(tables.read_stream(spark, tables_dir, tables.TRIP_MESSAGES, max_files)))
     log = route_topic.decoded_routes(tables.read_stream(spark, tables_dir, tables.ROUTE_MESSAGES, max_files))
-    _start(Q.running_totals(trips, log), folder, "update", write, trigger, wait)
+    sums, ordered = f"{folder}/sums", f"{folder}/ordered"
+    queries = [
+        _start(Q.running_totals(trips, log), sums, "update", live.totals_writer(spark, sums, publisher(0, "sums")), trigger, False),
+        _start(Q.ordered_records(trips, log), ordered, "append", live.ordered_writer(spark, ordered, publisher(1, "ordered")), trigger, False),
+    ]
+    if wait:
+        for query in queries:
+            query.awaitTermination()
     return _or_empty(spark, table.read(), METRICS_TABLE)
 
 

@@ -9,11 +9,13 @@ not run an aggregate over an aggregate in update mode.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline import schemas as S
-from fareline.functions import occupancy, rounded_occupancy
+from fareline.functions import hour_start, occupancy, rounded_occupancy
 from fareline.plans.routes import ROUTE_STATE_FIELDS
 
 LATE_DATA_DELAY = "23 hours"
@@ -101,23 +103,53 @@ def occupancy_per_trip(trip_stream: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(trip_stream: DataFrame, route_stream: DataFrame) -> DataFrame:
-    """Sum, count and latest record time behind the metrics that only add up, in one streaming
-    aggregate: passengers per route id, passengers per trip type, and capacity of all route records."""
+#: The columns that tell the totals of one metric apart, and those that are summed up.
+TOTAL_KEYS = {"route_id": "bigint", "transport_type": "string", "passenger_name": "string", "hour": "timestamp"}
+TOTAL_VALUES = {
+    "value": "bigint", "capacity": "bigint", "occupancy": "double",
+    "route": "struct<deleted:boolean,transport_type:string,capacity:int>",
+}
 
-    def part(df, metric_type, value, route_id=F.lit(None), transport_type=F.lit(None)):
-        return df.select(
-            F.lit(metric_type).alias("metric_type"), route_id.cast("long").alias("route_id"),
-            transport_type.cast("string").alias("transport_type"), value.cast("long").alias("value"), "ts",
-        )
 
-    passengers = F.col("current_passengers")
-    route_id, transport_type = F.col("route_id"), F.col("transport_type")
-    parts = (
-        part(trip_stream.where(route_id.isNotNull()), S.TOTAL_PASSENGERS_FOR_ALL_TRIPS, passengers, route_id=route_id)
-        .unionByName(part(trip_stream.where(transport_type.isNotNull()), S.AVERAGE_PASSENGERS_PER_TYPE, passengers, transport_type=transport_type))
-        .unionByName(part(route_stream.where(~F.col("deleted")), S.TOTAL_SEATING_CAPACITY, F.coalesce("capacity", F.lit(0))))
+def running_totals(trip_stream: DataFrame, route_stream: DataFrame) -> DataFrame:
+    """What the eight metrics that need no record order are made of, in one streaming aggregate.
+
+    Each row has its ``metric_type`` and key, the sum and count of its values and capacities, the
+    highest occupancy, and the latest record with its route row.  Hours never expire, so late
+    trips count: there are only as many as clock hours times trip types.
+    """
+
+    def part(df, metric_type, **columns):
+        fitted = [columns.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in (TOTAL_KEYS | TOTAL_VALUES).items()]
+        return df.select(F.lit(metric_type).alias("metric_type"), *fitted, "ts", "seq")
+
+    route_id, transport_type, passenger_name = F.col("route_id"), F.col("transport_type"), F.col("passenger_name")
+    passengers, one = F.col("current_passengers"), F.lit(1)
+    seats = F.coalesce("capacity", F.lit(0))
+    typed, offered = trip_stream.where(transport_type.isNotNull()), route_stream.where(~F.col("deleted"))
+    with_seats = trip_stream.where(F.col("operator_name").isNotNull() & (F.col("capacity") > 0))
+    parts = [
+        part(trip_stream.where(route_id.isNotNull()), S.TOTAL_PASSENGERS_FOR_ALL_TRIPS, route_id=route_id, value=passengers),
+        part(typed, S.AVERAGE_PASSENGERS_PER_TYPE, transport_type=transport_type, value=passengers),
+        part(typed, S.MOST_USED_TYPE_LAST_HOUR, transport_type=transport_type, hour=hour_start(), value=one),
+        part(trip_stream.where(passenger_name.isNotNull()), S.PASSENGER_WITH_MOST_TRIPS, passenger_name=passenger_name, value=one),
+        part(with_seats, S.OPERATOR_WITH_MAX_OCCUPANCY, occupancy=occupancy()),
+        part(trip_stream, S.TOTAL_OCCUPANCY_PERCENTAGE, value=F.coalesce(passengers, F.lit(0))),
+        part(offered, S.TOTAL_OCCUPANCY_PERCENTAGE, capacity=seats),
+        part(offered, S.TOTAL_SEATING_CAPACITY, value=seats),
+        part(route_stream.where(route_id.isNotNull()), S.AVAILABLE_SEATS_PER_ROUTE, route_id=route_id,
+             route=F.struct("deleted", "transport_type", "capacity")),
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("metric_type", *TOTAL_KEYS).agg(
+        F.coalesce(F.sum("value"), F.lit(0)).alias("total"), F.count("value").alias("n"),
+        F.sum("capacity").alias("capacity"), F.max("occupancy").alias("occupancy"),
+        F.max(F.struct("ts", "seq", "route")).alias("latest"),
     )
-    return parts.groupBy("metric_type", "route_id", "transport_type").agg(
-        F.coalesce(F.sum("value"), F.lit(0)).alias("total"), F.count("value").alias("n"), F.max("ts").alias("ts")
+
+
+def ordered_records(trip_stream: DataFrame, route_stream: DataFrame) -> DataFrame:
+    """Trips and route records as one stream, for the metrics that depend on record order; ``deleted`` is null for trips."""
+    columns = ["route_id", "transport_type", "ts", "seq", "capacity", "current_passengers", "deleted"]
+    return trip_stream.withColumn("deleted", F.lit(None).cast("boolean")).select(*columns).unionByName(
+        route_stream.withColumn("current_passengers", F.lit(None).cast("int")).select(*columns)
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
@@ -75,13 +75,35 @@ def read_batches(spark: SparkSession, path: str, merge_schema: bool = False) ->
         raise
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame | None:
     """Per key, the row written by the latest batch (update-mode aggregates
-    write one row per changed key per batch)."""
+    write one row per changed key per batch), or by the latest one ``before`` a batch."""
     df = read_log(spark, path)
     if df is None:
         return None
+    if before is not None:
+        df = df.where(F.col(BATCH) < before)
     values = [c for c in df.columns if c not in keys and c != BATCH]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest")
     grouped = df.groupBy(*keys).agg(latest) if keys else df.agg(latest)
     return grouped.where(F.col("_latest").isNotNull()).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
+def leader_writer(
+    spark: SparkSession, folder: str, rank: Callable[[DataFrame], Column], keys: tuple[str, ...] = ()
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function: keeps the changed first-level rows and a
+    durable leader (one for each of ``keys``) versioned by batch id.  The new leader
+    is the best of the stored one and the batch's changed rows, which is exact when
+    first-level values only grow (counts)."""
+    leader_path = f"{folder}/leader"
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        cols = batch_df.columns
+        stored = read_batches(spark, batch_folder(leader_path, batch_id - 1))
+        candidates = batch_df if stored is None else batch_df.unionByName(stored.select(*cols))
+        ranked = F.struct(rank(candidates).alias("k"), F.struct(*[F.col(c) for c in cols]).alias("row"))
+        best = candidates.groupBy(*keys).agg(F.min(ranked).alias("best")).where(F.col("best").isNotNull())
+        write_batch(best.select("best.row.*"), leader_path, batch_id)
+
+    return write

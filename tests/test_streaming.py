@@ -14,7 +14,8 @@ import pytest
 
 from fareline import jobs, tables
 from fareline import schemas as S
-from fareline.plans import metrics
+from fareline.plans import metric_rows, metrics
+from fareline.sources import trip_topic
 from fareline.streaming import jobs as stream_jobs
 from fareline.streaming import sinks
 
@@ -131,6 +132,28 @@ def test_messages_reach_the_metrics_table(spark, split_dir, odd_dir):
     assert capacity.max() == metrics.total_seating_capacity(log).first().total_capacity
 
 
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_messages_bring_all_metrics_to_the_table(spark, split_dir, odd_dir, max_files):
+    stored = stream_jobs.stream_messages_to_metrics_table(spark, split_dir, max_files=max_files).toPandas()
+    trips, log = trip_topic.as_trip_records(jobs.decode_trips(spark, odd_dir)), jobs.decode_routes(spark, odd_dir)
+    final = metric_rows.all_metrics(trips, log).dropna(subset=["value"])
+    final = final.dropDuplicates(["metric_id"]).toPandas()  # a message delivered twice gives one row
+
+    def values(df, metric_type):
+        rows = df[df.metric_type == metric_type]
+        # the final per-route-id sums name no route
+        routes = rows.route_id * (metric_type != S.TOTAL_PASSENGERS_FOR_ALL_TRIPS)
+        return sorted(zip(routes, rows.transport_type, rows.passenger_name, rows.value.round(6)))
+
+    assert final.metric_type.nunique() == 13
+    for metric_type in final.metric_type.unique():
+        got, want = values(stored, metric_type), values(final, metric_type)
+        if max_files is None:  # one micro-batch publishes each value once
+            assert got == want, metric_type
+        else:
+            assert set(want) <= set(got), metric_type
+
+
 def test_hourly_late_data_within_bounds(spark, split_dir, odd_dir):
     got = stream_jobs.stream_hourly_late_data(spark, split_dir, max_files=1).toPandas()
     full = jobs.hourly_trips_by_type(spark, odd_dir).toPandas()
