@@ -32,6 +32,19 @@ SECRET = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9+/_.~-]{8,})""")
 KEY_ID = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 IBAN = re.compile(r"[:\s]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
 
+#: Characters of an IBAN by country, blanks not counted.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+SHORTEST_IBAN = min(IBAN_LENGTHS.values())
+
 #: Words that announce a secret value after a colon or an equals sign.
 SECRET_CUES = ("password", "passwd", "token", "secret", "api_key", "apikey", "access_key")
 
@@ -51,6 +64,19 @@ def passes_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def iban_end(text: str) -> int:
+    """Where the IBAN ends that ``text`` starts with; 0 if there is none.
+
+    Capitals and digits of the next words may follow it.  The country tells its
+    length; without a known one it is the most whole words that pass the checksum.
+    """
+    if length := IBAN_LENGTHS.get(text[:2]):
+        ends = [i + 1 for i, c in enumerate(text) if c != " "][length - 1 : length]
+    else:
+        ends = [i for i in range(len(text), 0, -1) if text[i : i + 1] in ("", " ") and i - text.count(" ", 0, i) >= SHORTEST_IBAN]
+    return next((end for end in ends if passes_iban(text[:end])), 0)
+
+
 @cache
 def automaton() -> ahocorasick.Automaton:
     """All cues; each leads to the name of its parser and its length."""
@@ -103,9 +129,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 spans.append(("login", at + 3, m.end()))
                 done["login"] = m.end()
         elif cue == "iban":
-            if at >= done["iban"] and (m := IBAN.match(text, last + 1)) and passes_iban(m[1]):
-                spans.append(("iban", *m.span(1)))
-                done["iban"] = m.end()
+            if at >= done["iban"] and (m := IBAN.match(text, last + 1)) and (size := iban_end(m[1])):
+                done["iban"] = m.start(1) + size
+                spans.append(("iban", m.start(1), done["iban"]))
         elif at >= done["secret"]:
             m = KEY_ID.match(text, at) if cue == "key" else SECRET.match(text, last + 1)
             if m:
