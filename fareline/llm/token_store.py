@@ -138,10 +138,19 @@ class WordIds(dict):
         self.forms = letter_forms(self.whole)
         self.ignores_case = self.forms.get(ord("A"), "A") == self.forms.get(ord("a"))
         self.letters = re.compile(f"[{''.join(map(chr, self.forms)) or 'a^'}]+")
+        self.added = [token.content.encode().lower() for token in self.whole.get_added_tokens_decoder().values()]
 
     def of(self, text: bytes) -> bytes:
-        """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, (text.lower() if self.ignores_case else text).split()))
+        """The ids of a whole text.
+
+        Lower case lets words share their memory.  Added tokens are matched with their
+        case, so a text with one in any case stays as it is.
+        """
+        if self.ignores_case:
+            lower = text.lower()
+            if not any(token in lower for token in self.added):
+                text = lower
+        return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
