@@ -41,8 +41,8 @@ CHECKPOINT_STEPS = 128
 SLOT_BITS = 20
 #: Marks that a tokenizer's splitter parts from the letters before them.
 MARKS = ".,;:!?%$&#*"
-#: Words whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers at most, and the bytes of the longest such word.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 1_000_000, 32
 
 _LOWEST = np.uint64(1 << 31)
 _WORD_BITS = np.uint64(32)
@@ -129,12 +129,16 @@ class WordIds(dict):
     The tokenizers meant here never join what white space separates, so a word can
     be encoded by itself.  One of Latin letters, with or without marks after it,
     goes to the model alone, which saves the slow normaliser and splitter.
+
+    Memory is bounded: long words, such as paragraphs in scripts without blanks, are not
+    remembered, and when half the allowed number is reached, only words used since the
+    last time stay.
     """
 
     def __init__(self, definition: str, dtype: str):
         self.dtype = dtype
         self.whole = Tokenizer.from_str(definition)
-        self.model = Tokenizer(self.whole.model)
+        self.earlier: dict[bytes, bytes] = {}
         self.forms = letter_forms(self.whole)
         self.ignores_case = self.forms.get(ord("A"), "A") == self.forms.get(ord("a"))
         self.letters = re.compile(f"[{''.join(map(chr, self.forms)) or 'a^'}]+")
@@ -153,18 +157,25 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+        packed = self.earlier.get(word) or self.encoded(word)
+        if len(word) <= REMEMBERED_BYTES:
+            if 2 * len(self) >= REMEMBERED_WORDS:
+                self.earlier = dict(self)
+                self.clear()
+            self[word] = packed
+        return packed
+
+    def encoded(self, word: bytes) -> bytes:
+        """The ids of a word not seen before."""
         text = word.decode()
         stem = text.rstrip(MARKS)
         if self.forms and self.letters.fullmatch(stem):
-            ids = self.model.encode(stem.translate(self.forms), add_special_tokens=False).ids
+            ids = [token.id for token in self.whole.model.tokenize(stem.translate(self.forms))]
         else:
             stem, ids = text, self.whole.encode(text, add_special_tokens=False).ids
         packed = array(self.dtype, ids).tobytes()
         if len(stem) < len(text):
             packed += self[text[len(stem) :].encode()]
-        self[word] = packed
         return packed
 
 
@@ -180,36 +191,36 @@ def word_ids(definition: str, dtype: str) -> WordIds:
 
 
 def tokenize(docs: DataFrame, definition: str, dtype: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, ids)``: each text's ids and ``end_id``, packed as numbers of type ``dtype``."""
+    """``(doc_id, ids, seen, times)``: each text's ids and ``end_id``, packed as numbers of type ``dtype``.
+
+    After its texts, each task adds a row without ids that says how often it has seen which id.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(definition, dtype)
         end = array(dtype, [end_id]).tobytes()
+        counts = np.zeros(end_id + 1, np.int64)
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            ids = [known.of(t.as_py() or b"") + end for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-
+            ids = [known.of(t.as_py() or b"") + end for t in batch.column(1).cast(pa.binary())]
+            new = np.bincount(np.frombuffer(b"".join(ids), dtype), minlength=len(counts))
+            new[: len(counts)] += counts
+            counts = new
+            columns = [batch.column(0), pa.array(ids, pa.binary()), *(pa.nulls(len(ids), c.type) for c in schema[2:])]
+            yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(schema))
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pylist([{"seen": seen, "times": counts[seen]}], pa.schema(schema))
+
+    numbers = pa.list_(pa.int64())
+    schema = [pa.field("doc_id", pa.int64()), pa.field("ids", pa.binary()), pa.field("seen", numbers), pa.field("times", numbers)]
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+    return texts.mapInArrow(encode, "doc_id long, ids binary, seen array<long>, times array<long>")
 
 
-def token_counts(tokens: DataFrame, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+def token_counts(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The different ids and how often each occurs, counted over all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column(0):
-                new = np.bincount(np.frombuffer(ids.as_buffer(), dtype), minlength=len(seen))
-                new[: len(seen)] += seen
-                seen = new
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["token", "n"])
-
-    sums = tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    rows = sums.toPandas().sort_values("token")
-    return rows["token"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    seen = tokens.where(F.col("ids").isNull()).select(F.inline(F.arrays_zip("seen", "times")))
+    rows = seen.groupBy("seen").agg(F.sum("times").alias("times")).toPandas().sort_values("seen")
+    return rows["seen"].to_numpy(np.int64), rows["times"].to_numpy(np.int64)
 
 
 BLOCK_SCHEMA = (
@@ -234,7 +245,7 @@ def write_store(
         raise ValueError("the tokenizer has to drop white space and split texts there")
     dtype = id_type(max(tokenizer.get_vocab_size(), end_id + 1))
     tokens = saved(tokenize(docs, definition, dtype, end_id, id_col, text_col), "tokens")
-    names, counts = token_counts(tokens, dtype)
+    names, counts = token_counts(tokens)
     slots = slot_table(counts) if len(counts) else counts
     table = spark.createDataFrame(list(zip(names.tolist(), slots.tolist())), "token long, slots long")
     table.coalesce(1).write.parquet(f"{folder}/frequencies")
@@ -266,7 +277,8 @@ def write_store(
         if held:
             yield packed()
 
-    in_order = tokens.repartitionByRange(F.col("doc_id")).sortWithinPartitions("doc_id", "ids")
+    texts = tokens.where(F.col("ids").isNotNull()).select("doc_id", "ids")
+    in_order = texts.repartitionByRange(F.col("doc_id")).sortWithinPartitions("doc_id", "ids")
     in_order.mapInArrow(encode, BLOCK_SCHEMA).write.parquet(f"{folder}/blocks")
 
 
