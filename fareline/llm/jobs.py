@@ -6,15 +6,17 @@ one row per document (or conversation) with counts and digests of the result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import (
-    chat, decontaminate, language, line_dedup, mixing, personal_data, quality, rule_cascade, simhash, token_store,
+    alignment, chat, decontaminate, language, line_dedup, mixing, personal_data, prefix_trie, quality, rule_cascade, simhash,
+    token_store, top_scores,
 )
-from fareline.llm.common import is_held_out
+from fareline.llm.common import is_held_out, saved
 from fareline.tables import table_path
 
 #: A text scores as good from here on.
@@ -25,6 +27,10 @@ END_ID = 2
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+#: The two tokenizers whose tokens are lined up.
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -115,12 +121,17 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def tokenizer_definition(folder: str | None = None) -> str:
-    """The tokenizer's JSON text, from ``folder`` or the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
+def tokenizer_definition(folder: str | None = None) -> str:
+    """The JSON text of the tokenizer that token stores use."""
+    return tokenizer_file(TOKENIZER_FILE, folder).decode()
+
+
 def store_contents(spark: SparkSession, folder: str) -> DataFrame:
     """What a token store holds of each document: where its ids start, how many they are, and their checksum."""
     return token_store.read_store(spark, folder).select(
@@ -170,3 +181,38 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         hex_digest(listed(F.filter(spans, lambda s: s["kind"].isin(*common)))).alias("base_sha256"),
         listed(spans).alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line up the tokens of two tokenizers in every document: groups, links, and how common the links are."""
+    aligned = alignment.align(
+        table(spark, tables_dir, "documents"), tokenizer_file(BYTE_LEVEL_FILE).decode(), tokenizer_file(PIECES_FILE),
+        views=(alignment.sizes, alignment.group_texts, alignment.linked_ids),
+    )
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(hex_digest(F.col("groups")))
+    aligned = saved(
+        aligned.withColumns({"groups_sha256": digest, "row": F.monotonically_increasing_id()}).drop("groups"), "alignment"
+    )
+    return alignment.partner_sums(aligned, "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+#: A search takes every vector whose id is a multiple of this as a query.
+QUERY_EVERY = 20
+#: Results of each query.
+RESULTS = 20
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vectors with the highest inner products for each query vector, among all others."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return top_scores.top_scores(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, RESULTS)
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """The trie of conversation beginnings, from one row per conversation with its ``turns``."""
+    conversations = saved(conversations.select("conv_id", "turns"), "conversations")
+    ends = prefix_trie.ending_digests(conversations)
+    nodes = prefix_trie.prefix_trie(conversations).join(ends, "node", "left")
+    return nodes.fillna({"ends_sha256": hashlib.sha256(b"").hexdigest()}).drop("node")
