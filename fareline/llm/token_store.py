@@ -24,6 +24,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -141,6 +142,7 @@ class WordIds(dict):
         self.earlier: dict[bytes, bytes] = {}
         self.forms = letter_forms(self.whole)
         self.ignores_case = self.forms.get(ord("A"), "A") == self.forms.get(ord("a"))
+        self.knows_ascii = set(ascii_letters.encode()) <= self.forms.keys()
         self.letters = re.compile(f"[{''.join(map(chr, self.forms)) or 'a^'}]+")
         self.added = [token.content.encode().lower() for token in self.whole.get_added_tokens_decoder().values()]
 
@@ -166,17 +168,15 @@ class WordIds(dict):
         return packed
 
     def encoded(self, word: bytes) -> bytes:
-        """The ids of a word not seen before."""
-        text = word.decode()
-        stem = text.rstrip(MARKS)
-        if self.forms and self.letters.fullmatch(stem):
-            ids = [token.id for token in self.whole.model.tokenize(stem.translate(self.forms))]
+        """The ids of a word not seen before; marks after letters are looked up by themselves."""
+        stem = word.rstrip(MARKS.encode())
+        if not (stem.isalpha() and self.knows_ascii or self.forms and self.letters.fullmatch(stem.decode())):
+            ids = self.whole.encode(word.decode(), add_special_tokens=False).ids
+        elif len(stem) < len(word):
+            return self[stem] + self[word[len(stem) :]]
         else:
-            stem, ids = text, self.whole.encode(text, add_special_tokens=False).ids
-        packed = array(self.dtype, ids).tobytes()
-        if len(stem) < len(text):
-            packed += self[text[len(stem) :].encode()]
-        return packed
+            ids = [token.id for token in self.whole.model.tokenize(stem.decode().translate(self.forms))]
+        return array(self.dtype, ids).tobytes()
 
 
 def id_type(vocabulary: int) -> str:
