@@ -18,6 +18,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,7 @@ class ByteLevelVocabulary:
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.bytes[i] = token
+        self.sizes = np.array([len(token) for token in self.bytes])
         coder = tiktoken.Encoding("byte-level", pat_str=WORD_PIECES, mergeable_ranks=ranks, special_tokens={})
         self.encode = lambda text: coder.encode_ordinary(" " + text)
 
@@ -70,6 +72,7 @@ class PieceVocabulary:
             else coder.id_to_piece(i).replace("▁", " ").encode()
             for i in range(coder.get_piece_size())
         ]
+        self.sizes = np.array([len(token) for token in self.bytes])
         self.encode = coder.encode
 
 
@@ -144,9 +147,8 @@ def align_texts(texts: list[bytes | None], a: ByteLevelVocabulary, b: PieceVocab
 
     def joined(side: int, vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         stops = np.cumsum([0, *(len(pair[side]) for pair in tokens)])
-        ids = np.fromiter((i for pair in tokens for i in pair[side]), np.int32, stops[-1])
-        sizes = np.fromiter(map(len, vocabulary.bytes), np.int64)
-        return ids, stops, np.cumsum(sizes[ids])
+        ids = np.fromiter(chain.from_iterable(pair[side] for pair in tokens), np.int32, stops[-1])
+        return ids, stops, np.cumsum(vocabulary.sizes[ids])
 
     (a_ids, a_stops, a_ends), (b_ids, b_stops, b_ends) = joined(0, a), joined(1, b)
     in_a, in_b, closes = merge_ends(a_ends, b_ends)
@@ -183,15 +185,21 @@ def group_texts(part: Aligned) -> list[pa.Array]:
     a_sizes, b_sizes = np.diff(part.group_a, prepend=0), np.diff(part.group_b, prepend=0)
     a_places = np.arange(len(part.a_ids)) + np.repeat(part.group_b - b_sizes, a_sizes)
     b_places = np.arange(len(part.b_ids)) + np.repeat(part.group_a, b_sizes)
-    different = np.unique(np.concatenate([part.a_ids, part.b_ids]))
-    decimal = np.array([str(i) for i in different], object)
-    written = np.full((len(a_places) + len(b_places), 2), ",", object)
-    written[a_places, 0] = decimal[np.searchsorted(different, part.a_ids)]
-    written[b_places, 0] = decimal[np.searchsorted(different, part.b_ids)]
-    written[a_places[part.group_a - 1], 1] = "|"
-    written[b_places[part.group_b - 1], 1] = ";"
+    ids = np.empty(len(a_places) + len(b_places), np.int32)
+    ids[a_places], ids[b_places] = part.a_ids, part.b_ids
+    ends = np.full(len(ids), ord(","), np.uint8)
+    ends[a_places[part.group_a - 1]], ends[b_places[part.group_b - 1]] = ord("|"), ord(";")
     stops = part.a_stops + part.b_stops
-    return [pa.array(["".join(written[i:j].ravel().tolist())[:-1] for i, j in zip(stops[:-1], stops[1:])], pa.string())]
+    # a row of bytes for each id: its digits, right-aligned, and what ends it
+    digits = len(str(ids.max(initial=0)))
+    powers = 10 ** np.arange(digits - 1, -1, -1)
+    table = np.arange(ids.max(initial=0) + 1)[:, None] // powers
+    shown = np.concatenate([(table > 0) | (powers == 1), np.ones((len(table), 1), bool)], 1)
+    rows = np.concatenate([table % 10 + ord("0"), np.zeros((len(table), 1), int)], 1).astype(np.uint8)[ids]
+    rows[:, -1] = ends
+    written = rows[shown[ids]].tobytes()
+    at = np.concatenate([[0], np.cumsum(shown.sum(1)[ids])])[stops].tolist()
+    return [pa.array([written[i : max(i, j - 1)] for i, j in zip(at[:-1], at[1:])], pa.binary()).cast(pa.string())]
 
 
 def linked_ids(part: Aligned) -> list[pa.Array]:
