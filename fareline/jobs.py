@@ -13,6 +13,7 @@ from fareline import schemas as S
 from fareline import tables
 from fareline.functions import detail
 from fareline.plans import demand, history, metric_rows, metrics, named, routes, store
+from fareline.plans.route_service import RouteLog, in_runs
 from fareline.session import run_folder
 from fareline.sources import results_topic, route_topic, trip_topic
 from fareline.streaming.sinks import batch_folder, read_batches, write_batch
@@ -178,7 +179,7 @@ def update_routes(spark: SparkSession, tables_dir: str, out: str | None = None)
     are kept apart with their reason (``out``/rejected).  Returns the decisions."""
     out, run = out or run_folder(spark, "update_routes"), uuid.uuid4().hex
     requests, log = tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), _log_with_additions(spark, tables_dir, out)
-    write_batch(routes.update_routes(requests, log), f"{out}/decisions", run)
+    write_batch(routes.update_routes(requests, log, routes.add_routes(requests, log)), f"{out}/decisions", run)
     decided = spark.read.parquet(batch_folder(f"{out}/decisions", run))
     accepted = decided.where(F.col("accepted")).select("request_id", "route_id", *S.ROUTE_ATTRIBUTES, "ts")
     write_batch(routes.append_to_log(log, accepted), f"{out}/route_log_additions", run)
@@ -207,6 +208,15 @@ def apply_route_requests(spark: SparkSession, tables_dir: str, out: str | None =
     return added.select("request_id", "route_id", *S.ROUTE_ATTRIBUTES, "ts", "change")
 
 
+def route_requests_in_runs(spark: SparkSession, tables_dir: str, out: str | None = None, runs: int = 4) -> DataFrame:
+    """The route service over time: requests applied run after run to one lasting
+    route log under ``out``.  Returns the route table after the last run."""
+    log = RouteLog(spark, _log(spark, tables_dir), out or run_folder(spark, "route_requests_in_runs"))
+    for run, requests in enumerate(in_runs(tables.read(spark, tables_dir, tables.ROUTE_REQUESTS), runs)):
+        log.apply(requests, run)
+    return log.current_routes()
+
+
 # Histories --------------------------------------------------------------------------------------------------------
 
 

@@ -14,6 +14,9 @@ job.  This operator splits each key's rows into time buckets instead:
 
 Sum, min and max are supported; min and max take any orderable value, structs
 included, which is how arg-min, arg-max and "last row so far" are expressed.
+A fourth kind, the peak, is the highest value so far on top of a running sum.  A
+bucket passes on two numbers for it, its sum and its own peak, and these combine in
+any grouping.  Peaks of running sums and counters that may be set forward are peaks.
 The bucket table holds at most one row per (key, bucket), so the only
 unpartitioned window (for keyless scans) covers one row per bucket of the time
 span, never the data itself.
@@ -46,11 +49,12 @@ def time_bucket(ts: Column, seconds: int) -> Column:
 
 @dataclass(frozen=True)
 class Running:
-    """One running aggregate: output column, kind (sum, min or max) and input."""
+    """One running aggregate: output column, kind (sum, min, max or peak) and input; a peak also has a summed ``step``."""
 
     name: str
     kind: str
     value: Column
+    step: Column | None = None
 
 
 def running_sum(name: str, value: Column) -> Running:
@@ -65,7 +69,12 @@ def running_max(name: str, value: Column) -> Running:
     return Running(name, "max", value)
 
 
-_AGG = {"sum": F.sum, "min": F.min, "max": F.max}
+def running_peak(name: str, step: Column, value: Column | None = None) -> Running:
+    """The highest ``value`` (0 by default) plus the sum of ``step`` up to its row; rows without a value only add their step."""
+    return Running(name, "peak", F.lit(0).cast("long") if value is None else value, F.coalesce(step, F.lit(0)).cast("long"))
+
+
+_AGG = {"sum": F.sum, "min": F.min, "max": F.max, "peak": F.max}
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
@@ -102,7 +111,10 @@ def running(
     bucket_seconds = bucket_seconds or bucket_seconds_for(df)
     bucket = time_bucket(F.col(time_col), bucket_seconds)
     columns = df.columns
-    staged = df.select("*", bucket.alias(BUCKET), *[a.value.alias(f"_v_{a.name}") for a in aggs])
+    peaks = [a for a in aggs if a.kind == "peak"]
+    staged = df.select(
+        "*", bucket.alias(BUCKET), *[a.value.alias(f"_v_{a.name}") for a in aggs], *[a.step.alias(f"_s_{a.name}") for a in peaks]
+    )
 
     if descending:
         order = [F.col(c).desc() if isinstance(c, str) else c for c in order]
@@ -110,6 +122,11 @@ def running(
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     running_frame = in_bucket.rowsBetween(Window.unboundedPreceding, last)
     whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if peaks:  # in the same pass over the sorted bucket, each value is lifted by the steps before it
+        steps = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        staged = staged.withColumns(
+            {f"_v_{a.name}": F.col(f"_v_{a.name}") + F.sum(f"_s_{a.name}").over(steps) for a in peaks}
+        )
     # One Window pass gives each row its in-bucket running value, the bucket's
     # total and its position; the first row of each bucket then carries the
     # total, so no separate (sort-based) aggregation of the input is needed.
@@ -119,18 +136,29 @@ def running(
         F.row_number().over(in_bucket).alias("_pos"),
         *[_AGG[a.kind](f"_v_{a.name}").over(running_frame).alias(f"_l_{a.name}") for a in aggs],
         *[_AGG[a.kind](f"_v_{a.name}").over(whole_bucket).alias(f"_t_{a.name}") for a in aggs],
+        *[F.sum(f"_s_{a.name}").over(whole_bucket).alias(f"_u_{a.name}") for a in peaks],
     )
 
     bucket_order = F.col(BUCKET).desc() if descending else F.col(BUCKET)
     before = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     if not keys:
         before = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = local.where(F.col("_pos") == 1).select(
-        *keys, BUCKET, *[_AGG[a.kind](f"_t_{a.name}").over(before).alias(f"_c_{a.name}") for a in aggs]
+    totals = local.where(F.col("_pos") == 1)
+    if peaks:  # steps of all earlier buckets, which lift this bucket's peak
+        lifts = {f"_b_{a.name}": F.coalesce(F.sum(f"_u_{a.name}").over(before), F.lit(0)) for a in peaks}
+        totals = totals.withColumns(lifts).withColumns(
+            {f"_t_{a.name}": F.col(f"_t_{a.name}") + F.col(f"_b_{a.name}") for a in peaks}
+        )
+    carry = totals.select(
+        *keys, BUCKET, *[_AGG[a.kind](f"_t_{a.name}").over(before).alias(f"_c_{a.name}") for a in aggs],
+        *[f"_b_{a.name}" for a in peaks],
     )
 
     joined = local.join(carry, on=[*keys, BUCKET], how="left")
+
+    def local_value(a: Running) -> Column:
+        return F.col(f"_l_{a.name}") + F.col(f"_b_{a.name}") if a.kind == "peak" else F.col(f"_l_{a.name}")
+
     return joined.select(
-        *columns,
-        *[_combine(a.kind, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name) for a in aggs],
+        *columns, *[_combine(a.kind, F.col(f"_c_{a.name}"), local_value(a)).alias(a.name) for a in aggs]
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import guarded_occupancy, hour_start, occupancy
-from fareline.operators.scan import running, running_max, running_min, running_sum
+from fareline.operators.scan import running, running_max, running_min, running_peak, running_sum
 from fareline.plans.routes import matched, trips_with_route_state
 
 ORDER = ["ts", "seq"]
@@ -134,16 +134,16 @@ def per_transport_type(trips: DataFrame) -> DataFrame:
     """Every typed trip with its type's running passenger sum, the peak of that
     sum so far, and the number of trips so far as ``step``."""
     typed = trips.where(F.col("transport_type").isNotNull()).select("transport_type", "ts", "seq", "current_passengers")
-    run = running(
+    return running(
         typed,
         ["transport_type"],
         ORDER,
         [
             running_sum("running_passengers", F.col("current_passengers").cast("long")),
             running_sum("step", F.lit(1).cast("long")),
+            running_peak("peak_passengers", F.col("current_passengers")),
         ],
     )
-    return running(run, ["transport_type"], STEP_ORDER, [running_max("peak_passengers", F.col("running_passengers"))])
 
 
 def transport_type_running_passengers(trips: DataFrame) -> DataFrame:

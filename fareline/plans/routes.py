@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.asof import asof
 from fareline.operators.scan import running, running_max, running_min, running_sum
+from fareline.plans.route_service import ENTRY, decide_updates, entries_of, written_entries
 from fareline.schemas import ROUTE_ATTRIBUTES
 
 ROUTE_STATE_FIELDS = ["deleted", *ROUTE_ATTRIBUTES]
@@ -237,26 +238,18 @@ def add_routes(requests: DataFrame, route_log: DataFrame) -> DataFrame:
     return fresh.select(*cols).unionByName(given.select(*cols))
 
 
-def update_routes(requests: DataFrame, route_log: DataFrame) -> DataFrame:
-    """Decide every update request (action ``update``): accepted when its
-    route has a row at or before the request's time and the latest such row
-    is not a delete; refused otherwise, unknown and missing ids included.
+def update_routes(requests: DataFrame, route_log: DataFrame, added: DataFrame | None = None) -> DataFrame:
+    """Decide every update request (action ``update``): accepted when its route exists
+    just before it, going by the log and by the routes that earlier requests ``added``
+    (rows of :func:`add_routes`); refused otherwise, unknown and missing ids included.
     The request's five attributes (NULLs included) are what an accepted
     update writes.
     """
-    updates = requests.where(F.col("action") == "update")
-    cols = ["request_id", "route_id", *ROUTE_ATTRIBUTES, "ts"]
-    looked_up = asof(updates.select(*cols), route_log, key="route_id", log_fields=["deleted"], state_col="route", probe_seq="request_id")
-    decided = looked_up.withColumn("accepted", matched())
-    no_id = updates.where(F.col("route_id").isNull()).select(*cols).withColumn("accepted", F.lit(False)).withColumn(
-        "route", F.lit(None).cast(looked_up.schema["route"].dataType)
-    )
-    both = decided.unionByName(no_id)
-    reason = F.when(F.col("accepted"), F.lit(None).cast("string")).when(F.col("route_id").isNull(), F.lit("missing_id")).when(
-        F.col("route").isNull(), F.lit("unknown_route")
-    ).otherwise(F.lit("deleted"))
-    return both.select(
-        "request_id", "route_id", "accepted", *ROUTE_ATTRIBUTES, "ts", reason.alias("reason")
+    entries = entries_of(route_log)
+    if added is not None:
+        entries = entries.unionByName(written_entries(added).select(*ENTRY))
+    return decide_updates(requests.where(F.col("action") == "update"), entries).select(
+        "request_id", "route_id", "accepted", *ROUTE_ATTRIBUTES, "ts", "reason"
     )
 
 

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fareline.operators.scan import running, running_max, running_min, running_sum
+from fareline.operators.scan import running, running_max, running_min, running_peak, running_sum
 
 BASE = datetime(2024, 1, 1)
 
@@ -57,3 +57,21 @@ def test_struct_running_max_is_latest_row(spark):
     df = spark.createDataFrame(data, "k int, ts timestamp, seq long, label string")
     got = running(df, ["k"], ["ts", "seq"], [running_max("last", F.struct("ts", "seq", "label"))], bucket_seconds=2)
     assert {r.seq: r["last"]["label"] for r in got.collect()} == {1: "v1", 3: "v3", 5: "v5", 9: "v9"}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=records, bucket=st.sampled_from([1, 7, 60, 100000]), keyed=st.booleans(), exclusive=st.booleans())
+def test_running_peak_matches_walk(spark, rows, bucket, keyed, exclusive):
+    """A third of the rows have no value of their own; they only add their step."""
+    data = [(k, BASE + timedelta(seconds=t), v, None if i % 3 == 0 else 2 * v, i) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k int, ts timestamp, step long, v long, seq long")
+    got = running(df, ["k"] if keyed else [], ["ts", "seq"], [running_peak("r", F.col("step"), F.col("v"))],
+                  bucket_seconds=bucket, exclusive=exclusive)
+    sums, best, want = {}, {}, {}
+    for k, _, step, v, seq in sorted(data, key=lambda r: (r[1], r[4])):
+        k = k if keyed else None
+        before, sums[k] = best.get(k), sums.get(k, 0) + step
+        if v is not None:
+            best[k] = max(v + sums[k], best.get(k, v + sums[k]))
+        want[seq] = before if exclusive else best.get(k)
+    assert {r.seq: r.r for r in got.collect()} == want
