@@ -362,6 +362,10 @@ def metric_by_id(spark: SparkSession, tables_dir: str, metric_id: str | None = N
     return store.metric_by_id(s, wanted)
 
 
+def latest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.latest_metrics(_store(spark, tables_dir))
+
+
 def metrics_by_type(spark: SparkSession, tables_dir: str, metric_type: str = S.TOTAL_PASSENGERS_PER_ROUTE) -> DataFrame:
     return store.metrics_by_type(_store(spark, tables_dir), metric_type)
 
@@ -385,3 +389,11 @@ def route_load_factor_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def operator_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.operator_summary(_trips(spark, tables_dir))
+
+
+def origin_destination_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.origin_destination_demand(_trips(spark, tables_dir))
+
+
+def route_capacity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.route_capacity_history(_trips(spark, tables_dir), _log(spark, tables_dir))

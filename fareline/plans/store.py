@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline import schemas as S
 from fareline.schemas import METRIC_COLUMNS
 from fareline.sources.metrics_table import MetricsTable
 from fareline.sources.results_topic import declared_fields, decode_metric_envelopes
@@ -12,6 +13,29 @@ from fareline.sources.results_topic import declared_fields, decode_metric_envelo
 UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 
 
+#: Metrics with a value for each route, and with one for each transport type; the others have one value.
+PER_ROUTE = (S.TOTAL_PASSENGERS_PER_ROUTE, S.AVAILABLE_SEATS_PER_ROUTE, S.OCCUPANCY_PERCENTAGE_PER_TRIP)
+PER_TYPE = (S.AVERAGE_PASSENGERS_PER_TYPE, S.TYPE_WITH_MAX_PASSENGERS, S.LEAST_OCCUPIED_ROUTE_PER_TYPE)
+
+
+def with_series(store: DataFrame) -> DataFrame:
+    """``store`` with ``series_route`` and ``series_type``, which tell the series of one
+    metric apart; rows without their series' route or type are left out."""
+    per_route, per_type = F.col("metric_type").isin(*PER_ROUTE), F.col("metric_type").isin(*PER_TYPE)
+    known = ~(per_route & F.col("route_id").isNull()) & ~(per_type & F.col("transport_type").isNull())
+    return store.where(known).withColumns(
+        {"series_route": F.when(per_route, F.col("route_id")), "series_type": F.when(per_type, F.col("transport_type"))}
+    )
+
+
+def latest_metrics(store: DataFrame) -> DataFrame:
+    """The newest row of every metric series, by time and then by id, unchanged."""
+    values = [c for c in METRIC_COLUMNS if c not in ("ts", "metric_id")]
+    newest = F.max(F.struct("ts", "metric_id", *values)).alias("row")
+    rows = with_series(store).groupBy(F.col("metric_type").alias("series"), "series_route", "series_type").agg(newest)
+    return rows.select(*[F.col(f"row.{c}").alias(c) for c in METRIC_COLUMNS])
+
+
 def list_metrics(store: DataFrame) -> DataFrame:
     """Every stored metric row, unchanged, in no particular order."""
     return store.select(*METRIC_COLUMNS)

@@ -15,9 +15,14 @@ def is_object(value: Column) -> Column:
     scalar, JSON null, empty or truncated text, and no text after the object).
 
     The text is read as the only element of an array, because the parser would
-    otherwise stop after the first value."""
-    element = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", STRICT)
-    return (F.size(element) == 1) & F.get(element, F.lit(0)).isNotNull() & value.rlike(r"\}\s*$")
+    otherwise stop after the first value.  A text may itself close that array early,
+    so one with a closing bracket must also leave room for a second element."""
+
+    def elements(after: str) -> Column:
+        return F.from_json(F.concat(F.lit("["), value, F.lit(after)), "array<map<string,string>>", STRICT)
+
+    whole = F.when(value.contains("]"), F.size(elements(",{}]")) == 2).otherwise(F.lit(True))
+    return (F.size(elements("]")) == 1) & F.get(elements("]"), F.lit(0)).isNotNull() & value.rlike(r"\}\s*$") & whole
 
 
 def text_fields(value: Column, names: list[str]) -> Column:

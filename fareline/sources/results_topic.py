@@ -45,19 +45,29 @@ PAYLOAD = T.StructType(
 DECLARED_TYPES = {
     "boolean": "boolean", "int8": "int", "int16": "int", "int32": "int", "int64": "bigint", "float": "double", "double": "double",
 }
+#: Number types from narrow to wide.
+NUMBERS = ["int", "bigint", "double"]
 #: Fields beyond the base ones that every metrics table has.
 KNOWN_EXTRA = {"unit": "string"}
 
 
+def widest(types: set[str]) -> str:
+    """The narrowest type that holds values of all the given ones: text, unless they are equal or all numbers."""
+    if len(types) == 1:
+        return next(iter(types))
+    return max(types, key=NUMBERS.index) if types <= set(NUMBERS) else "string"
+
+
 def declared_fields(messages: DataFrame) -> dict[str, str]:
-    """Fields beyond the base ones that the envelopes' schemas declare, with their Spark types."""
+    """Fields beyond the base ones that the envelopes' schemas declare, each with the
+    Spark type that holds all its declared types."""
     declared = F.from_json("value", "schema struct<fields:array<struct<field:string,type:string>>>")["schema"]["fields"]
     rows = (
         messages.select(F.explode(declared).alias("f"))
         .where(F.col("f.field").isNotNull() & ~F.col("f.field").isin([name for name, _ in ENVELOPE_FIELDS]))
-        .groupBy("f.field").agg(F.min("f.type").alias("type"))
+        .groupBy("f.field").agg(F.collect_set("f.type").alias("types"))
     )
-    return KNOWN_EXTRA | {r["field"]: DECLARED_TYPES.get(r["type"], "string") for r in rows.collect()}
+    return KNOWN_EXTRA | {r["field"]: widest({DECLARED_TYPES.get(t, "string") for t in r["types"] or [""]}) for r in rows.collect()}
 
 
 def _text(value):

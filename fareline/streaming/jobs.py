@@ -31,7 +31,9 @@ from fareline.sources.results_topic import declared_fields, decode_metric_envelo
 from fareline.streaming import live
 from fareline.streaming import queries as Q
 from fareline.streaming.hourly import HOUR_SECONDS, HourlySummary
-from fareline.streaming.sinks import BATCH, batch_folder, changelog_writer, latest_per_key, leader_writer, read_batches, write_batch
+from fareline.streaming.sinks import (
+    BATCH, batch_folder, changelog_writer, corrected_sums, latest_per_key, leader_writer, read_batches, write_batch,
+)
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -57,6 +59,11 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFra
     return df if df is not None else spark.createDataFrame([], schema)
 
 
+def _newest(stored: DataFrame | None) -> DataFrame | None:
+    """The rows of the latest batch."""
+    return None if stored is None else stored.where(F.col(BATCH) == stored.agg(F.max(BATCH)).scalar()).drop(BATCH)
+
+
 def _no_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], tables.SCHEMAS[table])
 
@@ -155,6 +162,25 @@ def stream_total_occupancy_percentage(spark: SparkSession, tables_dir: str, fold
     return out.where((F.col("n_trips") > 0) & (F.col("n_routes") > 0)).select(pct.alias("occupancy_percentage"))
 
 
+def stream_current_occupancy_percentage(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+    """All passengers so far over the seats of the routes as they now stand.  An updated route replaces its old seats,
+    a deleted one takes them out.  No row before both streams have delivered."""
+    folder = _folder(spark, "stream_current_occupancy_percentage", folder)
+    rows = Q.passengers_and_routes(_trips(spark, tables_dir, max_files), _routes(spark, tables_dir, max_files))
+    is_route = F.col("latest").isNotNull()
+    contributions = {
+        "passengers": F.col("passengers"),
+        "seats": F.when(~F.col("latest.deleted"), F.col("latest.capacity")),
+        "trips_seen": F.when(~is_route, 1),
+        "routes_seen": F.when(is_route, 1),
+    }
+    _start(rows, folder, "update", corrected_sums(spark, folder, ["route_id"], contributions), trigger, wait)
+    sums = _newest(read_batches(spark, f"{folder}/sums"))
+    sums = _or_empty(spark, sums, ", ".join(f"{c} bigint" for c in contributions))
+    share = F.when(F.col("seats") > 0, F.lit(100.0) * F.col("passengers") / F.col("seats")).otherwise(F.lit(0.0))
+    return sums.where((F.col("trips_seen") > 0) & (F.col("routes_seen") > 0)).select(share.alias("occupancy_percentage"))
+
+
 def stream_max_occupancy(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
     """Highest single-trip occupancy so far, labelled global once above zero."""
     out = _keyed(spark, "stream_max_occupancy", folder, Q.max_occupancy(_trips(spark, tables_dir, max_files)), [], trigger, wait,
@@ -169,10 +195,7 @@ def stream_max_occupancy(spark: SparkSession, tables_dir: str, folder: str | Non
 
 
 def _leader(spark, folder):
-    stored = read_batches(spark, f"{folder}/leader")
-    if stored is None:
-        return None
-    return stored.where(F.col(BATCH) == stored.agg(F.max(BATCH)).scalar()).drop(BATCH)
+    return _newest(read_batches(spark, f"{folder}/leader"))
 
 
 def stream_passenger_with_most_trips(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:

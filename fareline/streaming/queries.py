@@ -66,6 +66,18 @@ def occupancy_totals(trip_stream: DataFrame, route_stream: DataFrame) -> DataFra
     return both.agg(F.sum("p").alias("s"), F.sum("c").alias("c"), F.sum("t").alias("n_trips"), F.sum("r").alias("n_routes"))
 
 
+def passengers_and_routes(trip_stream: DataFrame, route_stream: DataFrame) -> DataFrame:
+    """The passengers of all trips and the latest row of every route, in one streaming aggregate.
+
+    The trips' row has no ``route_id`` and no ``latest``; the routes' rows have no passengers."""
+    latest = F.struct("ts", "seq", "deleted", "capacity")
+    rows = trip_stream.select(F.lit(None).cast("long").alias("route_id"), F.col("current_passengers").cast("long").alias("passengers"))
+    rows = rows.unionByName(
+        route_stream.where(F.col("route_id").isNotNull()).select("route_id", latest.alias("latest")), allowMissingColumns=True
+    )
+    return rows.groupBy("route_id").agg(F.sum("passengers").alias("passengers"), F.max("latest").alias("latest"))
+
+
 def max_occupancy(trip_stream: DataFrame) -> DataFrame:
     part = trip_stream.where(F.col("operator_name").isNotNull() & (F.col("capacity") > 0))
     return part.agg(F.max(occupancy()).alias("m"), F.count(F.lit(1)).alias("n"))

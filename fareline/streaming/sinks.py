@@ -13,6 +13,7 @@ table, so that readers need it and the batches after it only.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,3 +108,33 @@ def leader_writer(
         write_batch(best.select("best.row.*"), leader_path, batch_id)
 
     return write
+
+
+def corrected_sums(
+    spark: SparkSession, folder: str, keys: list[str], contributions: dict[str, Column]
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function: sums over the current rows of a keyed aggregate, kept in ``folder``/sums.
+
+    ``contributions`` say what a row adds to each sum.  An updated row takes out what the
+    row before it added, so a micro-batch costs what it changes.  Each batch starts from
+    the sums of the batch before; a replay therefore counts nothing twice.
+    """
+    log, sums = f"{folder}/changelog", f"{folder}/sums"
+
+    def added(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*[(sign * F.coalesce(c, F.lit(0))).cast("long").alias(name) for name, c in contributions.items()])
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        append_to_log(batch_df, log, batch_id, lambda: latest_per_key(spark, log, keys))
+        updated = read_batches(spark, batch_folder(log, batch_id))
+        parts = [added(updated, 1)]
+        before = latest_per_key(spark, log, keys, before=batch_id)
+        if before is not None:
+            same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+            parts.append(added(before.alias("old").join(updated.alias("new"), same, "left_semi"), -1))
+        if batch_id > 0:
+            parts.append(read_batches(spark, batch_folder(sums, batch_id - 1)))
+        total = reduce(DataFrame.unionByName, parts).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in contributions])
+        write_batch(total, sums, batch_id)
+
+    return write

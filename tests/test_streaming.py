@@ -54,6 +54,7 @@ SAME_AS_BATCH = [
     ("stream_total_passengers_for_all_trips", "total_passengers_for_all_trips"),
     ("stream_total_seating_capacity", "total_seating_capacity"),
     ("stream_total_occupancy_percentage", "total_occupancy_percentage"),
+    ("stream_current_occupancy_percentage", "current_occupancy_percentage"),
     ("stream_max_occupancy", "operator_with_max_occupancy"),
     ("stream_passenger_with_most_trips", "passenger_with_most_trips"),
     ("stream_transport_type_passengers", "transport_type_with_max_passengers"),
@@ -74,18 +75,11 @@ def test_stream_equals_batch(spark, split_dir, odd_dir, stream_name, batch_name)
     assert_same_frames(got, getattr(jobs, batch_name)(spark, odd_dir))
 
 
-@pytest.mark.parametrize("stream_name,batch_name", [
-    ("stream_route_totals", "total_passengers_per_route"),
-    ("stream_passenger_with_most_trips", "passenger_with_most_trips"),
-    ("stream_average_passengers", "average_passengers_per_transport_type"),
-    ("stream_transport_type_passengers", "transport_type_with_max_passengers"),
-    ("stream_least_occupied_route", "least_occupied_route_per_transport_type"),
-    ("stream_route_update_feed", "route_update_feed"),
-])
+@pytest.mark.parametrize("stream_name,batch_name", SAME_AS_BATCH)
 def test_stream_resumes_after_restart(spark, odd_dir, stream_name, batch_name):
     target = tempfile.mkdtemp(prefix="fareline-restart-")
     folder = tempfile.mkdtemp(prefix="fareline-restart-state-")
-    names = [tables.TRIPS, tables.ROUTES]
+    names = [tables.TRIPS, tables.ROUTES, tables.TRIP_MESSAGES, tables.ROUTE_MESSAGES, tables.RESULT_MESSAGES]
     run = getattr(stream_jobs, stream_name)
     split_tables(odd_dir, target, names, only=1)
     run(spark, target, folder=folder, max_files=1)

@@ -153,3 +153,31 @@ def test_decode_jobs_quarantine_what_they_reject(spark, odd_dir):
         except (TypeError, ValueError):
             continue
         assert not isinstance(parsed, dict), row.value
+
+
+def test_text_after_the_object_is_rejected(spark):
+    from fareline.sources.json_fields import is_object
+
+    # made-up texts, each beside whether it is one JSON object
+    texts = [('{"a":1}] {"b":2}', False), ('{"a":1}]', False), ('{"a":[1,2]}', True), ('{"a":"]"} ', True), ('{"a":1},{"b":2}', False),
+             ('{"a":"x]"}]', False), ('[{"a":1}]', False), ('{"a":[{"b":"]}"}]}', True), ('{}', True), ('{"a":1}]{}', False)]
+    rows = spark.createDataFrame(texts, "value string, good boolean").select("value", "good", is_object(F.col("value")).alias("found"))
+    assert [r.value for r in rows.collect() if bool(r.found) != r.good] == []
+
+
+def test_declared_fields_may_change_their_type(spark):
+    def message(k, kind, value):  # made up: an envelope that declares a field of its own
+        fields = [{"field": "delay", "type": kind}]
+        payload = {"metricid": f"id{k}", "metrictype": "M", "value": 1.0, "timestamp": "2024-01-01 08:00:00", "delay": value}
+        return None, json.dumps({"schema": {"fields": fields}, "payload": payload}), datetime(2024, 1, 1), 0, k
+
+    big, path = 1 << 40, f"{tempfile.mkdtemp(prefix='fareline-types-')}/metrics"
+    batches = [[message(1, "int32", 5)], [message(2, "int64", big), message(3, "int32", 7)], [message(4, "double", 0.5)]]
+    want, kinds = {}, ["int", "bigint", "double"]
+    for batch, kind in zip(batches, kinds):
+        table = store.results_to_metrics_table(spark, spark.createDataFrame(batch, schemas.MESSAGE), path)
+        want |= {f"id{m[4]}": json.loads(m[1])["payload"]["delay"] for m in batch}
+        assert dict(table.dtypes)["delay"] == kind
+        assert {r.metric_id: r.delay for r in table.collect()} == want
+    table = store.results_to_metrics_table(spark, spark.createDataFrame([message(5, "string", "late")], schemas.MESSAGE), path)
+    assert {r.delay for r in table.collect()} == {"5", "7", str(big), "0.5", "late"}
