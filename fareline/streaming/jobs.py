@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fareline import schemas as S
 from fareline import tables
 from fareline.operators.scan import time_bucket
-from fareline.plans import metric_rows, metrics, routes
+from fareline.plans import metric_rows, metrics, routes, store
 from fareline.plans.segments import BUCKET, route_events, route_segments
 from fareline.session import run_folder
 from fareline.sources import route_topic, trip_topic
@@ -274,7 +274,7 @@ def stream_metrics_table_sink(spark: SparkSession, tables_dir: str, folder: str
     return _or_empty(spark, table.read(), METRICS_TABLE)
 
 
-def stream_messages_to_metrics_table(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+def _live_path(spark, tables_dir, folder, trigger, wait, max_files) -> DataFrame:
     """The live path: trip and route messages are decoded, all thirteen metrics kept up to date,
     and their changes published as envelopes on the results topic, from which the metrics table is filled.
 
@@ -282,9 +282,9 @@ def stream_messages_to_metrics_table(spark: SparkSession, tables_dir: str, folde
     occupancy per trip and the metrics that depend on order.  The table gets a row for
     every total that a micro-batch updated, for every trip, and for every leader, peak,
     per-route total or lowest value that changed.  The topic is the folder ``results``;
-    each micro-batch is a partition of its own.
+    each micro-batch is a partition of its own.  Values carry the time at which they were
+    published, so the newest of a series is the one that holds; NaN withdraws a value.
     """
-    folder = _folder(spark, "stream_messages_to_metrics_table", folder)
     table = MetricsTable(spark, f"{folder}/metrics")
 
     def publisher(query: int, name: str) -> Callable[[DataFrame, int], None]:
@@ -311,6 +311,20 @@ def stream_messages_to_metrics_table(spark: SparkSession, tables_dir: str, folde
     return _or_empty(spark, table.read(), METRICS_TABLE)
 
 
+def stream_messages_to_metrics_table(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+    """The metrics table that trip and route messages fill, all values ever published."""
+    return _live_path(spark, tables_dir, _folder(spark, "stream_messages_to_metrics_table", folder), trigger, wait, max_files)
+
+
+def stream_topics_to_metrics_table(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:
+    """The dashboard of the live path: from trip and route messages to the values that now hold
+    of the means per type, the route totals, all seats and the share of them taken."""
+    stored = _live_path(spark, tables_dir, _folder(spark, "stream_topics_to_metrics_table", folder), trigger, wait, max_files)
+    shown = (S.AVERAGE_PASSENGERS_PER_TYPE, S.TOTAL_SEATING_CAPACITY, S.TOTAL_OCCUPANCY_PERCENTAGE, S.TOTAL_PASSENGERS_PER_ROUTE)
+    newest = store.latest_metrics(stored.where(F.col("metric_type").isin(*shown)))
+    return newest.where(~F.isnan("value")).select("metric_type", "route_id", "transport_type", "value")
+
+
 # Order-dependent values from hourly summaries -----------------------------------------------------------------------
 
 

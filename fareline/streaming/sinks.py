@@ -66,10 +66,13 @@ def read_log(spark: SparkSession, path: str) -> DataFrame | None:
     return log
 
 
-def read_batches(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
-    """Every batch's rows with their ``batch_id``; None before the first batch."""
+def read_batches(spark: SparkSession, path: str, merge_schema: bool = False, base: str | None = None) -> DataFrame | None:
+    """Every batch's rows with their ``batch_id``; None before the first batch.
+
+    ``path`` may name some folders of the table ``base`` by a pattern."""
+    reader = spark.read.option("mergeSchema", merge_schema)
     try:
-        return spark.read.option("mergeSchema", merge_schema).parquet(path)
+        return (reader.option("basePath", base) if base else reader).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND" or "Unable to infer schema" in str(error):
             return None  # no folder yet, or one without files

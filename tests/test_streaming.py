@@ -4,13 +4,16 @@ double counting."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import time
+from datetime import datetime
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fareline import jobs, tables
 from fareline import schemas as S
@@ -148,6 +151,47 @@ def test_messages_bring_all_metrics_to_the_table(spark, split_dir, odd_dir, max_
             assert set(want) <= set(got), metric_type
 
 
+def newest_from_messages(trips, log):
+    """What the live path should hold in the end, from the batch plans over the decoded messages."""
+    shown = [S.AVERAGE_PASSENGERS_PER_TYPE, S.TOTAL_SEATING_CAPACITY, S.TOTAL_OCCUPANCY_PERCENTAGE, S.TOTAL_PASSENGERS_PER_ROUTE]
+    return metric_rows.all_metrics(trips, log).where(F.col("metric_type").isin(shown)).select(
+        "metric_type", "route_id", "transport_type", "value")
+
+
+def test_live_path_holds_the_newest_values_across_a_restart(spark, odd_dir):
+    target, folder = tempfile.mkdtemp(prefix="fareline-live-"), tempfile.mkdtemp(prefix="fareline-live-state-")
+    names = [tables.TRIP_MESSAGES, tables.ROUTE_MESSAGES]
+    split_tables(odd_dir, target, names, only=1)
+    stream_jobs.stream_topics_to_metrics_table(spark, target, folder=folder, max_files=1)
+    split_tables(odd_dir, target, names)
+    got = stream_jobs.stream_topics_to_metrics_table(spark, target, folder=folder, max_files=1)
+    trips, log = trip_topic.as_trip_records(jobs.decode_trips(spark, odd_dir)), jobs.decode_routes(spark, odd_dir)
+    assert_same_frames(got, newest_from_messages(trips, log))
+
+
+def test_late_messages_correct_the_metrics_table(spark):
+    """A late trip lowers a mean, and a late delete takes away the only trips that had found their route."""
+    at = lambda minute: datetime(2024, 1, 1, 8, minute)
+    trip = lambda route, people: json.dumps({"routeId": route, "transportType": "Bus", "capacity": 10, "currentPassengers": people})
+    route = json.dumps({"capacity": 20, "transportType": "Bus"})
+    target = tempfile.mkdtemp(prefix="fareline-corrections-")
+    # made-up messages: (table, file, rows of key, value, timestamp, partition, offset)
+    for name, rows in [
+        (f"{tables.ROUTE_MESSAGES}-0", [("1", route, at(0), 0, 0), ("2", route, at(0), 0, 1)]),
+        (f"{tables.TRIP_MESSAGES}-0", [("1", trip(1, 6), at(10), 0, 0), ("2", trip(2, 4), at(10), 0, 1)]),
+        (f"{tables.ROUTE_MESSAGES}-1", [("2", None, at(5), 0, 2)]),
+        (f"{tables.TRIP_MESSAGES}-1", [("1", trip(1, 2), at(1), 0, 2)]),
+    ]:
+        path = f"{target}/{name}.parquet"
+        spark.createDataFrame(rows, S.MESSAGE).coalesce(1).write.parquet(path)
+        for file in [path, *(os.path.join(path, f) for f in os.listdir(path))]:
+            os.utime(file, (time.time() + int(name[-1]), time.time() + int(name[-1])))
+    got = stream_jobs.stream_topics_to_metrics_table(spark, target, max_files=1).collect()
+    assert {tuple(r) for r in got} == {
+        (S.AVERAGE_PASSENGERS_PER_TYPE, 0, "Bus", 4.0), (S.TOTAL_SEATING_CAPACITY, 0, "", 40.0),
+        (S.TOTAL_OCCUPANCY_PERCENTAGE, 0, "", 30.0), (S.TOTAL_PASSENGERS_PER_ROUTE, 1, "Bus", 8.0)}
+
+
 def test_hourly_late_data_within_bounds(spark, split_dir, odd_dir):
     got = stream_jobs.stream_hourly_late_data(spark, split_dir, max_files=1).toPandas()
     full = jobs.hourly_trips_by_type(spark, odd_dir).toPandas()
@@ -166,8 +210,6 @@ def test_hourly_late_data_within_bounds(spark, split_dir, odd_dir):
 
 
 def test_all_metrics_stream_agrees_with_batch(spark, split_dir, odd_dir):
-    from pyspark.sql import functions as F
-
     # the busiest hour may drop trips more than 23 hours late, so only the others must agree exactly
     late_tolerant = [S.MOST_USED_TYPE_LAST_HOUR]
     cols = ["metric_type", "value", "route_id", "transport_type", "operator_name", "passenger_name"]
