@@ -5,7 +5,8 @@ numbers and their windows a hash set, which go to every task.  A text becomes a
 row of word numbers; a rolling hash over it picks the windows that may be in
 the set, and each of these is verified word by word.
 
-The set is broadcast only up to ``max_chars`` of benchmark text.  A larger
+The set takes about 70 bytes for each character of benchmark text, in every Python
+worker.  It is broadcast only up to ``max_chars``, 280 MB by default.  A larger
 benchmark is dealt into parts that are scanned one after the other, each adding
 to the hits found before.
 """
@@ -113,7 +114,7 @@ def find_passages(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
-    max_chars: int = 50_000_000,
+    max_chars: int = 4_000_000,
     result_col: str = "passages",
 ) -> DataFrame:
     """``docs`` with a struct ``result_col``: ``n_words``, ``hits`` (word places), ``items`` (ids as text, sorted).

@@ -139,8 +139,9 @@ def fit(
     """A model of the languages in ``lang_col``, learnt from all rows given.
 
     Rows without a language are not used.  Document frequencies cover every row;
-    the regression sees about ``per_language`` documents of each language, of
-    which a fifth is kept for the temperature.  Without any labelled text the
+    the regression sees about ``per_language`` documents of each language at most,
+    chosen by a hash of their text, of which a fifth is kept for the temperature.
+    Repeated rows weigh in the frequencies and count once in the regression.  Without any labelled text the
     model knows no language and answers ``und``.
     """
     known = docs.where(F.col(lang_col).isNotNull()).select(
@@ -149,13 +150,16 @@ def fit(
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros(FEATURES), np.zeros((FEATURES, 0)), 1.0)
-    sample = known.sampleBy("lang", {lang: min(1.0, per_language / n) for lang, n in sizes.items()}, seed=5)
-    sample = sample.select("lang", packed_counts("text").alias("x")).select("lang", "x.*").where("at is not null")
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, per_language / n) * (1 << 20)))])
+    mark = F.xxhash64("lang", "text")  # chooses the same texts however the rows lie, and each text once
+    chosen = known.withColumn("mark", mark).where(F.pmod("mark", F.lit(1 << 20)) < share[F.col("lang")])
+    sample = chosen.dropDuplicates(["lang", "mark"]).select("lang", "mark", packed_counts("text").alias("x"))
+    sample = sample.select("lang", "mark", "x.*").where("at is not null")
     frequencies, total = document_frequencies(known.select("text"))
     idf = np.log((1 + total) / (1 + frequencies)) + 1
     languages = sorted(sizes)
     rows, labels = [], []
-    for lang, at, n in sample.toPandas().itertuples(index=False):
+    for lang, _, at, n in sample.toPandas().sort_values(["mark", "lang"]).itertuples(index=False):
         counts = np.zeros(FEATURES)
         counts[np.frombuffer(at, np.uint32)] = np.frombuffer(n, np.uint32)
         rows.append(weighted(counts, idf))
@@ -172,8 +176,8 @@ def identify(
 ) -> DataFrame:
     """``docs`` with a struct ``result_col``: ``lang`` and its probability ``score``.
 
-    A null text or one without a letter gives ``und`` and 0.  An input column of
-    that name gives way.
+    A null text or one without a letter gives ``und`` and 0.  Repeated rows get equal
+    answers.  An input column of that name gives way.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

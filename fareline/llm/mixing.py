@@ -60,8 +60,9 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    result_col: str = "mix",
 ) -> DataFrame:
-    """``docs`` with a struct column ``mix`` of ``words, source_words, target, repeats``.
+    """``docs`` with a struct column ``result_col`` of ``words, source_words, target, repeats``.
 
     ``repeats`` says how often the mix takes the document, 0 to ``max_epochs``
     rounded up; it depends on the id, the text and ``seed`` alone, so reruns agree
@@ -107,12 +108,13 @@ def mix(
         F.col(cut)["target"].alias("target"),
         repeats.alias("repeats"),
     )
-    return with_result(joined, "mix", found).drop(source, cut)
+    return with_result(joined, result_col, found).drop(source, cut)
 
 
 def mixed_rows(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as :func:`mix` takes it, with the columns of ``docs``."""
-    chosen = mix(docs, **options)
-    copy = unused_name(chosen, "copy")
-    rows = chosen.where(F.col("mix.repeats") > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("mix.repeats"))))
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "mix"])
+    name = unused_name(docs, "mix")
+    chosen = mix(docs, result_col=name, **options)
+    copy, repeats = unused_name(chosen, "copy"), F.col(name)["repeats"]
+    rows = chosen.where(repeats > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), repeats)))
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
