@@ -43,7 +43,9 @@ SLOT_BITS = 20
 #: Marks that a tokenizer's splitter parts from the letters before them.
 MARKS = ".,;:!?%$&#*"
 #: Words whose ids a Python worker remembers at most, and the bytes of the longest such word.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 1_000_000, 32
+REMEMBERED_WORDS, REMEMBERED_BYTES = 600_000, 32
+#: Texts that are tokenised at a time.
+TEXTS = 500
 
 _LOWEST = np.uint64(1 << 31)
 _WORD_BITS = np.uint64(32)
@@ -200,12 +202,13 @@ def tokenize(docs: DataFrame, definition: str, dtype: str, end_id: int, id_col:
         known = word_ids(definition, dtype)
         end = array(dtype, [end_id]).tobytes()
         counts = np.zeros(end_id + 1, np.int64)
-        for batch in batches:
-            ids = [known.of(t.as_py() or b"") + end for t in batch.column(1).cast(pa.binary())]
+        parts = (batch[at : at + TEXTS] for batch in batches for at in range(0, len(batch), TEXTS))
+        for part in parts:
+            ids = [known.of(t.as_py() or b"") + end for t in part.column(1).cast(pa.binary())]
             new = np.bincount(np.frombuffer(b"".join(ids), dtype), minlength=len(counts))
             new[: len(counts)] += counts
             counts = new
-            columns = [batch.column(0), pa.array(ids, pa.binary()), *(pa.nulls(len(ids), c.type) for c in schema[2:])]
+            columns = [part.column(0), pa.array(ids, pa.binary()), *(pa.nulls(len(ids), c.type) for c in schema[2:])]
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(schema))
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pylist([{"seen": seen, "times": counts[seen]}], pa.schema(schema))
@@ -252,6 +255,7 @@ def write_store(
     coder, width = spark.sparkContext.broadcast((names, slots)), np.dtype(dtype).itemsize
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids.cache_clear()  # coding needs no words, so their memory is free for it
         shard, rc = TaskContext.get().partitionId(), RangeCoder(*coder.value)
         block, first, held, doc_ids = 0, 0, [], []
 
