@@ -43,7 +43,7 @@ SLOT_BITS = 20
 #: Marks that a tokenizer's splitter parts from the letters before them.
 MARKS = ".,;:!?%$&#*"
 #: Words whose ids a Python worker remembers at most, and the bytes of the longest such word.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 600_000, 32
+REMEMBERED_WORDS, REMEMBERED_BYTES = 800_000, 32
 #: Texts that are tokenised at a time.
 TEXTS = 500
 
@@ -255,7 +255,6 @@ def write_store(
     coder, width = spark.sparkContext.broadcast((names, slots)), np.dtype(dtype).itemsize
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids.cache_clear()  # coding needs no words, so their memory is free for it
         shard, rc = TaskContext.get().partitionId(), RangeCoder(*coder.value)
         block, first, held, doc_ids = 0, 0, [], []
 
