@@ -2,11 +2,10 @@
 
 Lines are compared by a normalised key (blanks stripped at both ends, A-Z in
 lower case), hashed to 128 bits.  A first pass counts the documents of each
-hash; a second finds, for every text, the positions of its frequent lines.  Counting
-shuffles hashes only; texts are shuffled once, to meet their positions.  These depend
-on the text alone, so a large group of
-exact copies needs one entry, and each document is put together again from the
-lines that stay, in their order.
+hash; a second finds, for every text, the positions of its frequent lines.
+Counting shuffles hashes only; texts are shuffled once, to meet their positions.
+These depend on the text alone, so a large group of exact copies needs one entry,
+and each document is put together again from the lines that stay, in their order.
 """
 
 from __future__ import annotations
