@@ -261,9 +261,11 @@ def hourly_occupancy_running_sums(trips: DataFrame) -> DataFrame:
 
 
 def lowest_occupancy_sums(trips: DataFrame) -> DataFrame:
-    """Per trip type and clock hour, the lowest running occupancy sum and the first trip that reached it."""
+    """Per trip type and clock hour, the lowest running occupancy sum, the first trip that reached it, and the whole sum."""
     low = F.min(F.struct("occupancy_sum", "ts", "seq", "transport_type", "window_start")).alias("low")
-    return hourly_occupancy_running_sums(trips).groupBy("transport_type", "window_start").agg(low)
+    return hourly_occupancy_running_sums(trips).groupBy("transport_type", "window_start").agg(
+        low, F.sum(guarded_occupancy()).alias("hour_sum")
+    )
 
 
 def lowest_of_all(lows: DataFrame) -> DataFrame:

@@ -98,7 +98,9 @@ def time_summaries(records: DataFrame, seconds: int) -> DataFrame:
         "time": records.groupBy(bucket.alias(BUCKET)).agg(F.max("ts").alias("latest")),
         "segment": route_segments(route_events(trips, log), seconds),
         "type": metrics.type_buckets(trips, seconds),
-        "low": metrics.lowest_occupancy_sums(trips).select(time_bucket(F.col("window_start"), seconds).alias(BUCKET), "low"),
+        "low": metrics.lowest_occupancy_sums(trips).select(
+            "transport_type", time_bucket(F.col("window_start"), seconds).alias(BUCKET), "low", "hour_sum"
+        ),
     }
     first, *others = [df.withColumn("part", F.lit(part)) for part, df in parts.items()]
     for other in others:
@@ -110,14 +112,18 @@ def wider_summaries(summaries: DataFrame, n: int) -> DataFrame:
     """``time_summaries`` of buckets ``n`` times as wide.
 
     A route row stays in force in the buckets after its own; sums of earlier buckets
-    lift the peaks of later ones.  Of route rows without trips only the last of a bucket is kept.
+    lift the peaks of later ones, and occupancy sums those of later buckets of the same clock
+    hour.  Of route rows without trips only the last of a bucket is kept.
     """
     keys = ["part", "route_id", "transport_type", BUCKET]
     rows = summaries.withColumns({"narrow": F.col(BUCKET), BUCKET: F.floor(F.col(BUCKET) / n).cast("long")})
     together = Window.partitionBy(*keys)
     in_order = together.orderBy("narrow", "route")
     before, so_far = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(Window.unboundedPreceding, 0)
+    same_hour = Window.partitionBy(*keys, "low.window_start").orderBy("narrow").rowsBetween(Window.unboundedPreceding, -1)
+    lifted = F.col("low.occupancy_sum") + F.coalesce(F.sum("hour_sum").over(same_hour), F.lit(0.0))
     rows = rows.withColumns({
+        "low": F.col("low").withField("occupancy_sum", lifted),
         "route": F.max("route").over(so_far),
         "last_route": F.max("route").over(together),
         "peak": F.col("peak") + F.coalesce(F.sum("passengers").over(before), F.lit(0)),
@@ -125,7 +131,7 @@ def wider_summaries(summaries: DataFrame, n: int) -> DataFrame:
     merged = rows.groupBy(*keys, "route").agg(
         F.max("latest").alias("latest"), F.sum("trips").alias("trips"), F.sum("passengers").alias("passengers"),
         F.min("emptiest").alias("emptiest"), F.max("peak").alias("peak"), F.min("low").alias("low"),
-        F.first("last_route").alias("last_route"),
+        F.sum("hour_sum").alias("hour_sum"), F.first("last_route").alias("last_route"),
     )
     needless = (F.col("trips") == 0) & (F.col("route") < F.col("last_route"))
     return merged.where(~F.coalesce(needless, F.lit(False))).select(*summaries.columns)

@@ -2,10 +2,11 @@
 
 Values that depend on record order, under arbitrary lateness, can be composed from
 summaries of consecutive times.  This sink keeps the records by day and a tree of
-summaries.  A micro-batch reads again only the records of the hours that its own
-records fall into, and then only the summaries on the way up: the other hours of those
-days, and the other days of those months.  Its cost depends on the times that it
-touches, not on the length of the history.
+summaries.  Where a micro-batch's records come after all that their hour holds, the
+hour's summary absorbs them and no stored record is read.  Only hours that get a record
+out of order are summed up anew.  Then only the summaries on the way up are read: the
+other hours of those days, and the other days of those months.  The cost depends on the
+times that a micro-batch touches, not on the length of the history.
 
 Each part of a level (the hours of one day, the days of one month) is a folder with
 two versions.  A batch replaces the older one, so that a repeated batch finds what the
@@ -15,6 +16,7 @@ batch before it left.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,9 @@ class SummaryTree:
     """A ``foreachBatch`` function over records with a ``ts``.
 
     ``summarise(records, seconds)`` returns summaries of buckets that many seconds wide,
-    with the bucket's number in ``bucket`` and at least one row for each bucket that has
-    records.  ``merge(summaries, n)`` makes one bucket of every ``n``.
+    with the bucket's number in ``bucket`` and, on at least one row for each bucket that has
+    records, the time of the last one in ``latest``.  ``merge(summaries, n)`` makes one
+    bucket of every ``n``.
     """
 
     def __init__(
@@ -48,12 +51,11 @@ class SummaryTree:
         hour = time_bucket(F.col("ts"), HOUR_SECONDS)
         rows = batch_df.withColumns({HOUR: hour, DAY: F.floor(hour / WIDTHS[0]), BATCH: F.lit(batch_id)})
         self._replace(rows.hint("rebalance", DAY).sortWithinPartitions(DAY, HOUR), "records", DAY, BATCH)
-        touched = [r[0] for r in rows.select(HOUR).distinct().collect()]  # as many as the batch's time span has
-        if not touched:
+        firsts = dict(rows.groupBy(HOUR).agg(F.min("ts")).collect())  # as many hours as the batch's time span has
+        if not firsts:
             return
-        units = {h // WIDTHS[0] for h in touched}
-        records = self._read("records", DAY, units).where((F.col(BATCH) <= batch_id) & F.col(HOUR).isin(touched))
-        changed = self.summarise(records.drop(HOUR, DAY, BATCH), HOUR_SECONDS)
+        touched, units = list(firsts), {h // WIDTHS[0] for h in firsts}
+        changed = self._changed_hours(firsts, units, batch_id)
         for level, width in enumerate((*WIDTHS, None)):
             self._write(f"level{level}", changed, touched, width, units, batch_id)
             if width is not None:
@@ -61,9 +63,38 @@ class SummaryTree:
                 changed, touched = self.merge(whole.drop(UNIT, SLOT, BATCH), width), list(units)
                 units = {u // WIDTHS[level + 1] for u in units} if level + 1 < len(WIDTHS) else {0}
 
-    def _read(self, table: str, unit: str, units: set[int]) -> DataFrame | None:
+    def _changed_hours(self, firsts: dict[int, datetime], units: set[int], batch_id: int) -> DataFrame:
+        """New summaries of the hours that the batch has records of, given the time of its first record in each."""
+        added = self._read("records", DAY, units, f"/{BATCH}={batch_id}")
+        stored = self._before("level0", units, batch_id)
+        if stored is None:
+            return self.summarise(added.drop(HOUR, DAY, BATCH), HOUR_SECONDS)
+        stored = stored.where(F.col(BUCKET).isin(list(firsts))).drop(UNIT, SLOT, BATCH, "newest")
+        ends = stored.groupBy(BUCKET).agg(F.max("latest")).collect()
+        redone = [hour for hour, latest in ends if latest >= firsts[hour]]
+        if redone:
+            whole = self._read("records", DAY, {h // WIDTHS[0] for h in redone})
+            whole = whole.where((F.col(BATCH) <= batch_id) & F.col(HOUR).isin(redone))
+            added = added.where(~F.col(HOUR).isin(redone)).unionByName(whole)
+            stored = stored.where(~F.col(BUCKET).isin(redone))
+        changed = self.summarise(added.drop(HOUR, DAY, BATCH), HOUR_SECONDS)
+        if len(redone) == len(ends):
+            return changed
+        pieces = stored.withColumn(BUCKET, F.col(BUCKET) * 2).unionByName(changed.withColumn(BUCKET, F.col(BUCKET) * 2 + 1))
+        return self.merge(pieces, 2)
+
+    def _read(self, table: str, unit: str, units: set[int], part: str = "") -> DataFrame | None:
         folder = f"{self.folder}/{table}"
-        return read_batches(self.spark, f"{folder}/{unit}={{{','.join(map(str, sorted(units)))}}}", base=folder)
+        return read_batches(self.spark, f"{folder}/{unit}={{{','.join(map(str, sorted(units)))}}}{part}", base=folder)
+
+    def _before(self, table: str, units: set[int], batch_id: int) -> DataFrame | None:
+        """The units as the batches before this one left them, with the ``newest`` batch and slot of each."""
+        stored = self._read(table, UNIT, units)
+        if stored is None:
+            return None
+        old = stored.where(F.col(BATCH) < batch_id)
+        newest = F.broadcast(old.groupBy(UNIT).agg(F.max(F.struct(BATCH, SLOT)).alias("newest")))
+        return old.join(newest, UNIT).where(F.col(BATCH) == F.col(f"newest.{BATCH}"))
 
     def _replace(self, rows: DataFrame, table: str, *parts: str) -> None:
         writer = rows.write.partitionBy(*parts).mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -75,15 +106,12 @@ class SummaryTree:
         """Write the touched units anew: their changed buckets and the others of their newest version."""
         unit = F.floor(F.col(BUCKET) / width) if width else F.lit(0)
         rows = changed.withColumn(UNIT, unit.cast("long"))
-        stored = self._read(table, UNIT, units)
-        old = None if stored is None else stored.where(F.col(BATCH) < batch_id)
+        old = self._before(table, units, batch_id)
         if old is None:
             rows = rows.withColumn(SLOT, F.lit(0))
         else:
-            newest = F.broadcast(old.groupBy(UNIT).agg(F.max(F.struct(BATCH, SLOT)).alias("newest")))
-            kept = old.join(newest, UNIT).where(F.col(BATCH) == F.col(f"newest.{BATCH}"))
-            kept = kept.where(~F.col(BUCKET).isin(touched)).select(*rows.columns)
-            rows = rows.unionByName(kept).join(newest, UNIT, "left")
+            newest = F.broadcast(old.groupBy(UNIT).agg(F.first("newest").alias("newest")))
+            rows = rows.unionByName(old.where(~F.col(BUCKET).isin(touched)).select(*rows.columns)).join(newest, UNIT, "left")
             rows = rows.withColumn(SLOT, 1 - F.coalesce(f"newest.{SLOT}", F.lit(1))).drop("newest")
         self._replace(rows.withColumn(BATCH, F.lit(batch_id)).hint("rebalance", UNIT), table, UNIT, SLOT)
 

@@ -20,7 +20,9 @@ from fareline import schemas as S
 from fareline.plans import metric_rows, metrics
 from fareline.sources import trip_topic
 from fareline.streaming import jobs as stream_jobs
-from fareline.streaming import sinks
+from fareline.streaming import live, sinks
+from fareline.streaming import queries as Q
+from fareline.streaming.tree import SummaryTree
 
 from conftest import assert_same_frames
 
@@ -249,3 +251,29 @@ def test_late_trips_against_stream_time(spark):
     counted = {(r.window_start.day, r.window_start.hour): r.trip_count for r in got}
     assert counted[(1, 9)] == 1 and counted[(2, 8)] == 1
     assert counted.get((1, 8), 0) <= 1
+
+
+def test_hours_absorb_records_in_order_without_reading_them_again(spark, odd_dir):
+    """Batches in order are summed up once; a late record makes its hour be read again; a repeated batch changes nothing."""
+    records = Q.ordered_records(tables.read(spark, odd_dir, tables.TRIPS), tables.read(spark, odd_dir, tables.ROUTES)).cache()
+    (start,) = records.where(F.col("deleted").isNull()).groupBy(F.date_trunc("day", "ts").alias("day")).count().orderBy(
+        F.desc("count"), "day").first()[:1]
+    day = records.where(F.date_trunc("day", "ts") == F.lit(start)).cache()
+    times = [t for (t,) in day.select("ts").distinct().orderBy("ts").collect()]
+    cuts = [times[i * len(times) // 4] for i in range(4)] + [None]
+    pieces = [day.where((F.col("ts") >= a) & (F.col("ts") < b if b else F.lit(True))) for a, b in zip(cuts, cuts[1:])]
+    read = []
+
+    def counted(rows, seconds):
+        read.append(rows.count())
+        return live.time_summaries(rows, seconds)
+
+    tree = SummaryTree(spark, tempfile.mkdtemp(prefix="fareline-tree-"), counted, live.wider_summaries)
+    late = pieces.pop(2)
+    for batch_id, piece in enumerate(pieces):
+        tree(piece, batch_id)
+    assert sum(read) == sum(p.count() for p in pieces)
+    for _ in range(2):
+        tree(late, len(pieces))
+        assert late.count() <= read[-1] < day.count()
+        assert_same_frames(live.ordered_values(tree.current()), live.ordered_values(live.time_summaries(day, 3600)))
