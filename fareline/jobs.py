@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fareline import schemas as S
 from fareline import tables
 from fareline.functions import detail
-from fareline.plans import demand, history, metric_rows, metrics, named, routes, store
+from fareline.plans import demand, history, metric_rows, metrics, named, ridership, routes, store, trip_facts
 from fareline.plans.route_service import RouteLog, in_runs
 from fareline.session import run_folder
 from fareline.sources import results_topic, route_topic, trip_topic
@@ -366,6 +366,10 @@ def latest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.latest_metrics(_store(spark, tables_dir))
 
 
+def metric_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.metric_hourly_summary(_store(spark, tables_dir))
+
+
 def metrics_by_type(spark: SparkSession, tables_dir: str, metric_type: str = S.TOTAL_PASSENGERS_PER_ROUTE) -> DataFrame:
     return store.metrics_by_type(_store(spark, tables_dir), metric_type)
 
@@ -397,3 +401,20 @@ def origin_destination_demand(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def route_capacity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.route_capacity_history(_trips(spark, tables_dir), _log(spark, tables_dir))
+
+
+# Ridership --------------------------------------------------------------------------------------------------------
+
+
+def ridership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ridership.ridership_report(_trips(spark, tables_dir))
+
+
+def route_service_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ridership.route_service_gaps(_trips(spark, tables_dir), _log(spark, tables_dir))
+
+
+def load_trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the messages into a new trip table."""
+    messages = [_messages(spark, tables_dir, t) for t in (tables.TRIP_MESSAGES, tables.ROUTE_MESSAGES)]
+    return trip_facts.load_trip_facts(spark, *messages, run_folder(spark, "load_trip_facts"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import schemas as S
+from fareline.functions import hour_start
 from fareline.schemas import METRIC_COLUMNS
 from fareline.sources.metrics_table import MetricsTable
 from fareline.sources.results_topic import declared_fields, decode_metric_envelopes
@@ -36,6 +37,23 @@ def latest_metrics(store: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f"row.{c}").alias(c) for c in METRIC_COLUMNS])
 
 
+def metric_hourly_summary(store: DataFrame) -> DataFrame:
+    """The running values of every metric series condensed to one row per UTC clock hour.
+
+    A row has the hour's newest value (by time, then id) with its labels, the lowest and the
+    highest value, and the number of rows.  NaN is no lowest or highest value."""
+    labels = ["route_id", "transport_type", "passenger_name"]
+    number = F.when(~F.isnan("value"), F.col("value"))
+    hours = with_series(store).groupBy("metric_type", "series_route", "series_type", hour_start().alias("window_start")).agg(
+        F.count("*").alias("row_count"), F.max(F.struct("ts", "metric_id", "value", *labels)).alias("last"),
+        F.min(number).alias("min_value"), F.max(number).alias("max_value"),
+    )
+    return hours.select(
+        "metric_type", "window_start", *[f"last.{c}" for c in labels], "row_count", F.col("last.value").alias("last_value"),
+        "min_value", "max_value",
+    )
+
+
 def list_metrics(store: DataFrame) -> DataFrame:
     """Every stored metric row, unchanged, in no particular order."""
     return store.select(*METRIC_COLUMNS)

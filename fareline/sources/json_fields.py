@@ -42,3 +42,8 @@ def whole_number(text: Column, default: int | None = 0) -> Column:
     zero; ``default`` when absent, NULL, not numeric or out of range."""
     n = text.try_cast("double").try_cast("int")
     return F.coalesce(n, F.lit(default).cast("int")) if default is not None else n
+
+
+def text_value(value: Column) -> Column:
+    """The text of a JSON value (a variant) that is a text, else NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.sources.json_fields import is_object
+from fareline.sources.json_fields import is_object, text_value
 
 # Declared envelope fields and their sink types, in payload order.
 ENVELOPE_FIELDS = [
@@ -70,11 +70,6 @@ def declared_fields(messages: DataFrame) -> dict[str, str]:
     return KNOWN_EXTRA | {r["field"]: widest({DECLARED_TYPES.get(t, "string") for t in r["types"] or [""]}) for r in rows.collect()}
 
 
-def _text(value):
-    """The text of a JSON value that is a text, else NULL."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
-
-
 def _schema_literal():
     fields = F.array(*[F.struct(F.lit(f).alias("field"), F.lit(t).alias("type")) for f, t in ENVELOPE_FIELDS])
     return F.struct(
@@ -115,7 +110,7 @@ def decode_metric_envelopes(messages: DataFrame, extra: dict[str, str] = KNOWN_E
     payload = T.StructType([*PAYLOAD.fields, *[T.StructField(name, T.StringType()) for name in extra]])
     envelope = T.StructType([T.StructField("payload", payload)])
     p = messages.where(is_object(F.col("value"))).withColumn("_p", F.from_json("value", envelope)["payload"])
-    p = p.withColumns({"_id": _text(F.col("_p.metricid")), "_type": _text(F.col("_p.metrictype"))})
+    p = p.withColumns({"_id": text_value(F.col("_p.metricid")), "_type": text_value(F.col("_p.metrictype"))})
     ts_text = F.col("_p.timestamp")
     ok = (
         F.col("_p").isNotNull()

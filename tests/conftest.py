@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import math
 import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 
 import duckdb
 import pytest
@@ -57,6 +59,8 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -12,7 +12,7 @@ from fareline import jobs
 BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(jobs, n).__module__ == "fareline.jobs"
               and n not in {"decode_trips", "decode_routes", "route_table_from_messages",
-                            "metrics_table_roundtrip", "results_to_metrics_table"}]
+                            "metrics_table_roundtrip", "results_to_metrics_table", "load_trip_facts"}]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"]
 
 
