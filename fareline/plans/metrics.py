@@ -268,6 +268,14 @@ def lowest_occupancy_sums(trips: DataFrame) -> DataFrame:
     )
 
 
+def chained_lows(pieces: DataFrame) -> DataFrame:
+    """``lowest_occupancy_sums`` taken over pieces of hours, ordered by ``bucket``: the sums of
+    earlier pieces lift the lows of later ones of the same hour."""
+    before = Window.partitionBy("transport_type", "window_start").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    lifted = F.col("low.occupancy_sum") + F.coalesce(F.sum("hour_sum").over(before), F.lit(0.0))
+    return pieces.withColumn("low", F.col("low").withField("occupancy_sum", lifted))
+
+
 def lowest_of_all(lows: DataFrame) -> DataFrame:
     """The lowest of ``lowest_occupancy_sums``, earliest on ties; no row without input."""
     return (

@@ -354,7 +354,8 @@ def stream_least_occupied_transport_type(spark: SparkSession, tables_dir: str, f
     def lows(records):
         return metrics.lowest_occupancy_sums(records).withColumn(BUCKET, time_bucket(F.col("window_start"), HOUR_SECONDS))
 
-    return metrics.lowest_of_all(_hourly(spark, "stream_least_occupied_transport_type", folder, trips, lows, trigger, wait))
+    hours = _hourly(spark, "stream_least_occupied_transport_type", folder, trips, lows, trigger, wait)
+    return metrics.lowest_of_all(metrics.chained_lows(hours))
 
 
 def stream_route_totals(spark: SparkSession, tables_dir: str, folder: str | None = None, trigger=None, wait=True, max_files=None) -> DataFrame:

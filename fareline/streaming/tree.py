@@ -16,7 +16,6 @@ batch before it left.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +50,7 @@ class SummaryTree:
         hour = time_bucket(F.col("ts"), HOUR_SECONDS)
         rows = batch_df.withColumns({HOUR: hour, DAY: F.floor(hour / WIDTHS[0]), BATCH: F.lit(batch_id)})
         self._replace(rows.hint("rebalance", DAY).sortWithinPartitions(DAY, HOUR), "records", DAY, BATCH)
-        firsts = dict(rows.groupBy(HOUR).agg(F.min("ts")).collect())  # as many hours as the batch's time span has
+        firsts = dict(rows.groupBy(HOUR).agg(F.unix_micros(F.min("ts"))).collect())  # as many hours as the batch's time span has
         if not firsts:
             return
         touched, units = list(firsts), {h // WIDTHS[0] for h in firsts}
@@ -63,14 +62,14 @@ class SummaryTree:
                 changed, touched = self.merge(whole.drop(UNIT, SLOT, BATCH), width), list(units)
                 units = {u // WIDTHS[level + 1] for u in units} if level + 1 < len(WIDTHS) else {0}
 
-    def _changed_hours(self, firsts: dict[int, datetime], units: set[int], batch_id: int) -> DataFrame:
+    def _changed_hours(self, firsts: dict[int, int], units: set[int], batch_id: int) -> DataFrame:
         """New summaries of the hours that the batch has records of, given the time of its first record in each."""
         added = self._read("records", DAY, units, f"/{BATCH}={batch_id}")
         stored = self._before("level0", units, batch_id)
         if stored is None:
             return self.summarise(added.drop(HOUR, DAY, BATCH), HOUR_SECONDS)
         stored = stored.where(F.col(BUCKET).isin(list(firsts))).drop(UNIT, SLOT, BATCH, "newest")
-        ends = stored.groupBy(BUCKET).agg(F.max("latest")).collect()
+        ends = stored.groupBy(BUCKET).agg(F.unix_micros(F.max("latest"))).collect()
         redone = [hour for hour, latest in ends if latest >= firsts[hour]]
         if redone:
             whole = self._read("records", DAY, {h // WIDTHS[0] for h in redone})

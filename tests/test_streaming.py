@@ -22,6 +22,7 @@ from fareline.sources import trip_topic
 from fareline.streaming import jobs as stream_jobs
 from fareline.streaming import live, sinks
 from fareline.streaming import queries as Q
+from fareline.streaming.hourly import HOUR_SECONDS, HourlySummary
 from fareline.streaming.tree import SummaryTree
 
 from conftest import assert_same_frames
@@ -277,3 +278,33 @@ def test_hours_absorb_records_in_order_without_reading_them_again(spark, odd_dir
         tree(late, len(pieces))
         assert late.count() <= read[-1] < day.count()
         assert_same_frames(live.ordered_values(tree.current()), live.ordered_values(live.time_summaries(day, 3600)))
+
+
+def test_small_batches_of_one_hour_are_not_read_over_and_over(spark, monkeypatch):
+    """Made-up trips of one hour in 12 batches, a late one among them, with a restart and folded logs."""
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 5)
+    trips = spark.range(600).select(
+        F.concat(F.lit("type "), F.col("id") % 2).alias("transport_type"), F.timestamp_seconds(F.col("id") * 5).alias("ts"),
+        F.col("id").alias("seq"), F.lit(20).alias("capacity"), (F.col("id") * 7 % 31 - 12).cast("int").alias("current_passengers"),
+    )
+    batch = F.when(F.col("seq") == 10, 9).otherwise(F.floor(F.col("seq") / 50))
+    read, folder = [], tempfile.mkdtemp(prefix="fareline-hour-")
+
+    def lows(rows):
+        read.append(rows.count())
+        return metrics.lowest_occupancy_sums(rows).withColumn("bucket", F.lit(0).cast("long"))
+
+    def peaks(rows):
+        return metrics.type_buckets(rows, HOUR_SECONDS)
+
+    jobs_of_hour = [HourlySummary(spark, f"{folder}/{f.__name__}", f) for f in (lows, peaks)]
+    for batch_id in range(12):
+        if batch_id == 6:
+            jobs_of_hour = [HourlySummary(spark, job.folder, job.summarise) for job in jobs_of_hour]
+        for job in jobs_of_hour:
+            job(trips.where(batch == batch_id), batch_id)
+    # 600 records: all once, the hour's earlier ones again when it doubles, after the restart, and for the late record
+    assert sum(read) < 3 * 600 and min(read[6:]) == 50
+    low, peak = (job.current() for job in jobs_of_hour)
+    assert_same_frames(metrics.lowest_of_all(metrics.chained_lows(low)), metrics.least_occupied_transport_type_last_hour(trips))
+    assert_same_frames(metrics.peak_per_type(peak), metrics.transport_type_with_max_passengers(trips))
