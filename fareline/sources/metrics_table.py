@@ -22,6 +22,9 @@ from fareline.sources.results_topic import widest
 from fareline.streaming.sinks import read_batches, write_batch
 
 DELIVERY = ["partition", "offset"]
+#: The id in lower case.  Its Bloom filters let a lookup skip the files without it.
+ID_KEY = "id_key"
+BLOOM_FILTER = {f"parquet.bloom.filter.enabled#{ID_KEY}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 class MetricsTable:
@@ -40,7 +43,7 @@ class MetricsTable:
         if added:
             types = self.spark.createDataFrame(list(added.items()), "field string, type string")
             write_batch(types.coalesce(1), f"{self.path}-fields", batch)
-        write_batch(rows.withColumns(columns) if columns else rows, self.path, batch)
+        write_batch(rows.withColumns(columns | {ID_KEY: F.lower("metric_id")}), self.path, batch, BLOOM_FILTER)
 
     def added_fields(self) -> dict[str, str]:
         """The types of the columns beyond the base ones."""
@@ -48,12 +51,16 @@ class MetricsTable:
         rows = [] if stored is None else stored.groupBy("field").agg(F.collect_set("type").alias("types")).collect()
         return {r["field"]: widest(set(r["types"])) for r in rows}
 
-    def read(self) -> DataFrame | None:
-        """One row per metric id, the base columns first, then any added ones; None before the first append."""
+    def read(self, metric_id: str | None = None) -> DataFrame | None:
+        """One row per metric id, the base columns first, then any added ones; None before the first append.
+
+        With a ``metric_id``, only its row, whether its letters are stored large or small."""
         stored = read_batches(self.spark, self.path, merge_schema=True)
         if stored is None:
             return None
-        extra = [c for c in stored.columns if c not in (*METRIC_COLUMNS, *DELIVERY, "batch_id")]
+        if metric_id is not None:
+            stored = stored.where(F.col(ID_KEY) == metric_id.lower())
+        extra = [c for c in stored.columns if c not in (*METRIC_COLUMNS, *DELIVERY, ID_KEY, "batch_id")]
         values = [c for c in (*METRIC_COLUMNS, *extra) if c != "metric_id"]
         first = F.min(F.struct(*DELIVERY, *values)).alias("first")
         rows = stored.groupBy("metric_id").agg(first).select("metric_id", *[F.col("first")[c].alias(c) for c in values])

@@ -27,9 +27,9 @@ def batch_folder(path: str, batch_id: int | str) -> str:
     return f"{path}/{BATCH}={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int | str) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int | str, options: dict[str, str] | None = None) -> None:
     """Write one micro-batch's rows, replacing any earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    df.write.mode("overwrite").options(**(options or {})).parquet(batch_folder(path, batch_id))
 
 
 def append_to_log(df: DataFrame, path: str, batch_id: int, current: Callable[[], DataFrame | None]) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+import uuid
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -181,3 +182,18 @@ def test_declared_fields_may_change_their_type(spark):
         assert {r.metric_id: r.delay for r in table.collect()} == want
     table = store.results_to_metrics_table(spark, spark.createDataFrame([message(5, "string", "late")], schemas.MESSAGE), path)
     assert {r.delay for r in table.collect()} == {"5", "7", str(big), "0.5", "late"}
+
+
+def test_lookup_in_the_metrics_table_skips_files_without_the_id(spark):
+    table = MetricsTable(spark, f"{tempfile.mkdtemp(prefix='fareline-lookup-')}/metrics")
+    ids = [str(uuid.UUID(int=n * 2**90)) for n in range(1000)]
+    for part in (ids[::2], ids[1::2]):  # both files span the same range of ids
+        rows = [(i.upper(), "TotalPassengersPerRoute", 1.0, datetime(2024, 5, 1), 1, "", "", "") for i in part]
+        table.append(spark.createDataFrame(rows, schemas.METRIC).coalesce(1))
+    assert [r.metric_id for r in table.read(ids[501]).collect()] == [ids[501].upper()]
+    assert table.read(str(uuid.UUID(int=5))).count() == 0
+    found = spark.read.parquet(table.path).where(F.col("id_key") == ids[501])
+    assert found.count() == 1
+    found.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 500
