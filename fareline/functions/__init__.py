@@ -2,18 +2,14 @@
 
 from fareline.functions.columns import (
     guarded_occupancy,
-    hour_end,
     hour_start,
     occupancy,
-    record_order,
     rounded_occupancy,
 )
 
 __all__ = [
     "guarded_occupancy",
-    "hour_end",
     "hour_start",
     "occupancy",
-    "record_order",
     "rounded_occupancy",
 ]

@@ -32,15 +32,6 @@ def rounded_occupancy(passengers: str | Column = "current_passengers", capacity:
     return F.coalesce(F.round(occupancy(passengers, capacity), 2), F.lit(0.0))
 
 
-def record_order(ts: str = "ts", seq: str = "seq") -> Column:
-    """Sort key of the record order: time, then arrival position."""
-    return F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq"))
-
-
 def hour_start(ts: str | Column = "ts") -> Column:
     """Start of the epoch-aligned UTC clock hour holding ts."""
     return F.window(_col(ts), HOUR)["start"]
-
-
-def hour_end(ts: str | Column = "ts") -> Column:
-    return F.window(_col(ts), HOUR)["end"]
