@@ -10,29 +10,24 @@ so hot keys are split into time buckets like any other scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.operators.scan import running, running_max, running_sum
+from fareline.operators.scan import MANY_KEYS_BUCKET_SECONDS, bucket_seconds_for, running, running_max, running_sum
 
 KIND = "_asof_kind"
 LOG_KIND = 0
 PROBE_KIND = 1
 
 
-def log_state(log: DataFrame, fields: list[str], ts: str = "ts", seq: str = "seq") -> Column:
-    """The struct carried forward for each log row: its order first, then fields."""
-    return F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq"), *[F.col(f) for f in fields])
-
-
 def asof(
     probe: DataFrame,
     log: DataFrame,
     key: str,
     log_fields: list[str],
     state_col: str = "state",
-    probe_total: tuple[str, Column] | None = None,
+    probe_total: tuple[str, str] | None = None,
     probe_seq: str = "seq",
     bucket_seconds: int | None = None,
 ) -> DataFrame:
@@ -40,50 +35,44 @@ def asof(
     ``(ts, seq, *log_fields)`` of the latest log row of its key with
     ``ts <=`` the probe's ts (NULL if none).
 
-    ``probe_total=(name, value)`` also adds the running sum of ``value`` over
-    the probe rows of the same key up to and including each row, computed in
-    the same pass.
+    ``probe_total=(name, column)`` also adds the running sum of a whole-number
+    ``column`` over the probe rows of the same key up to and including each row,
+    computed in the same pass.
     """
-    probe_cols = probe.columns
-    probe_struct = F.struct(*[F.col(c) for c in probe_cols])
-    probe_type = T.StructType([T.StructField(f.name, f.dataType) for f in probe.schema.fields])
-    log_schema = log.schema
-    state_type = T.StructType(
-        [T.StructField("ts", log_schema["ts"].dataType), T.StructField("seq", T.LongType())]
-        + [T.StructField(f, log_schema[f].dataType) for f in log_fields]
-    )
+    # Key and order are carried once for both inputs, other columns as they are.  What is put
+    # together from them, such as the state of a log row, is made after the shuffle.
+    time_line = {"_asof_key": key, "_asof_ts": "ts"}
+    shared = {c: name for name, c in time_line.items() if probe.schema[c].dataType == log.schema[c].dataType}
+    if probe.schema[probe_seq].dataType == T.LongType():
+        shared[probe_seq] = "_asof_seq"
+    probe_columns = {c: shared.get(c, f"_asof_probe_{c}") for c in probe.columns}
+
+    def side(df: DataFrame, kind: int, seq: str, columns: dict[str, str]) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).select(
+            *[F.col(c).alias(name) for name, c in time_line.items()], F.col(seq).cast("long").alias("_asof_seq"),
+            F.lit(kind).alias(KIND), *[F.col(c).alias(name) for c, name in columns.items()],
+        )
 
-    probe_side = probe.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_asof_key"),
-        F.col("ts").alias("_asof_ts"),
-        F.lit(PROBE_KIND).alias(KIND),
-        F.col(probe_seq).cast("long").alias("_asof_seq"),
-        probe_struct.alias("_asof_probe"),
-        F.lit(None).cast(state_type).alias("_asof_state"),
-        (probe_total[1] if probe_total else F.lit(0)).cast("long").alias("_asof_value"),
+    log_columns = {f: f"_asof_log_{f}" for f in log_fields}
+    merged = side(probe, PROBE_KIND, probe_seq, {c: name for c, name in probe_columns.items() if c not in shared}).unionByName(
+        side(log, LOG_KIND, "seq", log_columns), allowMissingColumns=True
     )
-    log_side = log.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_asof_key"),
-        F.col("ts").alias("_asof_ts"),
-        F.lit(LOG_KIND).alias(KIND),
-        F.col("seq").cast("long").alias("_asof_seq"),
-        F.lit(None).cast(probe_type).alias("_asof_probe"),
-        log_state(log, log_fields).cast(state_type).alias("_asof_state"),
-        F.lit(None).cast("long").alias("_asof_value"),
+    state = F.struct(
+        F.col("_asof_ts").alias("ts"), F.col("_asof_seq").alias("seq"), *[F.col(name).alias(f) for f, name in log_columns.items()]
     )
-    merged = probe_side.unionByName(log_side)
-    aggs = [running_max(state_col, F.col("_asof_state"))]
+    aggs = [running_max(state_col, F.when(F.col(KIND) == LOG_KIND, state))]
     if probe_total:
-        aggs.append(running_sum(probe_total[0], F.col("_asof_value")))
+        value = F.when(F.col(KIND) == PROBE_KIND, F.col(probe_columns[probe_total[1]]))
+        aggs.append(running_sum(probe_total[0], value.cast("long")))
     scanned = running(
         merged,
         keys=["_asof_key"],
         order=["_asof_ts", KIND, "_asof_seq"],
         aggs=aggs,
         time_col="_asof_ts",
-        bucket_seconds=bucket_seconds,
+        bucket_seconds=bucket_seconds or bucket_seconds_for(probe, MANY_KEYS_BUCKET_SECONDS),
     )
-    out = [F.col(f"_asof_probe.{c}").alias(c) for c in probe_cols] + [F.col(state_col)]
+    out = [F.col(name).alias(c) for c, name in probe_columns.items()] + [F.col(state_col)]
     if probe_total:
         out.append(F.col(probe_total[0]))
     return scanned.where(F.col(KIND) == PROBE_KIND).select(*out)

@@ -5,9 +5,10 @@ to one task; with a key holding a third of all trips that task is the whole
 job.  This operator splits each key's rows into time buckets instead:
 
 1. rows are shuffled by (key, bucket) and each bucket is scanned on its own,
-   one Window pass giving every row its in-bucket running value and the
-   bucket's total;
-2. every bucket's total is a small row; a window over those rows, partitioned
+   one Window pass giving every row its in-bucket running value.  Only the
+   columns of the input are shuffled; values are taken from them afterwards;
+2. every bucket's total is a small row, summed up before the shuffle unless
+   it depends on the order of the rows; a window over those rows, partitioned
    by key only, gives each bucket the total of all earlier buckets (its carry);
 3. the carry is joined back on (key, bucket), which the scanned rows already
    are partitioned and sorted by, and combined with the in-bucket value.
@@ -28,18 +29,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql import Window
 
 BUCKET = "_scan_bucket"
 DEFAULT_BUCKET_SECONDS = 60
+#: For keys as many as routes or passengers, most of them with few rows: in narrow buckets there would be as many totals as rows.
+MANY_KEYS_BUCKET_SECONDS = 86400
 # Session setting that overrides the bucket width for every scan that does not
 # pass one: narrower buckets bound the rows of a hot key in one window group.
 BUCKET_CONF = "spark.fareline.scan.bucketSeconds"
 
 
-def bucket_seconds_for(df: DataFrame) -> int:
+def bucket_seconds_for(df: DataFrame, default: int = DEFAULT_BUCKET_SECONDS) -> int:
     value = df.sparkSession.conf.get(BUCKET_CONF, None)
-    return int(value) if value else DEFAULT_BUCKET_SECONDS
+    return int(value) if value else default
 
 
 def time_bucket(ts: Column, seconds: int) -> Column:
@@ -74,6 +78,7 @@ def running_peak(name: str, step: Column, value: Column | None = None) -> Runnin
     return Running(name, "peak", F.lit(0).cast("long") if value is None else value, F.coalesce(step, F.lit(0)).cast("long"))
 
 
+FRACTIONS = (T.FloatType(), T.DoubleType())
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max, "peak": F.max}
 
 
@@ -94,6 +99,7 @@ def running(
     bucket_seconds: int | None = None,
     exclusive: bool = False,
     descending: bool = False,
+    sum_first: bool = True,
 ) -> DataFrame:
     """Add each running aggregate, taken over the rows of the same keys up to
     and including the current row in ``order``.
@@ -104,6 +110,10 @@ def running(
     ``exclusive`` leaves the current row out (rows strictly before it), and
     ``descending`` walks the order backwards, so an exclusive descending min
     of the order itself is the next row and an exclusive max the previous one.
+
+    ``sum_first`` adds up the buckets' totals before the shuffle.  Without it they
+    are taken from the shuffled rows: better where ``df`` is itself a running scan
+    by other keys, whose tasks hold a few rows of every bucket.
     """
     for a in aggs:
         if a.kind not in _AGG:
@@ -112,9 +122,11 @@ def running(
     bucket = time_bucket(F.col(time_col), bucket_seconds)
     columns = df.columns
     peaks = [a for a in aggs if a.kind == "peak"]
-    staged = df.select(
-        "*", bucket.alias(BUCKET), *[a.value.alias(f"_v_{a.name}") for a in aggs], *[a.step.alias(f"_s_{a.name}") for a in peaks]
-    )
+    bucketed = df.select("*", bucket.alias(BUCKET))
+    values = [a.value.alias(f"_v_{a.name}") for a in aggs] + [a.step.alias(f"_s_{a.name}") for a in peaks]
+    staged = bucketed.repartition(*keys, BUCKET).select("*", *values)
+    # Peaks depend on the order of the rows, and so do the last digits of a sum of fractions.
+    in_order = not sum_first or bool(peaks) or any(a.kind == "sum" and staged.schema[f"_v_{a.name}"].dataType in FRACTIONS for a in aggs)
 
     if descending:
         order = [F.col(c).desc() if isinstance(c, str) else c for c in order]
@@ -127,15 +139,14 @@ def running(
         staged = staged.withColumns(
             {f"_v_{a.name}": F.col(f"_v_{a.name}") + F.sum(f"_s_{a.name}").over(steps) for a in peaks}
         )
-    # One Window pass gives each row its in-bucket running value, the bucket's
-    # total and its position; the first row of each bucket then carries the
-    # total, so no separate (sort-based) aggregation of the input is needed.
+    # One Window pass gives each row its in-bucket running value.  Where totals are not
+    # summed up first it also gives the bucket's total, which its first row then carries.
     local = staged.select(
         *columns,
         BUCKET,
-        F.row_number().over(in_bucket).alias("_pos"),
         *[_AGG[a.kind](f"_v_{a.name}").over(running_frame).alias(f"_l_{a.name}") for a in aggs],
-        *[_AGG[a.kind](f"_v_{a.name}").over(whole_bucket).alias(f"_t_{a.name}") for a in aggs],
+        *([F.row_number().over(in_bucket).alias("_pos")] if in_order else []),
+        *[_AGG[a.kind](f"_v_{a.name}").over(whole_bucket).alias(f"_t_{a.name}") for a in aggs if in_order],
         *[F.sum(f"_s_{a.name}").over(whole_bucket).alias(f"_u_{a.name}") for a in peaks],
     )
 
@@ -143,7 +154,12 @@ def running(
     before = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     if not keys:
         before = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = local.where(F.col("_pos") == 1)
+    if in_order:
+        totals = local.where(F.col("_pos") == 1)
+    else:
+        totals = bucketed.select(*keys, BUCKET, *values).groupBy(*keys, BUCKET).agg(
+            *[_AGG[a.kind](f"_v_{a.name}").alias(f"_t_{a.name}") for a in aggs]
+        )
     if peaks:  # steps of all earlier buckets, which lift this bucket's peak
         lifts = {f"_b_{a.name}": F.coalesce(F.sum(f"_u_{a.name}").over(before), F.lit(0)) for a in peaks}
         totals = totals.withColumns(lifts).withColumns(

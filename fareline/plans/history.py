@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import guarded_occupancy, hour_start, occupancy
-from fareline.operators.scan import running, running_max, running_min, running_peak, running_sum
+from fareline.operators.scan import (
+    MANY_KEYS_BUCKET_SECONDS, bucket_seconds_for, running, running_max, running_min, running_peak, running_sum,
+)
 from fareline.plans.routes import matched, trips_with_route_state
 
 ORDER = ["ts", "seq"]
-# Second-stage scans order identical copies by their first-stage step, so a
-# copy never sees the value of a copy that comes after it.
+# Second-stage scans order identical copies by their first-stage step or count, so
+# a copy never sees the value of a copy that comes after it.
 STEP_ORDER = ["ts", "seq", "step"]
+HOUR_SECONDS = 3600
 
 
 def _neg_order():
@@ -52,12 +55,10 @@ def per_route(trips: DataFrame, route_log: DataFrame) -> DataFrame:
         "route_id", "ts", "seq", "route_total", "capacity", "current_passengers", matched().alias("matched"),
         F.when(matched(), F.col("route.transport_type")).alias("transport_type"),
     )
-    rows = rows.withColumns({
-        "ranked": (F.col("capacity") > 0) & F.col("transport_type").isNotNull(),
-        "type_key": F.coalesce("transport_type", F.lit("")),
-    })
-    best = F.when(F.col("ranked"), F.struct(occupancy().alias("occ"), "ts", "seq", "route_id"))
-    return running(rows, ["type_key"], ORDER, [running_min("best", best)])
+    ranked = (F.col("capacity") > 0) & F.col("transport_type").isNotNull()
+    best = F.when(ranked, F.struct(occupancy().alias("occ"), "ts", "seq", "route_id"))
+    width = bucket_seconds_for(trips, HOUR_SECONDS)  # there are far fewer hours of types than trips
+    return running(rows, ["transport_type"], ORDER, [running_min("best", best)], bucket_seconds=width).withColumn("ranked", ranked)
 
 
 def total_passengers_for_all_trips_history(trips: DataFrame) -> DataFrame:
@@ -76,31 +77,30 @@ def total_seating_capacity_history(route_log: DataFrame) -> DataFrame:
 
 def has_operator_and_seats() -> Column:
     """True for the trips that the highest occupancy is taken over."""
-    return (F.col("kind") == "trip") & F.col("operator_name").isNotNull() & (F.col("capacity") > 0)
+    return F.col("is_trip") & F.col("has_operator") & (F.col("capacity") > 0)
 
 
 def over_all_records(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """Every trip and non-delete route record (route first at equal time) with
     passengers, seats and records of both kinds so far, and the highest occupancy."""
-    of_record = ["ts", "seq", "route_id", "transport_type", "operator_name", "capacity"]
-    merged = trips.select(F.lit("trip").alias("kind"), F.lit(1).alias("rank"), *of_record, "current_passengers").unionByName(
-        route_log.where(~F.col("deleted")).select(
-            F.lit("route").alias("kind"), F.lit(0).alias("rank"), *of_record, F.lit(0).alias("current_passengers")
-        )
+    of_record = ["ts", "seq", "route_id", "transport_type", "capacity", F.col("operator_name").isNotNull().alias("has_operator")]
+    merged = trips.select(F.lit(True).alias("is_trip"), *of_record, "current_passengers").unionByName(
+        route_log.where(~F.col("deleted")).select(F.lit(False).alias("is_trip"), *of_record, F.lit(0).alias("current_passengers"))
     )
-    merged = merged.withColumn("seats", F.when(F.col("rank") == 0, F.coalesce("capacity", F.lit(0))).otherwise(0).cast("long"))
-    return running(
+    is_trip, seats = F.col("is_trip"), F.when(~F.col("is_trip"), F.coalesce("capacity", F.lit(0))).otherwise(0).cast("long")
+    run = running(
         merged,
         [],
-        ["ts", "rank", "seq"],
+        ["ts", "is_trip", "seq"],
         [
             running_sum("total_passengers", F.col("current_passengers").cast("long")),
-            running_sum("total_capacity", F.col("seats")),
-            running_sum("n_trips", F.col("rank").cast("long")),
-            running_sum("n_routes", (1 - F.col("rank")).cast("long")),
+            running_sum("total_capacity", seats),
+            running_sum("n_trips", is_trip.cast("long")),
+            running_sum("n_routes", (~is_trip).cast("long")),
             running_max("max_occupancy", F.when(has_operator_and_seats(), occupancy())),
         ],
     )
+    return run.withColumns({"kind": F.when(is_trip, "trip").otherwise("route"), "seats": seats})
 
 
 def share_of_seats() -> Column:
@@ -194,9 +194,10 @@ def passenger_leader_history(trips: DataFrame) -> DataFrame:
     max of (count, earliest record first, name).
     """
     named_trips = trips.where(F.col("passenger_name").isNotNull()).select("passenger_name", "ts", "seq")
-    counts = running(named_trips, ["passenger_name"], ORDER, [running_sum("n", F.lit(1).cast("long"))])
+    width = bucket_seconds_for(trips, MANY_KEYS_BUCKET_SECONDS)
+    counts = running(named_trips, ["passenger_name"], ORDER, [running_sum("n", F.lit(1).cast("long"))], bucket_seconds=width)
     lead = F.struct(F.col("n"), *_neg_order(), F.col("passenger_name"))
-    run = running(counts.withColumn("step", F.col("n")), [], STEP_ORDER, [running_max("leader", lead)])
+    run = running(counts, [], [*ORDER, "n"], [running_max("leader", lead)], sum_first=False)
     return run.select("ts", "seq", F.col("leader.passenger_name").alias("passenger_name"), F.col("leader.n").alias("trip_count"))
 
 
@@ -206,7 +207,7 @@ def per_type_and_hour(trips: DataFrame) -> DataFrame:
     sum (``low``); ties go to the pair that got there first."""
     typed = trips.where(F.col("transport_type").isNotNull()).select(
         "transport_type", "ts", "seq", "capacity", "current_passengers", hour_start().alias("window_start")
-    )
+    ).where(F.col("window_start").isNotNull())
     sums = running(
         typed,
         ["transport_type", "window_start"],
@@ -215,7 +216,7 @@ def per_type_and_hour(trips: DataFrame) -> DataFrame:
     )
     lead = F.struct(F.col("step").alias("n"), *_neg_order(), F.col("transport_type"), F.col("window_start"))
     low = F.struct("occupancy_sum", "ts", "seq", "transport_type", "window_start")
-    return running(sums, [], STEP_ORDER, [running_max("leader", lead), running_min("low", low)])
+    return running(sums, [], STEP_ORDER, [running_max("leader", lead), running_min("low", low)], sum_first=False)
 
 
 def hourly_type_leader_history(trips: DataFrame) -> DataFrame:

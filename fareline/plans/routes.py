@@ -48,7 +48,7 @@ def trips_with_route_state(
     ``trip_columns`` and ``route_fields`` narrow what the lookup carries
     through its shuffle to what the caller reads (``deleted`` is always kept).
     """
-    total = ("route_total", F.col("current_passengers")) if with_total else None
+    total = ("route_total", "current_passengers") if with_total else None
     if trip_columns is not None:
         needed = ["route_id", "ts", "seq"] + (["current_passengers"] if with_total else [])
         trips = trips.select(*dict.fromkeys(needed + trip_columns))

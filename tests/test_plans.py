@@ -7,7 +7,10 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from fareline import jobs
+from fareline.operators.scan import running, running_sum
 
 BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(jobs, n).__module__ == "fareline.jobs"
@@ -39,3 +42,12 @@ def test_route_lookup_is_not_an_interval_join(spark, small_dir):
     text = plan_text(jobs.trips_with_route_asof(spark, small_dir))
     assert "Window" in text
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
+
+
+def test_running_scan_shuffles_input_columns_and_summed_up_totals(spark):
+    rows = spark.range(9).select("id", F.timestamp_seconds("id").alias("ts"))
+    totals = running(rows, [], ["ts", "id"], [running_sum("total", 2 * F.col("id"))])
+    assert "partial_sum" in plan_text(totals)
+    steps = spark._jvm.PythonSQLUtils.explainString(totals._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]", steps)
+    assert any(re.fullmatch(r"id#\d+L?, ts#\d+, _scan_bucket#\d+L?", columns) for columns in shuffled), shuffled
