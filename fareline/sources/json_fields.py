@@ -21,8 +21,9 @@ def is_object(value: Column) -> Column:
     def elements(after: str) -> Column:
         return F.from_json(F.concat(F.lit("["), value, F.lit(after)), "array<map<string,string>>", STRICT)
 
+    one_object = F.transform(elements("]"), lambda element: element.isNotNull()) == F.array(F.lit(True))
     whole = F.when(value.contains("]"), F.size(elements(",{}]")) == 2).otherwise(F.lit(True))
-    return (F.size(elements("]")) == 1) & F.get(elements("]"), F.lit(0)).isNotNull() & value.rlike(r"\}\s*$") & whole
+    return value.rlike(r"\}\s*$") & one_object & whole
 
 
 def text_fields(value: Column, names: list[str]) -> Column:

@@ -109,7 +109,9 @@ def decode_metric_envelopes(messages: DataFrame, extra: dict[str, str] = KNOWN_E
     numbers, arrays, other objects and truncated text leave it NULL."""
     payload = T.StructType([*PAYLOAD.fields, *[T.StructField(name, T.StringType()) for name in extra]])
     envelope = T.StructType([T.StructField("payload", payload)])
-    p = messages.where(is_object(F.col("value"))).withColumn("_p", F.from_json("value", envelope)["payload"])
+    # exploded, so that the text is parsed once and not again for each condition on its fields
+    payloads = F.explode(F.array(F.from_json("value", envelope)["payload"])).alias("_p")
+    p = messages.where(is_object(F.col("value"))).select("partition", "offset", payloads)
     p = p.withColumns({"_id": text_value(F.col("_p.metricid")), "_type": text_value(F.col("_p.metrictype"))})
     ts_text = F.col("_p.timestamp")
     ok = (

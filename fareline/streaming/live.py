@@ -169,9 +169,10 @@ def ordered_writer(spark: SparkSession, folder: str, publish: Publish) -> Callab
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         tree(batch_df, batch_id)
-        current = tree.current()
+        current, records = tree.current(), tree.records(batch_id)  # stored, so that messages are decoded once
         if current is None:
             return
+        records = batch_df if records is None else records
         changed = ordered_values(current)
         before = latest_per_key(spark, path, keys, before=batch_id)
         if before is not None:
@@ -183,7 +184,7 @@ def ordered_writer(spark: SparkSession, folder: str, publish: Publish) -> Callab
         of_record = {"route_id": "route_id", "transport_type": "transport_type"}
         publish(metric_rows.union_all([
             metric_rows.metric_rows(
-                batch_df.where(F.col("deleted").isNull()), S.OCCUPANCY_PERCENTAGE_PER_TRIP, rounded_occupancy(), **of_record
+                records.where(F.col("deleted").isNull()), S.OCCUPANCY_PERCENTAGE_PER_TRIP, rounded_occupancy(), **of_record
             ),
             metric_rows.metric_rows(
                 changed, F.col("metric_type"), "value", kind="stream", ts=clock.next(), seq=F.lit(batch_id), **of_record

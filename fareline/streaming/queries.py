@@ -9,8 +9,6 @@ not run an aggregate over an aggregate in update mode.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,28 +129,34 @@ def running_totals(trip_stream: DataFrame, route_stream: DataFrame) -> DataFrame
     trips count: there are only as many as clock hours times trip types.
     """
 
-    def part(df, metric_type, **columns):
+    def part(metric_type, counts=F.lit(True), **columns):
         fitted = [columns.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in (TOTAL_KEYS | TOTAL_VALUES).items()]
-        return df.select(F.lit(metric_type).alias("metric_type"), *fitted, "ts", "seq")
+        return F.when(counts, F.struct(F.lit(metric_type).alias("metric_type"), *fitted, "ts", "seq"))
+
+    def each_of(records, *parts):
+        """The parts that each record has; the record is decoded once for all of them."""
+        return records.select(F.inline(F.array(*parts))).where(F.col("metric_type").isNotNull())
 
     route_id, transport_type, passenger_name = F.col("route_id"), F.col("transport_type"), F.col("passenger_name")
     passengers, one = F.col("current_passengers"), F.lit(1)
     seats = F.coalesce("capacity", F.lit(0))
-    typed, offered = trip_stream.where(transport_type.isNotNull()), route_stream.where(~F.col("deleted"))
-    with_seats = trip_stream.where(F.col("operator_name").isNotNull() & (F.col("capacity") > 0))
-    parts = [
-        part(trip_stream.where(route_id.isNotNull()), S.TOTAL_PASSENGERS_FOR_ALL_TRIPS, route_id=route_id, value=passengers),
-        part(typed, S.AVERAGE_PASSENGERS_PER_TYPE, transport_type=transport_type, value=passengers),
-        part(typed, S.MOST_USED_TYPE_LAST_HOUR, transport_type=transport_type, hour=hour_start(), value=one),
-        part(trip_stream.where(passenger_name.isNotNull()), S.PASSENGER_WITH_MOST_TRIPS, passenger_name=passenger_name, value=one),
-        part(with_seats, S.OPERATOR_WITH_MAX_OCCUPANCY, occupancy=occupancy()),
-        part(trip_stream, S.TOTAL_OCCUPANCY_PERCENTAGE, value=F.coalesce(passengers, F.lit(0))),
-        part(offered, S.TOTAL_OCCUPANCY_PERCENTAGE, capacity=seats),
-        part(offered, S.TOTAL_SEATING_CAPACITY, value=seats),
-        part(route_stream.where(route_id.isNotNull()), S.AVAILABLE_SEATS_PER_ROUTE, route_id=route_id,
-             route=F.struct("deleted", "transport_type", "capacity")),
-    ]
-    return reduce(DataFrame.unionByName, parts).groupBy("metric_type", *TOTAL_KEYS).agg(
+    typed, offered, with_seats = transport_type.isNotNull(), ~F.col("deleted"), F.col("operator_name").isNotNull() & (F.col("capacity") > 0)
+    of_trips = each_of(
+        trip_stream.withColumn("clock_hour", hour_start()),
+        part(S.TOTAL_PASSENGERS_FOR_ALL_TRIPS, route_id.isNotNull(), route_id=route_id, value=passengers),
+        part(S.AVERAGE_PASSENGERS_PER_TYPE, typed, transport_type=transport_type, value=passengers),
+        part(S.MOST_USED_TYPE_LAST_HOUR, typed, transport_type=transport_type, hour=F.col("clock_hour"), value=one),
+        part(S.PASSENGER_WITH_MOST_TRIPS, passenger_name.isNotNull(), passenger_name=passenger_name, value=one),
+        part(S.OPERATOR_WITH_MAX_OCCUPANCY, with_seats, occupancy=occupancy()),
+        part(S.TOTAL_OCCUPANCY_PERCENTAGE, value=F.coalesce(passengers, F.lit(0))),
+    )
+    of_routes = each_of(
+        route_stream,
+        part(S.TOTAL_OCCUPANCY_PERCENTAGE, offered, capacity=seats),
+        part(S.TOTAL_SEATING_CAPACITY, offered, value=seats),
+        part(S.AVAILABLE_SEATS_PER_ROUTE, route_id.isNotNull(), route_id=route_id, route=F.struct("deleted", "transport_type", "capacity")),
+    )
+    return of_trips.unionByName(of_routes).groupBy("metric_type", *TOTAL_KEYS).agg(
         F.coalesce(F.sum("value"), F.lit(0)).alias("total"), F.count("value").alias("n"),
         F.sum("capacity").alias("capacity"), F.max("occupancy").alias("occupancy"),
         F.max(F.struct("ts", "seq", "route")).alias("latest"),

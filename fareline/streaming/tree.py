@@ -50,9 +50,10 @@ class SummaryTree:
         hour = time_bucket(F.col("ts"), HOUR_SECONDS)
         rows = batch_df.withColumns({HOUR: hour, DAY: F.floor(hour / WIDTHS[0]), BATCH: F.lit(batch_id)})
         self._replace(rows.hint("rebalance", DAY).sortWithinPartitions(DAY, HOUR), "records", DAY, BATCH)
-        firsts = dict(rows.groupBy(HOUR).agg(F.unix_micros(F.min("ts"))).collect())  # as many hours as the batch's time span has
-        if not firsts:
+        stored = self.records(batch_id)
+        if stored is None:
             return
+        firsts = dict(stored.groupBy(HOUR).agg(F.unix_micros(F.min("ts"))).collect())  # as many hours as the batch's time span has
         touched, units = list(firsts), {h // WIDTHS[0] for h in firsts}
         changed = self._changed_hours(firsts, units, batch_id)
         for level, width in enumerate((*WIDTHS, None)):
@@ -62,6 +63,11 @@ class SummaryTree:
                 changed, touched = self.merge(whole.drop(UNIT, SLOT, BATCH), width), list(units)
                 units = {u // WIDTHS[level + 1] for u in units} if level + 1 < len(WIDTHS) else {0}
 
+    def records(self, batch_id: int) -> DataFrame | None:
+        """The stored records of one batch; None if it has none."""
+        folder = f"{self.folder}/records"
+        return read_batches(self.spark, f"{folder}/{DAY}=*/{BATCH}={batch_id}", base=folder)
+
     def _changed_hours(self, firsts: dict[int, int], units: set[int], batch_id: int) -> DataFrame:
         """New summaries of the hours that the batch has records of, given the time of its first record in each."""
         added = self._read("records", DAY, units, f"/{BATCH}={batch_id}")

@@ -9,8 +9,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from fareline import jobs
+from fareline import jobs, schemas
 from fareline.operators.scan import running, running_sum
+from fareline.streaming import queries
 
 BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(jobs, n).__module__ == "fareline.jobs"
@@ -51,3 +52,8 @@ def test_running_scan_shuffles_input_columns_and_summed_up_totals(spark):
     steps = spark._jvm.PythonSQLUtils.explainString(totals._jdf.queryExecution(), "formatted")
     shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]", steps)
     assert any(re.fullmatch(r"id#\d+L?, ts#\d+, _scan_bucket#\d+L?", columns) for columns in shuffled), shuffled
+
+
+def test_running_totals_read_each_input_once(spark):
+    trips, log = [spark.createDataFrame([[None] * len(schema)], schema) for schema in (schemas.TRIP, schemas.ROUTE)]
+    assert plan_text(queries.running_totals(trips, log)).count("Scan ExistingRDD") == 2
